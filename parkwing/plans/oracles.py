@@ -1,0 +1,4 @@
+"""Reference SQL (DuckDB dialect, tables as views under their names) stating
+exactly what some jobs return; the test suite compares the jobs with it."""
+
+ORACLE_SQL: dict[str, str] = {}
