@@ -1,4 +1,158 @@
-"""Reference SQL (DuckDB dialect, tables as views under their names) stating
-exactly what some jobs return; the test suite compares the jobs with it."""
+"""Reference SQL for jobs whose result plain SQL states exactly.
 
-ORACLE_SQL: dict[str, str] = {}
+DuckDB dialect; each table of the folder is a view under its own name.  The
+test suite runs these statements and compares them with the Spark jobs.
+"""
+
+TICKETS_PER_DRONE_DAILY = """
+SELECT drone_id,
+       CASE WHEN regexp_full_match(issue_date, '[0-9]{2}/[0-9]{2}/[0-9]{4}')
+            THEN CAST(try_strptime(issue_date, '%m/%d/%Y') AS DATE) END AS issue_day,
+       count(*) AS tickets, count(*) FILTER (WHERE alert = 1) AS alerts
+FROM tickets GROUP BY ALL
+"""
+
+VIOLATIONS_BY_CODE = """
+SELECT violation_code, count(*) AS tickets, count(*) FILTER (WHERE alert = 1) AS alerts,
+       count(*) / sum(count(*)) OVER () AS share
+FROM tickets GROUP BY violation_code
+"""
+
+VIOLATIONS_BY_HOUR = """
+SELECT CASE WHEN regexp_full_match(violation_time, '(0[1-9]|1[0-2])[0-5][0-9][AaPp]') THEN
+         CASE WHEN upper(substr(violation_time, 5, 1)) = 'P'
+              THEN CASE WHEN CAST(substr(violation_time, 1, 2) AS INT) = 12 THEN 12
+                        ELSE CAST(substr(violation_time, 1, 2) AS INT) + 12 END
+              ELSE CASE WHEN CAST(substr(violation_time, 1, 2) AS INT) = 12 THEN 0
+                        ELSE CAST(substr(violation_time, 1, 2) AS INT) END END
+       END AS hour,
+       count(*) AS tickets
+FROM tickets GROUP BY ALL
+"""
+
+VIOLATION_HOTSPOTS_GRID = """
+SELECT CAST(floor(latitude * 100) AS INT) AS cell_lat, CAST(floor(longitude * 100) AS INT) AS cell_lon,
+       count(*) AS tickets, count(*) FILTER (WHERE alert = 1) AS alerts
+FROM tickets WHERE latitude IS NOT NULL AND longitude IS NOT NULL GROUP BY ALL
+"""
+
+REPEAT_OFFENDER_PLATES = """
+WITH t AS (
+  SELECT nullif(upper(regexp_replace(plate_id, '^\\s+|\\s+$', '', 'g')), '') AS plate,
+         nullif(upper(regexp_replace(registration_state, '^\\s+|\\s+$', '', 'g')), '') AS state
+  FROM tickets),
+p AS (SELECT plate, count(*) AS tickets, count(DISTINCT state) AS states
+      FROM t WHERE plate IS NOT NULL GROUP BY plate)
+SELECT CAST(row_number() OVER (ORDER BY tickets DESC, plate) AS INT) AS rank, plate, tickets, states
+FROM p QUALIFY rank <= 100
+"""
+
+REGISTRATION_STATE_MIX = """
+SELECT nullif(upper(regexp_replace(registration_state, '^\\s+|\\s+$', '', 'g')), '') AS state,
+       count(*) AS tickets, count(*) / sum(count(*)) OVER () AS share
+FROM tickets GROUP BY ALL
+"""
+
+ALERT_RATE_BY_DRONE = """
+SELECT drone_id, count(*) AS tickets, count(*) FILTER (WHERE alert = 1) AS alerts,
+       count(*) FILTER (WHERE alert = 1) / count(*) AS alert_rate
+FROM tickets GROUP BY drone_id
+"""
+
+UNLISTED_DRONE_TICKETS = """
+SELECT row_id, summons_number, drone_id FROM tickets
+WHERE drone_id IS NULL OR drone_id NOT IN (SELECT drone_id FROM drones WHERE drone_id IS NOT NULL)
+"""
+
+FILTER_ALERT_TICKETS = """
+SELECT row_id, summons_number, plate_id, violation_code, violation_time, latitude, longitude,
+       image_id, drone_id
+FROM tickets WHERE alert = 1
+"""
+
+PREVIEW_TICKETS = """
+SELECT row_id, summons_number, plate_id, violation_time, alert, image_id, drone_id
+FROM tickets ORDER BY row_id LIMIT 5
+"""
+
+FORMAT_VIOLATION_TIMES = """
+SELECT row_id, violation_time,
+       substr(violation_time, 1, 2) || ':' || substr(violation_time, 3, 2) || ' '
+         || substr(violation_time, 5, 1) || 'M' AS display
+FROM tickets
+"""
+
+VALIDATE_TICKETS = """
+SELECT row_id, summons_number,
+       len(f) = 0 AS valid, f AS invalid_fields
+FROM (SELECT row_id, summons_number,
+             list_filter([
+               CASE WHEN row_id IS NULL THEN 'row_id' END,
+               CASE WHEN summons_number IS NULL THEN 'summons_number' END,
+               CASE WHEN violation_code IS NULL THEN 'violation_code' END,
+               CASE WHEN vehicle_expiration_date IS NULL THEN 'vehicle_expiration_date' END,
+               CASE WHEN vehicle_year IS NULL THEN 'vehicle_year' END,
+               CASE WHEN latitude IS NULL THEN 'latitude' END,
+               CASE WHEN longitude IS NULL THEN 'longitude' END,
+               CASE WHEN alert IS NULL THEN 'alert' END], lambda x: x IS NOT NULL) AS f
+      FROM tickets)
+"""
+
+SPLIT_TICKETS_BY_DRONE = """
+SELECT * FROM tickets WHERE drone_id IN (SELECT drone_id FROM drones)
+"""
+
+WRITE_TICKET_CSV = """
+SELECT * FROM tickets
+"""
+
+PROJECT_TICKET_COLUMNS = """
+SELECT summons_number, plate_id, registration_state, plate_type, issue_date, violation_code,
+       vehicle_body_type, vehicle_make, vehicle_expiration_date, violation_time, vehicle_color,
+       vehicle_year, latitude, longitude
+FROM violations_raw
+"""
+
+REPLAY_DRONE_FEEDS = """
+SELECT t.row_id, t.drone_id,
+       CAST((row_number() OVER (PARTITION BY t.drone_id ORDER BY t.row_id) - 1) * d.send_interval_ms AS BIGINT)
+         AS emit_offset_ms,
+       TIMESTAMP '2024-03-01 00:00:00'
+         + to_milliseconds((row_number() OVER (PARTITION BY t.drone_id ORDER BY t.row_id) - 1)
+                           * d.send_interval_ms) AS emit_at
+FROM tickets t JOIN drones d ON t.drone_id = d.drone_id
+"""
+
+ATTACH_FLAGS_BY_POSITION = """
+WITH l AS (SELECT row_number() OVER (ORDER BY row_id) - 1 AS position, row_id FROM tickets),
+     r AS (SELECT row_number() OVER (ORDER BY file_path, line_no) - 1 AS position, file_path, line_no
+           FROM archive_lines)
+SELECT position, row_id, file_path, line_no FROM l JOIN r USING (position)
+"""
+
+RAW_DUPLICATE_SUMMONS = """
+SELECT summons_number, sum(n) AS row_count, count(*) AS versions
+FROM (SELECT *, count(*) AS n FROM violations_raw GROUP BY ALL)
+GROUP BY summons_number HAVING sum(n) >= 2
+"""
+
+ORACLE_SQL: dict[str, str] = {
+    "tickets_per_drone_daily": TICKETS_PER_DRONE_DAILY,
+    "violations_by_code": VIOLATIONS_BY_CODE,
+    "violations_by_hour": VIOLATIONS_BY_HOUR,
+    "violation_hotspots_grid": VIOLATION_HOTSPOTS_GRID,
+    "repeat_offender_plates": REPEAT_OFFENDER_PLATES,
+    "registration_state_mix": REGISTRATION_STATE_MIX,
+    "alert_rate_by_drone": ALERT_RATE_BY_DRONE,
+    "unlisted_drone_tickets": UNLISTED_DRONE_TICKETS,
+    "filter_alert_tickets": FILTER_ALERT_TICKETS,
+    "preview_tickets": PREVIEW_TICKETS,
+    "format_violation_times": FORMAT_VIOLATION_TIMES,
+    "validate_tickets": VALIDATE_TICKETS,
+    "split_tickets_by_drone": SPLIT_TICKETS_BY_DRONE,
+    "write_ticket_csv": WRITE_TICKET_CSV,
+    "project_ticket_columns": PROJECT_TICKET_COLUMNS,
+    "replay_drone_feeds": REPLAY_DRONE_FEEDS,
+    "attach_flags_by_position": ATTACH_FLAGS_BY_POSITION,
+    "raw_duplicate_summons": RAW_DUPLICATE_SUMMONS,
+}

@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-# Options that make text survive a CSV write and re-read unchanged.
-CSV_TEXT_OPTIONS = {
+# Writer options that keep text byte-exact: no white-space trimming, quotes
+# doubled rather than backslash-escaped, empty text written as "" and null as
+# nothing at all.
+CSV_WRITE_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
@@ -23,6 +25,20 @@ CSV_TEXT_OPTIONS = {
     "emptyValue": '""',
     "nullValue": "",
     "encoding": "UTF-8",
+}
+
+# Reader options matching the writer: a quoted empty field is empty text, an
+# unquoted empty field is null (the null marker is a character CSV text never
+# holds, so only a truly empty field becomes null).
+CSV_READ_OPTIONS = {
+    "header": "true",
+    "quote": '"',
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "emptyValue": "",
+    "nullValue": "\u0000",
+    "encoding": "UTF-8",
     "multiLine": "true",
 }
 
@@ -37,9 +53,7 @@ def csv_scan(spark: SparkSession, path: str, schema: StructType | None = None,
     fields missing from the file come back null.  ``infer=True`` asks Spark to
     guess types, which damages codes such as ``0752`` and is off by default.
     """
-    opts = {k: v for k, v in CSV_TEXT_OPTIONS.items() if k != "emptyValue"}
-    opts["emptyValue"] = ""
-    reader = spark.read.options(**opts)
+    reader = spark.read.options(**CSV_READ_OPTIONS)
     if infer:
         df = reader.option("inferSchema", "true").csv(path)
     else:
@@ -59,18 +73,15 @@ def csv_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None
     from pyspark.sql.types import StringType, StructField
     names = header_names or []
     schema = StructType([StructField(n, StringType(), True) for n in names])
-    opts = {k: v for k, v in CSV_TEXT_OPTIONS.items() if k != "emptyValue"}
-    opts["emptyValue"] = ""
-    reader = spark.readStream.options(**opts).schema(schema).option("enforceSchema", "false")
+    reader = spark.readStream.options(**CSV_READ_OPTIONS).schema(schema).option("enforceSchema", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return reader.csv(path)
 
 
 def csv_write(df: DataFrame, path: str, mode: str = "error", max_records: int | None = None) -> None:
-    """Write CSV with a header, keeping text byte-exact (see ``CSV_TEXT_OPTIONS``)."""
-    opts = {k: v for k, v in CSV_TEXT_OPTIONS.items() if k != "multiLine"}
-    writer = df.write.mode(mode).options(**opts)
+    """Write CSV with a header, keeping text byte-exact (see ``CSV_WRITE_OPTIONS``)."""
+    writer = df.write.mode(mode).options(**CSV_WRITE_OPTIONS)
     if max_records:
         writer = writer.option("maxRecordsPerFile", int(max_records))
     writer.csv(path)
@@ -88,8 +99,8 @@ def text_lines(spark: SparkSession, path: str, recursive: bool = True) -> DataFr
     This suits files that a writer rolls by record count (bounded size); one
     file is handled by one task.
     """
-    df = (spark.read.option("wholetext", "true").option("recursiveFileLookup", str(recursive).lower())
-          .text(path).select(F.col("_metadata.file_path").alias("file_path"), F.col("value")))
+    df = (spark.read.text(path, wholetext=True, recursiveFileLookup=recursive)
+          .select(F.col("_metadata.file_path").alias("file_path"), F.col("value")))
     return split_lines(df)
 
 

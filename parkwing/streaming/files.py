@@ -11,7 +11,7 @@ from parkwing import schema as S
 from parkwing.plans.archive import read_back
 from parkwing.plans.publish import publishable
 from parkwing.session import configure
-from parkwing.sources.files import CSV_TEXT_OPTIONS, split_lines
+from parkwing.sources.files import CSV_READ_OPTIONS, split_lines
 from parkwing.sources.topics import FileTopics
 from parkwing.streaming.common import RunOptions, run
 
@@ -49,9 +49,7 @@ def ticket_file_schema() -> T.StructType:
 
 def ticket_file_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Prepared ticket CSV files as they land, typed by the declared layout."""
-    opts = {k: v for k, v in CSV_TEXT_OPTIONS.items() if k != "emptyValue"}
-    reader = (spark.readStream.options(**opts).option("emptyValue", "")
-              .option("mode", "PERMISSIVE").schema(ticket_file_schema()))
+    reader = (spark.readStream.options(**CSV_READ_OPTIONS).option("mode", "PERMISSIVE").schema(ticket_file_schema()))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     wire = reader.csv(landing_dir)
