@@ -32,10 +32,16 @@ def is_object(value: Column, parsed: Column) -> Column:
 
 
 def with_parsed(df: DataFrame, value_col: str = "value", name: str = PARSED) -> DataFrame:
-    """Add the parsed VARIANT column, nulled for anything but a JSON object."""
+    """Add the parsed VARIANT column, nulled for anything but a JSON object.
+
+    The parse runs inside a one-row generator.  Filters on fields taken from
+    the message cannot be pushed below a generator, so the optimizer never
+    copies the parse into a filter condition (filters get no common
+    sub-expression elimination); each message is parsed exactly once."""
     value = F.col(value_col)
-    parsed = parse(value)
-    return df.withColumn(name, F.when(is_object(value, parsed), parsed))
+    raw = f"{name}_json"
+    once = df.select("*", F.inline(F.array(F.struct(parse(value).alias(raw)))))
+    return once.withColumn(name, F.when(is_object(value, F.col(raw)), F.col(raw))).drop(raw)
 
 
 def get(parsed: Column, key: str) -> Column:
@@ -43,18 +49,19 @@ def get(parsed: Column, key: str) -> Column:
     return F.try_variant_get(parsed, path(key), "variant")
 
 
+# JSON kind by the first character of a value's JSON text.
+_KIND_BY_FIRST_CHAR = {'"': "string", "t": "boolean", "f": "boolean", "n": "null", "{": "object",
+                       "[": "array"}
+
+
 def kind(x: Column) -> Column:
     """JSON kind of a VARIANT: null, string, number, boolean, object or array.
 
-    SQL null when the key was absent."""
-    s = F.schema_of_variant(x)
-    return (F.when(x.isNull(), F.lit(None).cast("string"))
-            .when(s == "VOID", "null")
-            .when(s == "STRING", "string")
-            .when(s == "BOOLEAN", "boolean")
-            .when(s.startswith("OBJECT"), "object")
-            .when(s.startswith("ARRAY"), "array")
-            .otherwise("number"))
+    SQL null when the key was absent.  One ``to_json`` and one map lookup, so
+    the kind of a field costs a single evaluation."""
+    first = F.substring(F.to_json(x), 1, 1)
+    lookup = F.create_map(*[F.lit(v) for kv in _KIND_BY_FIRST_CHAR.items() for v in kv])
+    return F.when(x.isNotNull(), F.coalesce(F.element_at(lookup, first), F.lit("number")))
 
 
 def present(x: Column) -> Column:
@@ -129,6 +136,15 @@ def fields_map(parsed: Column) -> Column:
     return F.transform_values(m, lambda k, x: F.try_variant_get(x, "$", "string"))
 
 
+def with_keys(df: DataFrame, keys: dict[str, str], parsed: str = PARSED) -> DataFrame:
+    """Add one VARIANT column per wire key (``{column: key}``) from the parsed message.
+
+    Later conversions refer to these columns, so each key is looked up once
+    however many tests its value goes through."""
+    m = F.col(parsed)
+    return df.select("*", *[get(m, key).alias(col) for col, key in keys.items()])
+
+
 def encode(df: DataFrame, names: dict[str, str] | None = None) -> Column:
     """One JSON object per row, keys in column order, null fields left out.
 

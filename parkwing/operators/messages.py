@@ -72,20 +72,16 @@ def decode_typed(df: DataFrame, fields=S.TICKET_FIELDS, value_col: str = "value"
     parsed = J.with_parsed(df, value_col)
     if not keep_unparsed:
         parsed = parsed.where(F.col(J.PARSED).isNotNull())
-    m = F.col(J.PARSED)
-    cols = {}
-    bad = []
-    for name, wire, sql in fields:
-        x = J.get(m, wire)
-        typed = J.as_typed(x, sql)
-        cols[name] = typed
-        bad.append(F.when(J.present(x) & typed.isNull(), F.lit(name)))
-    out = parsed.withColumns(cols)
+    raw = {f"_x_{name}": wire for name, wire, _ in fields}
+    staged = J.with_keys(parsed, raw)
+    typed = staged.select("*", *[J.as_typed(F.col(f"_x_{name}"), sql).alias(name) for name, _, sql in fields])
     if invalid:
-        out = out.withColumn(invalid, F.array_compact(F.array(*bad)).cast("array<string>"))
+        bad = [F.when(J.present(F.col(f"_x_{name}")) & F.col(name).isNull(), F.lit(name))
+               for name, _, _ in fields]
+        typed = typed.withColumn(invalid, F.array_compact(F.array(*bad)).cast("array<string>"))
     if keep_unparsed:
-        out = out.withColumn("parsed", m.isNotNull())
-    return out.drop(J.PARSED)
+        typed = typed.withColumn("parsed", F.col(J.PARSED).isNotNull())
+    return typed.drop(J.PARSED, *raw)
 
 
 def decode_text(df: DataFrame, fields: list[str] = S.ARCHIVE_TEXT_FIELDS,

@@ -114,11 +114,12 @@ MERGED_COLUMNS = ["summons_number", *[n for n, _, _ in MERGED_FIELDS], "source_f
 def latest_per_summons(lines: DataFrame) -> DataFrame:
     """Per integer summons number, the fields of the line with the greatest (file_path, line_no)."""
     p = J.with_parsed(lines)
-    m = F.col(J.PARSED)
-    rows = p.select(
-        J.summons_of(m).alias("summons_number"),
+    keys = {"_x_summons": "Summons Number", **{f"_x_{n}": w for n, w, _ in MERGED_FIELDS}}
+    staged = J.with_keys(p, keys)
+    rows = staged.select(
+        J.as_integral(F.col("_x_summons"), "bigint").alias("summons_number"),
         F.struct(F.col("file_path").alias("source_file"), F.col("line_no").alias("source_line"),
-                 *[J.as_typed(J.get(m, w), t).alias(n) for n, w, t in MERGED_FIELDS]).alias("_r"),
+                 *[J.as_typed(F.col(f"_x_{n}"), t).alias(n) for n, _, t in MERGED_FIELDS]).alias("_r"),
     ).where(F.col("summons_number").isNotNull())
     latest = rows.groupBy("summons_number").agg(F.max("_r").alias("_r"))
     return latest.select("summons_number", *[F.col(f"_r.{c}") for c in MERGED_COLUMNS[1:]])
