@@ -94,14 +94,38 @@ def group_order_statistic(df: DataFrame, group_by: Sequence[str], value: str,
                                   F.col(f"_d.`{value}`").alias(name))
 
 
-def with_previous(df: DataFrame, group_by: Sequence[str], order: str, bucket: Column,
-                  name: str = "previous") -> DataFrame:
+def density_buckets(df: DataFrame, group_by: Sequence[str], order: str,
+                    target_rows: int = 1_000_000) -> Column:
+    """A bucket number, non-decreasing in ``order`` within each group, sized from
+    the group's own range and row count so a bucket holds about ``target_rows``
+    rows on average however large the group is.  ``order`` must be numeric."""
+    stats = df.groupBy(*group_by).agg(F.min(order).alias("_lo"), F.max(order).alias("_hi"),
+                                      F.count(F.lit(1)).alias("_n"))
+    width = F.greatest(F.lit(1.0), (F.col("_hi") - F.col("_lo") + 1).cast("double")
+                       / F.ceil(F.col("_n") / float(target_rows)))
+    return stats.select(*group_by, "_lo", width.alias("_w"))
+
+
+def _with_buckets(df: DataFrame, group_by: Sequence[str], order: str, bucket: Column | None,
+                  target_rows: int) -> DataFrame:
+    if bucket is not None:
+        return df.withColumn("_bk", bucket)
+    stats = density_buckets(df, group_by, order, target_rows).alias("_st")
+    d = df.alias("_d")
+    joined = d.join(stats, _null_safe_on(d, stats, group_by))
+    return joined.select(*[F.col(f"_d.`{c}`") for c in df.columns],
+                         F.floor((F.col(f"_d.`{order}`") - F.col("_st._lo")) / F.col("_st._w")).alias("_bk"))
+
+
+def with_previous(df: DataFrame, group_by: Sequence[str], order: str, bucket: Column | None = None,
+                  name: str = "previous", target_rows: int = 1_000_000) -> DataFrame:
     """Add the previous ``order`` value in the group (null for the first row).
 
-    ``bucket`` must be non-decreasing in ``order`` (e.g. the hour of a
-    timestamp); each (group, bucket) is sorted on its own and the first row of
-    a bucket takes the largest value of the previous non-empty bucket."""
-    b = df.withColumn("_bk", bucket)
+    The group is cut into buckets non-decreasing in ``order`` (``bucket``, or
+    by default buckets sized from each group's density); each (group, bucket)
+    is sorted on its own and the first row of a bucket takes the largest value
+    of the previous non-empty bucket."""
+    b = _with_buckets(df, group_by, order, bucket, target_rows)
     within = Window.partitionBy(*group_by, "_bk").orderBy(order)
     b = b.withColumn("_prev_in", F.lag(order).over(within))
     per_bucket = b.groupBy(*group_by, "_bk").agg(F.max(order).alias("_bmax"))
@@ -114,10 +138,11 @@ def with_previous(df: DataFrame, group_by: Sequence[str], order: str, bucket: Co
     return l.join(r, cond).select(*keep, F.coalesce(F.col("_l._prev_in"), F.col("_r._prev_b")).alias(name))
 
 
-def with_prior_max(df: DataFrame, group_by: Sequence[str], order: str, value: str, bucket: Column,
-                   name: str = "prior_max") -> DataFrame:
+def with_prior_max(df: DataFrame, group_by: Sequence[str], order: str, value: str,
+                   bucket: Column | None = None, name: str = "prior_max",
+                   target_rows: int = 1_000_000) -> DataFrame:
     """Add the largest ``value`` among earlier rows (smaller ``order``) of the group."""
-    b = df.withColumn("_bk", bucket)
+    b = _with_buckets(df, group_by, order, bucket, target_rows)
     within = (Window.partitionBy(*group_by, "_bk").orderBy(order)
               .rowsBetween(Window.unboundedPreceding, -1))
     b = b.withColumn("_max_in", F.max(value).over(within))

@@ -61,38 +61,50 @@ def numbered_copies(df: DataFrame, name: str = "_copy") -> DataFrame:
     return expand_copies(collapse_copies(df), "_copies", name)
 
 
+def fingerprint(columns: Sequence[str]) -> list[Column]:
+    """Two independent 64-bit hashes of a row's content (128 bits in all), so
+    equal rows share a fingerprint and different rows practically never do."""
+    key = content_key(columns)
+    return [F.xxhash64(F.lit("fp1"), *key).alias("_fp1"), F.xxhash64(F.lit("fp2"), *key).alias("_fp2")]
+
+
 def sample_exact(df: DataFrame, seed: int, n: int = 10_000, rank: str | None = None,
                  strict: bool = False) -> DataFrame:
     """Exactly ``min(n, rows)`` rows, uniformly without replacement.
 
-    Identical rows count separately: each copy gets its own draw keyed by the
-    row's content and its copy number, and the ``n`` smallest draws win.  Only
-    rows under a draw threshold sized for ``n`` (plus six standard deviations)
-    are ordered, so the sort touches about ``n`` rows; the threshold widens if
-    too few pass.  With ``rank`` the output carries each row's 0-based rank in
-    draw order."""
+    Identical rows count separately: copy k of a row gets its own draw, keyed
+    by the row's content fingerprint and k, and the ``n`` smallest draws win.
+    Only fingerprints and their copy counts are shuffled (partial aggregation
+    folds copies map-side); draws under a threshold sized for ``n`` (plus six
+    standard deviations) are ranked, the threshold widening if too few pass;
+    finally one representative row per chosen fingerprint is fetched and
+    repeated for each of its chosen copies.  With ``rank`` the output carries
+    each row's 0-based rank in draw order."""
     columns = df.columns
-    copies = numbered_copies(df, "_copy")
-    drawn = copies.withColumn("_u", uniform(seed, "sample", *content_key(columns), F.col("_copy")))
-    total = df.count()
+    keyed = df.select("*", *fingerprint(columns))
+    counts = keyed.groupBy("_fp1", "_fp2").agg(F.count(F.lit(1)).alias("_copies"))
+    total = counts.agg(F.sum("_copies")).first()[0] or 0
     if strict and total < n:
         raise ValueError(f"table has {total} rows, fewer than n={n}")
-    want = min(int(n), total)
-    if want == 0:
-        out = drawn.limit(0)
-    else:
-        t = min(1.0, (want + 6.0 * math.sqrt(want) + 50.0) / total)
-        while True:
-            cand = drawn.where(F.col("_u") < F.lit(t))
-            if t >= 1.0 or cand.count() >= want:
-                break
-            t = min(1.0, t * 2.0)
-        ranked = dense_row_index(cand, ["_u", *[F.col(f"`{c}`") for c in columns], "_copy"], "_rank")
-        out = ranked.where(F.col("_rank") < want)
+    want = min(int(n), int(total))
     keep = [F.col(f"`{c}`") for c in columns]
-    if rank:
-        keep.append(F.col("_rank").alias(rank))
-    return out.select(*keep)
+    if want == 0:
+        out = df.limit(0).select(*keep, F.lit(None).cast("bigint").alias("_rank"))
+        return out.select(*keep, *([F.col("_rank").alias(rank)] if rank else []))
+    copies = expand_copies(counts, "_copies", "_copy")
+    drawn = copies.withColumn("_u", uniform(seed, "sample", F.col("_fp1"), F.col("_fp2"), F.col("_copy")))
+    t = min(1.0, (want + 6.0 * math.sqrt(want) + 50.0) / total)
+    while True:
+        cand = drawn.where(F.col("_u") < F.lit(t))
+        if t >= 1.0 or cand.count() >= want:
+            break
+        t = min(1.0, t * 2.0)
+    ranked = dense_row_index(cand, ["_u", "_fp1", "_fp2", "_copy"], "_rank").where(F.col("_rank") < want)
+    chosen = ranked.select("_fp1", "_fp2", "_rank")
+    reps = (keyed.join(chosen.select("_fp1", "_fp2").distinct(), ["_fp1", "_fp2"], "left_semi")
+            .dropDuplicates(["_fp1", "_fp2"]))
+    out = reps.join(chosen, ["_fp1", "_fp2"])
+    return out.select(*keep, *([F.col("_rank").alias(rank)] if rank else []))
 
 
 def bernoulli_flag(df: DataFrame, key: str, seed: int, p: float = 0.01, name: str = "flag",

@@ -21,8 +21,6 @@ from parkwing.sources.tables import read_table
 MICROS_PER_MS = 1000
 MICROS_PER_HOUR = 3_600_000_000
 MICROS_PER_DAY = 86_400_000_000
-# Offsets per bucket when a topic partition is cut for ordered work.
-OFFSET_BUCKET = 100_000
 
 
 def messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -183,8 +181,7 @@ def offset_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     largest gap between consecutive offsets."""
     m = messages(spark, tables_dir)
     per_offset = m.groupBy("partition", "offset").agg(F.count(F.lit(1)).alias("_rows"))
-    prev = with_previous(per_offset, ["partition"], "offset",
-                         F.floor(F.col("offset") / OFFSET_BUCKET), "_prev")
+    prev = with_previous(per_offset, ["partition"], "offset", name="_prev")
     return prev.groupBy("partition").agg(
         F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset"),
         F.count(F.lit(1)).alias("records"), F.sum(F.col("_rows") - 1).alias("repeated"),
@@ -211,8 +208,7 @@ def duplicate_message_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def late_message_report(spark: SparkSession, tables_dir: str, threshold_ms: int = 60_000) -> DataFrame:
     """Records more than threshold_ms older than the newest earlier record of their partition."""
     r = records(spark, tables_dir).select("partition", "offset", "timestamp")
-    pm = with_prior_max(r, ["partition"], "offset", "timestamp",
-                        F.floor(F.col("offset") / OFFSET_BUCKET), "prior_max")
+    pm = with_prior_max(r, ["partition"], "offset", "timestamp", name="prior_max")
     lag_us = F.unix_micros(F.col("prior_max")) - F.unix_micros(F.col("timestamp"))
     return (pm.where(lag_us > threshold_ms * MICROS_PER_MS)
             .select("partition", "offset", "timestamp", "prior_max",
@@ -243,10 +239,10 @@ def drone_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return d.where(F.col("drone_id").isNotNull())
 
 
-def drone_gaps(spark: SparkSession, tables_dir: str, bucket_ms: int = 3_600_000) -> DataFrame:
+def drone_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gaps in milliseconds between each drone's consecutive messages (by timestamp)."""
     d = drone_timestamps(spark, tables_dir).withColumn("_us", F.unix_micros("timestamp"))
-    prev = with_previous(d, ["drone_id"], "_us", F.floor(F.col("_us") / (bucket_ms * MICROS_PER_MS)), "_prev")
+    prev = with_previous(d, ["drone_id"], "_us", name="_prev")
     return (prev.where(F.col("_prev").isNotNull())
             .select("drone_id", "partition", "offset",
                     ((F.col("_us") - F.col("_prev")) / float(MICROS_PER_MS)).alias("gap_ms")))

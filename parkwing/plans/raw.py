@@ -54,13 +54,15 @@ def load_raw_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def index_rows_dense(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw rows numbered 0..n-1 ordered by summons_number, then the other columns
-    in table order, as text by code point with nulls first.  Identical rows get
-    consecutive numbers; copies are numbered apart so a huge group of copies is
-    still spread over many tasks."""
-    df = raw(spark, tables_dir)
+    in table order, as text by code point with nulls first.
+
+    Identical rows are interchangeable, so ties between them are broken by
+    their position in the input files; that keeps every row's sort key unique
+    and lets the range partitioning split even a huge group of copies."""
+    df = raw(spark, tables_dir).select(
+        "*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_pos"))
     order = ["summons_number", *[c for c in S.RAW_COLUMNS if c != "summons_number"]]
-    copies = R.numbered_copies(df, "_copy")
-    indexed = dense_row_index(copies, [*[F.col(c).asc_nulls_first() for c in order], "_copy"], "row_index")
+    indexed = dense_row_index(df, [*[F.col(c).asc_nulls_first() for c in order], "_file", "_pos"], "row_index")
     return indexed.select("row_index", *S.RAW_COLUMNS)
 
 
@@ -116,12 +118,16 @@ def prepare_tickets(spark: SparkSession, tables_dir: str, seed: int = 7, n: int
 
 
 def raw_duplicate_summons(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Summons numbers on two or more raw rows, with how many distinct versions."""
+    """Summons numbers on two or more raw rows, with how many distinct versions.
+
+    Repeated summons numbers are found first from the summons column alone;
+    only their rows are then compared on all eighteen columns."""
     df = raw(spark, tables_dir)
-    versions = R.collapse_copies(df, "_n")
-    return (versions.groupBy("summons_number")
-            .agg(F.sum("_n").alias("row_count"), F.count(F.lit(1)).alias("versions"))
-            .where(F.col("row_count") >= 2))
+    repeated = (df.groupBy("summons_number").agg(F.count(F.lit(1)).alias("row_count"))
+                .where(F.col("row_count") >= 2))
+    rows = df.join(repeated.select("summons_number"), "summons_number", "left_semi")
+    versions = R.collapse_copies(rows, "_n").groupBy("summons_number").agg(F.count(F.lit(1)).alias("versions"))
+    return repeated.join(versions, "summons_number").select("summons_number", "row_count", "versions")
 
 
 # Form each raw column must have to count as valid (after trimming).
@@ -174,6 +180,9 @@ def tickets_vs_raw_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     cond = tk["_s"] == r["_s"]
     for c in fields:
         cond = cond & tk[c].eqNullSafe(r[f"_r_{c}"])
+    # Only raw rows whose summons appears among the tickets can matter; the
+    # semi-join prunes the (much larger) export before the wide anti-join.
+    r = r.join(tk.select("_s").distinct(), "_s", "left_semi")
     unmatched = tk.join(r.distinct(), cond, "left_anti")
     known = r.select("_s").distinct()
     return (unmatched.join(known.withColumn("_known", F.lit(True)), "_s", "left")

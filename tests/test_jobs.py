@@ -296,3 +296,40 @@ def test_map_links(spark, sf001):
         center = url.split("?center=")[1].split("&")[0]
         assert tuple(map(float, center.split(","))) == (lat, lon)
         assert "markers=size:mid%7Ccolor:0xff0000%7Clabel:%7C" in url and url.endswith(center)
+
+
+def _neighbour_rows():
+    import random
+    rnd = random.Random(4)
+    rows = []
+    for g in ["a", "b", None]:
+        for i in range(60):
+            rows.append((g, rnd.randrange(0, 500), rnd.randrange(0, 10_000)))
+    return rows
+
+
+def test_with_previous_across_small_buckets(spark):
+    from parkwing.operators.ordering import with_previous
+    rows = _neighbour_rows()
+    df = spark.createDataFrame(rows, "g string, o long, v long")
+    out = with_previous(df, ["g"], "o", name="p", target_rows=7).collect()
+    expect = Counter()
+    for g in ["a", "b", None]:
+        os_ = sorted(o for gg, o, _ in rows if gg == g)
+        for prev, cur in zip([None] + os_[:-1], os_):
+            expect[(g, cur, prev)] += 1
+    assert Counter((r["g"], r["o"], r["p"]) for r in out) == expect
+
+
+def test_with_prior_max_across_small_buckets(spark):
+    from parkwing.operators.ordering import with_prior_max
+    rows = [(g, i, v) for i, (g, _, v) in enumerate(_neighbour_rows())]
+    df = spark.createDataFrame(rows, "g string, o long, v long")
+    out = with_prior_max(df, ["g"], "o", "v", name="m", target_rows=5).collect()
+    expect = {}
+    for g in ["a", "b", None]:
+        best = None
+        for gg, o, v in sorted((r for r in rows if r[0] == g), key=lambda r: r[1]):
+            expect[o] = best
+            best = v if best is None else max(best, v)
+    assert {r["o"]: r["m"] for r in out} == expect
