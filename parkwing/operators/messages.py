@@ -14,8 +14,13 @@ RECORD_KEY = ["topic", "partition", "offset"]
 
 
 def distinct_records(df: DataFrame) -> DataFrame:
-    """One row per (topic, partition, offset); rows sharing it are copies."""
-    return df.dropDuplicates(RECORD_KEY)
+    """One row per (topic, partition, offset).
+
+    Rows sharing those three are copies of one record (identical in every
+    column), so a plain ``distinct`` keeps exactly one of each; unlike
+    ``dropDuplicates`` on the key it plans as a hash aggregation (with
+    map-side folding of copies) instead of a full sort."""
+    return df.distinct()
 
 
 def classify(df: DataFrame, value_col: str = "value") -> DataFrame:

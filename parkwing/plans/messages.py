@@ -194,8 +194,9 @@ def offset_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def duplicate_message_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Redelivery per message key: records, distinct bodies, redelivered and re-read rows."""
     m = messages(spark, tables_dir)
-    per_record = m.groupBy(*M.RECORD_KEY).agg(
-        F.count(F.lit(1)).alias("_rows"), F.first("key").alias("key"), F.first("value").alias("value"))
+    # Copies of a record are identical rows, so grouping by every column keeps
+    # one row per record (as a hash aggregation) and counts its copies.
+    per_record = m.groupBy(*m.columns).agg(F.count(F.lit(1)).alias("_rows"))
     agg = per_record.groupBy("key").agg(
         F.count(F.lit(1)).alias("records"), F.count_distinct("value").alias("distinct_values"),
         F.count(F.when(F.col("value").isNull(), True)).alias("_nulls"),
