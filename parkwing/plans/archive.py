@@ -15,6 +15,7 @@ from parkwing import schema as S
 from parkwing.functions import json as J
 from parkwing.operators import messages as M
 from parkwing.operators import notify as N
+from parkwing.operators.layout import spread_for_cpu
 from parkwing.plans.messages import NOTIFY_TEXT
 from parkwing.session import configure, new_work_dir
 from parkwing.sources import files
@@ -24,8 +25,9 @@ ARCHIVE_COLUMNS = ["file_path", "line_no", *S.ARCHIVE_TEXT_FIELDS]
 
 
 def archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The archive table, spread over the cluster for parsing if the scan is narrow."""
     configure(spark)
-    return read_table(spark, tables_dir, "archive_lines", S.archive_line_schema())
+    return spread_for_cpu(read_table(spark, tables_dir, "archive_lines", S.archive_line_schema()))
 
 
 def read_back(lines: DataFrame) -> DataFrame:

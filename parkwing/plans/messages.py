@@ -14,6 +14,7 @@ from parkwing.functions import json as J
 from parkwing.functions.text import display_time
 from parkwing.operators import messages as M
 from parkwing.operators import notify as N
+from parkwing.operators.layout import spread_for_cpu
 from parkwing.operators.ordering import group_order_statistic, with_previous, with_prior_max
 from parkwing.session import configure
 from parkwing.sources.tables import read_table
@@ -29,6 +30,12 @@ def messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "drone_messages", S.message_schema())
 
 
+def archive_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The archive table, spread over the cluster for parsing if the scan is narrow."""
+    configure(spark)
+    return spread_for_cpu(read_table(spark, tables_dir, "archive_lines", S.archive_line_schema()))
+
+
 def records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct records of the device topic."""
     return M.distinct_records(messages(spark, tables_dir))
@@ -278,7 +285,7 @@ def summons_source_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
              .select(J.summons_of(F.col(J.PARSED)).alias("summons_number"))
              .where(F.col("summons_number").isNotNull())
              .groupBy("summons_number").agg(F.count(F.lit(1)).alias("topic_records")))
-    arch = (J.with_parsed(read_table(spark, tables_dir, "archive_lines"))
+    arch = (J.with_parsed(archive_lines(spark, tables_dir))
             .select(J.summons_of(F.col(J.PARSED)).alias("summons_number"))
             .where(F.col("summons_number").isNotNull())
             .groupBy("summons_number").agg(F.count(F.lit(1)).alias("archive_lines")))
@@ -289,7 +296,7 @@ def summons_source_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def archive_summons(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct summons numbers that some archive line carries as an integral number."""
-    a = J.with_parsed(read_table(spark, tables_dir, "archive_lines"))
+    a = J.with_parsed(archive_lines(spark, tables_dir))
     return (a.select(J.as_integral(J.get(F.col(J.PARSED), "Summons Number"), "bigint").alias("summons_number"))
             .where(F.col("summons_number").isNotNull()).distinct())
 
@@ -310,7 +317,7 @@ def reconcile_tickets_with_feed(spark: SparkSession, tables_dir: str) -> DataFra
     from parkwing.plans.tickets import drones, tickets
     t = C.validate_required(C.split_by_device(tickets(spark, tables_dir), drones(spark, tables_dir)))
     t = t.where(F.col("valid"))
-    seen = (J.with_parsed(messages(spark, tables_dir))
+    seen = (J.with_parsed(spread_for_cpu(messages(spark, tables_dir)))
             .select(J.as_integral(J.get(F.col(J.PARSED), "Summons Number"), "bigint").alias("summons_number"))
             .where(F.col("summons_number").isNotNull()).distinct())
     return t.join(seen, "summons_number", "left_anti").select("row_id", "summons_number", "drone_id")
