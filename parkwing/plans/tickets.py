@@ -12,7 +12,7 @@ from parkwing.operators import messages as M
 from parkwing.operators import notify as N
 from parkwing.operators import sampling as R
 from parkwing.operators.ordering import preview_rows
-from parkwing.session import new_work_dir
+from parkwing.session import new_work_dir, shuffle_partitions
 from parkwing.sources import files
 from parkwing.sources.tables import read_table
 
@@ -190,7 +190,11 @@ def split_tickets_by_drone(spark: SparkSession, tables_dir: str, out_path: str |
     t = tickets(spark, tables_dir)
     kept = C.split_by_device(t, drones(spark, tables_dir))
     path = out_path or new_work_dir(spark, "tickets-by-drone")
-    kept.write.mode("error").partitionBy("drone_id").parquet(path)
+    # Range partitioning on (drone_id, row_id) gives each writer a contiguous
+    # slice: a busy drone is split over many writers, a quiet one stays in
+    # one, so each drone folder gets few files.
+    (kept.repartitionByRange(shuffle_partitions(spark), "drone_id", "row_id")
+     .write.mode("error").partitionBy("drone_id").parquet(path))
     back = spark.read.schema(S.ticket_schema()).option("basePath", path).parquet(path)
     return back.select(*S.TICKET_COLUMNS)
 
