@@ -19,10 +19,25 @@ def read_table(spark: SparkSession, tables_dir: str, name: str,
     return reader.parquet(table_path(tables_dir, name))
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` (any Hadoop URI) is a directory."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
 def stream_table(spark: SparkSession, tables_dir: str, name: str, schema: StructType,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a table's files as a stream: new files in the folder become new input."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    """Read a table's files as a stream: new files become new input.
+
+    A table stored as a folder of part files is watched as that folder; a
+    table stored as a single file is watched in its parent folder through a
+    file-name filter."""
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(tables_dir)
+    path = table_path(tables_dir, name)
+    if is_directory(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)

@@ -333,3 +333,18 @@ def test_with_prior_max_across_small_buckets(spark):
             expect[o] = best
             best = v if best is None else max(best, v)
     assert {r["o"]: r["m"] for r in out} == expect
+
+
+def test_stream_table_reads_folder_tables(spark, sf001, work_dir):
+    from parkwing import schema as S
+    from parkwing.sources.tables import stream_table
+    from parkwing.streaming.common import run
+    folder = f"{work_dir}/tables"
+    spark.read.parquet(f"{sf001}/drone_messages.parquet").repartition(3).write.parquet(
+        f"{folder}/drone_messages.parquet")
+    for d, tag in ((sf001, "file"), (folder, "folder")):
+        out = f"{work_dir}/streamed-{tag}"
+        q = (stream_table(spark, d, "drone_messages", S.message_schema()).writeStream.format("parquet")
+             .option("checkpointLocation", f"{out}/_ck").trigger(availableNow=True).start(f"{out}/data"))
+        run(q)
+        assert spark.read.parquet(f"{out}/data").count() == len(brute.load(sf001, "drone_messages"))
