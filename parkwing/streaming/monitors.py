@@ -59,3 +59,30 @@ def alert_counts_by_drone_stream(spark: SparkSession, tables_dir: str, work_dir:
          .trigger(**options.trigger()).start())
     run(q, options.available_now)
     return spark.read.parquet(out)
+
+
+def session_counts(stream: DataFrame, gap: str = "10 minutes", watermark: str = "1 hour") -> DataFrame:
+    """Patrol sessions per drone from a stream, closed once the watermark passes them."""
+    distinct = distinct_stream_records(stream, watermark)
+    p = J.with_parsed(distinct)
+    m = F.col(J.PARSED)
+    ev = p.select(J.as_string(J.get(m, "DroneID")).alias("drone_id"), "timestamp",
+                  J.is_alert(m).alias("is_alert")).where(F.col("drone_id").isNotNull())
+    return (ev.groupBy("drone_id", F.session_window("timestamp", gap).alias("session"))
+            .agg(F.min("timestamp").alias("session_start"), F.max("timestamp").alias("session_end"),
+                 F.count(F.lit(1)).alias("messages"), F.count(F.when(F.col("is_alert"), True)).alias("alerts"))
+            .select("drone_id", "session_start", "session_end", "messages", "alerts"))
+
+
+def drone_sessions_stream(spark: SparkSession, tables_dir: str, gap: str = "10 minutes",
+                          watermark: str = "1 hour", work_dir: str | None = None,
+                          options: RunOptions | None = None) -> DataFrame:
+    """Stream patrol sessions into a table (append mode: each session once, when closed)."""
+    options = options or RunOptions()
+    work = work_dir or new_work_dir(spark, "drone-sessions")
+    q = (session_counts(device_stream(spark, tables_dir), gap, watermark)
+         .writeStream.format("parquet").outputMode("append")
+         .option("checkpointLocation", f"{work}/checkpoints/sessions")
+         .trigger(**options.trigger()).start(f"{work}/sessions"))
+    run(q, options.available_now)
+    return spark.read.parquet(f"{work}/sessions")

@@ -603,3 +603,24 @@ def load_raw_violations(d):
 
 def sqrt_bound(n: int) -> float:
     return 6 * math.sqrt(n)
+
+
+def drone_flight_sessions(d, gap_minutes=10.0):
+    per = defaultdict(list)
+    for r in records(d):
+        o = obj(r["value"])
+        if o is not None and isinstance(o.get("DroneID"), str):
+            per[o["DroneID"]].append((r["timestamp"], is_alert(o)))
+    out = []
+    gap = dt.timedelta(minutes=gap_minutes)
+    for k, evs in per.items():
+        evs.sort(key=lambda e: e[0])
+        cur = [evs[0]]
+        for e in evs[1:]:
+            if e[0] - cur[-1][0] > gap:
+                out.append((k, cur[0][0], cur[-1][0], len(cur), sum(a for _, a in cur)))
+                cur = [e]
+            else:
+                cur.append(e)
+        out.append((k, cur[0][0], cur[-1][0], len(cur), sum(a for _, a in cur)))
+    return out

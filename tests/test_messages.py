@@ -57,3 +57,17 @@ def test_routing_restart_adds_nothing(spark, sf001, work_dir):
     first = routing.route_drone_messages(spark, sf001, work_dir=work).count()
     again = routing.route_drone_messages(spark, sf001, work_dir=work).count()
     assert first == again == len(brute.route(sf001))
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_drone_flight_sessions(spark, request, which):
+    from parkwing.plans import sessions
+    d = request.getfixturevalue(which)
+    assert_same(rows_of(sessions.drone_flight_sessions(spark, d)), brute.drone_flight_sessions(d), "sessions")
+
+
+def test_streamed_sessions_are_closed_batch_sessions(spark, sf001, work_dir):
+    from parkwing.streaming import monitors
+    streamed = rows_of(monitors.drone_sessions_stream(spark, sf001, work_dir=f"{work_dir}/sessions"))
+    batch = {tuple(r) for r in brute.drone_flight_sessions(sf001)}
+    assert streamed and all(tuple(r) in batch for r in streamed)
