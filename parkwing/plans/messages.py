@@ -247,9 +247,10 @@ def drone_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return d.where(F.col("drone_id").isNotNull())
 
 
-def drone_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Gaps in milliseconds between each drone's consecutive messages (by timestamp)."""
-    d = drone_timestamps(spark, tables_dir).withColumn("_us", F.unix_micros("timestamp"))
+def drone_gaps(stamps: DataFrame) -> DataFrame:
+    """Gaps in milliseconds between each drone's consecutive messages (by timestamp),
+    from ``drone_timestamps`` rows."""
+    d = stamps.withColumn("_us", F.unix_micros("timestamp"))
     prev = with_previous(d, ["drone_id"], "_us", name="_prev")
     return (prev.where(F.col("_prev").isNotNull())
             .select("drone_id", "partition", "offset",
@@ -258,7 +259,7 @@ def drone_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_gap_quantiles_per_drone(spark: SparkSession, tables_dir: str, accuracy: int = 10_000) -> DataFrame:
     """Approximate 50th, 90th and 99th percentile gap per drone (mergeable sketches)."""
-    g = drone_gaps(spark, tables_dir)
+    g = drone_gaps(drone_timestamps(spark, tables_dir))
     q = F.percentile_approx("gap_ms", [0.5, 0.9, 0.99], accuracy)
     agg = g.groupBy("drone_id").agg(F.count(F.lit(1)).alias("gaps"), q.alias("_q"))
     return agg.select("drone_id", "gaps", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"),
@@ -271,7 +272,7 @@ def drone_feed_cadence(spark: SparkSession, tables_dir: str) -> DataFrame:
     d = drone_timestamps(spark, tables_dir)
     base = d.groupBy("drone_id").agg(F.count(F.lit(1)).alias("messages"),
                                      F.min("timestamp").alias("first_ts"), F.max("timestamp").alias("last_ts"))
-    gaps = drone_gaps(spark, tables_dir)
+    gaps = drone_gaps(d)
     median = group_order_statistic(gaps, ["drone_id"], "gap_ms", ["partition", "offset"],
                                    lambda g: F.floor((g - 1) / 2), "median_gap_ms")
     reg = read_table(spark, tables_dir, "drones").select("drone_id", F.col("send_interval_ms").alias("interval_ms"))
