@@ -49,19 +49,26 @@ def get(parsed: Column, key: str) -> Column:
     return F.try_variant_get(parsed, path(key), "variant")
 
 
-# JSON kind by the first character of a value's JSON text.
-_KIND_BY_FIRST_CHAR = {'"': "string", "t": "boolean", "f": "boolean", "n": "null", "{": "object",
-                       "[": "array"}
+# JSON kind by the first two letters of a VARIANT type name; other names are numbers
+# (BIGINT, INT, SMALLINT, TINYINT, DECIMAL(p,s), DOUBLE, FLOAT).
+_KIND_BY_TYPE_PREFIX = {"ST": "string", "BO": "boolean", "VO": "null", "OB": "object", "AR": "array"}
+_INTEGER_TYPES = ["BIGINT", "INT", "SMALLINT", "TINYINT"]
 
 
-def kind(x: Column) -> Column:
-    """JSON kind of a VARIANT: null, string, number, boolean, object or array.
+def type_name(x: Column) -> Column:
+    """The VARIANT type name of a value (STRING, BIGINT, DECIMAL(3,1), DOUBLE, VOID, ...)."""
+    return F.schema_of_variant(x)
+
 
-    SQL null when the key was absent.  One ``to_json`` and one map lookup, so
-    the kind of a field costs a single evaluation."""
-    first = F.substring(F.to_json(x), 1, 1)
-    lookup = F.create_map(*[F.lit(v) for kv in _KIND_BY_FIRST_CHAR.items() for v in kv])
-    return F.when(x.isNotNull(), F.coalesce(F.element_at(lookup, first), F.lit("number")))
+def kind_of(t: Column) -> Column:
+    """JSON kind for a VARIANT type name: null, string, number, boolean, object or array."""
+    lookup = F.create_map(*[F.lit(v) for kv in _KIND_BY_TYPE_PREFIX.items() for v in kv])
+    return F.when(t.isNotNull(), F.coalesce(F.element_at(lookup, F.substring(t, 1, 2)), F.lit("number")))
+
+
+def kind(x: Column) -> Column:
+    """JSON kind of a VARIANT; SQL null when the key was absent."""
+    return kind_of(type_name(x))
 
 
 def present(x: Column) -> Column:
@@ -74,30 +81,42 @@ def as_text(x: Column) -> Column:
     return F.try_variant_get(x, "$", "string")
 
 
-def as_string(x: Column) -> Column:
+# Each conversion below appears once, inside a guard on the value's type name:
+# converting a value of the wrong kind fails slowly inside the engine, and a
+# conversion used twice would be evaluated ahead of its guard.
+
+def as_string(x: Column, t: Column | None = None) -> Column:
     """Only JSON strings, unchanged; anything else is null."""
-    return F.when(kind(x) == "string", F.try_variant_get(x, "$", "string"))
+    t = type_name(x) if t is None else t
+    return F.when(t == "STRING", F.try_variant_get(x, "$", "string"))
 
 
-def as_double(x: Column) -> Column:
+def as_double(x: Column, t: Column | None = None) -> Column:
     """Any JSON number as a double; anything else is null."""
-    return F.when(kind(x) == "number", F.try_variant_get(x, "$", "double"))
+    t = type_name(x) if t is None else t
+    return F.when(kind_of(t) == "number", F.try_variant_get(x, "$", "double"))
+
 
+def as_integral(x: Column, sql_type: str = "bigint", t: Column | None = None) -> Column:
+    """A JSON number with no fractional part that fits ``sql_type``; else null.
 
-def as_integral(x: Column, sql_type: str = "bigint") -> Column:
-    """A JSON number with no fractional part that fits ``sql_type``; else null."""
-    i = F.try_variant_get(x, "$", sql_type)
-    d = F.try_variant_get(x, "$", "decimal(38,10)")
-    return F.when((kind(x) == "number") & (d == i.cast("decimal(38,10)")), i)
+    Parsed decimals keep no trailing zeros, so ``DECIMAL(p,0)`` is integral;
+    a number written with an exponent (DOUBLE) is integral when its text has
+    no fraction."""
+    t = type_name(x) if t is None else t
+    exact = t.isin(*_INTEGER_TYPES) | (t.startswith("DECIMAL(") & t.endswith(",0)"))
+    whole_double = t.isin("DOUBLE", "FLOAT") & F.coalesce(
+        F.try_variant_get(x, "$", "string").rlike(r"^-?[0-9]+(\.0)?$"), F.lit(False))
+    return F.when(exact | whole_double, F.try_variant_get(x, "$", sql_type))
 
 
-def as_typed(x: Column, sql_type: str) -> Column:
+def as_typed(x: Column, sql_type: str, t: Column | None = None) -> Column:
     """Convert by the ticket record's rules for a field of ``sql_type``."""
     if sql_type == "string":
-        return as_string(x)
+        return as_string(x, t)
     if sql_type == "double":
-        return as_double(x)
-    return as_integral(x, sql_type)
+        return as_double(x, t)
+    return as_integral(x, sql_type, t)
 
 
 def is_alert(parsed: Column) -> Column:

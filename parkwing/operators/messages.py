@@ -79,14 +79,16 @@ def decode_typed(df: DataFrame, fields=S.TICKET_FIELDS, value_col: str = "value"
         parsed = parsed.where(F.col(J.PARSED).isNotNull())
     raw = {f"_x_{name}": wire for name, wire, _ in fields}
     staged = J.with_keys(parsed, raw)
-    typed = staged.select("*", *[J.as_typed(F.col(f"_x_{name}"), sql).alias(name) for name, _, sql in fields])
+    staged = staged.select("*", *[J.type_name(F.col(f"_x_{name}")).alias(f"_t_{name}") for name, _, _ in fields])
+    typed = staged.select("*", *[J.as_typed(F.col(f"_x_{name}"), sql, F.col(f"_t_{name}")).alias(name)
+                                 for name, _, sql in fields])
     if invalid:
-        bad = [F.when(J.present(F.col(f"_x_{name}")) & F.col(name).isNull(), F.lit(name))
+        bad = [F.when((F.col(f"_t_{name}") != "VOID") & F.col(name).isNull(), F.lit(name))
                for name, _, _ in fields]
         typed = typed.withColumn(invalid, F.array_compact(F.array(*bad)).cast("array<string>"))
     if keep_unparsed:
         typed = typed.withColumn("parsed", F.col(J.PARSED).isNotNull())
-    return typed.drop(J.PARSED, *raw)
+    return typed.drop(J.PARSED, *raw, *[f"_t_{name}" for name, _, _ in fields])
 
 
 def decode_text(df: DataFrame, fields: list[str] = S.ARCHIVE_TEXT_FIELDS,

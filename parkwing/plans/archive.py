@@ -118,10 +118,12 @@ def latest_per_summons(lines: DataFrame) -> DataFrame:
     p = J.with_parsed(lines)
     keys = {"_x_summons": "Summons Number", **{f"_x_{n}": w for n, w, _ in MERGED_FIELDS}}
     staged = J.with_keys(p, keys)
+    staged = staged.select("*", *[J.type_name(F.col(k)).alias(f"_t{k}") for k in keys])
     rows = staged.select(
-        J.as_integral(F.col("_x_summons"), "bigint").alias("summons_number"),
+        J.as_integral(F.col("_x_summons"), "bigint", F.col("_t_x_summons")).alias("summons_number"),
         F.struct(F.col("file_path").alias("source_file"), F.col("line_no").alias("source_line"),
-                 *[J.as_typed(F.col(f"_x_{n}"), t).alias(n) for n, _, t in MERGED_FIELDS]).alias("_r"),
+                 *[J.as_typed(F.col(f"_x_{n}"), t, F.col(f"_t_x_{n}")).alias(n)
+                   for n, _, t in MERGED_FIELDS]).alias("_r"),
     ).where(F.col("summons_number").isNotNull())
     latest = rows.groupBy("summons_number").agg(F.max("_r").alias("_r"))
     return latest.select("summons_number", *[F.col(f"_r.{c}") for c in MERGED_COLUMNS[1:]])
