@@ -41,6 +41,20 @@ def records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.distinct_records(messages(spark, tables_dir))
 
 
+def classified(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every topic row (copies included) parsed and classified, before any shuffle."""
+    return M.classify(spread_for_cpu(messages(spark, tables_dir)))
+
+
+def narrow_records(df: DataFrame, *cols) -> DataFrame:
+    """One row per record, keeping only ``cols`` derived from it.
+
+    Copies of a record are identical rows, so anything derived from them is
+    identical too: parsing first and de-duplicating the narrow derived rows
+    shuffles a few bytes per record instead of the whole message body."""
+    return df.select(*M.RECORD_KEY, *cols).distinct()
+
+
 def utc_day(ts: F.Column) -> F.Column:
     """Calendar date of a timestamp in UTC, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / MICROS_PER_DAY).cast("int"))
@@ -53,8 +67,9 @@ def utc_hour(ts: F.Column) -> F.Column:
 
 def daily_message_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records, alerts and unreadable records per UTC day of record time."""
-    c = M.classify(records(spark, tables_dir))
-    return c.groupBy(utc_day(F.col("timestamp")).alias("day")).agg(
+    c = narrow_records(classified(spark, tables_dir), utc_day(F.col("timestamp")).alias("day"),
+                       "is_alert", "reason")
+    return c.groupBy("day").agg(
         F.count(F.lit(1)).alias("records"),
         F.count(F.when(F.col("is_alert"), True)).alias("alerts"),
         F.count(F.when(F.col("reason") == "malformed", True)).alias("unreadable"))
@@ -62,14 +77,15 @@ def daily_message_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def drone_traffic_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records and alerts per message key and UTC hour, late records included."""
-    c = M.classify(records(spark, tables_dir))
-    return c.groupBy("key", utc_hour(F.col("timestamp")).alias("hour_start")).agg(
+    c = narrow_records(classified(spark, tables_dir), "key", utc_hour(F.col("timestamp")).alias("hour_start"),
+                       "is_alert")
+    return c.groupBy("key", "hour_start").agg(
         F.count(F.lit(1)).alias("records"), F.count(F.when(F.col("is_alert"), True)).alias("alerts"))
 
 
 def storage_vs_alert_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Routing audit per message key: stored, alerts, malformed and missing_key."""
-    c = M.classify(records(spark, tables_dir))
+    c = narrow_records(classified(spark, tables_dir), "key", "is_alert", "reason")
     return c.groupBy("key").agg(
         F.count(F.when(F.col("reason").isNull(), True)).alias("stored"),
         F.count(F.when(F.col("reason").isNull() & F.col("is_alert"), True)).alias("alerts"),
@@ -79,8 +95,8 @@ def storage_vs_alert_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dead_letter_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records routing cannot read, with the reason."""
-    c = M.classify(records(spark, tables_dir))
-    return c.where(F.col("reason").isNotNull()).select(
+    c = classified(spark, tables_dir).where(F.col("reason").isNotNull())
+    return narrow_records(c, "timestamp", "key", "value", "reason").select(
         "partition", "offset", "timestamp", "key", "value", "reason")
 
 
@@ -122,24 +138,23 @@ def alert_records(df: DataFrame) -> DataFrame:
 
 def alerts_to_send(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What each alert's notification says: subject, drone, code, time and position."""
-    a = alert_records(records(spark, tables_dir))
+    a = alert_records(spread_for_cpu(messages(spark, tables_dir)))
     m = F.col(J.PARSED)
-    return a.select(
-        "partition", "offset",
+    return narrow_records(
+        a,
         F.concat(F.lit("Alert #"), F.coalesce(J.as_text(J.get(m, "Summons Number")), F.lit(""))).alias("subject"),
         J.as_text(J.get(m, "DroneID")).alias("drone_id"),
         J.as_text(J.get(m, "Violation Code")).alias("violation_code"),
         display_time(J.as_text(J.get(m, "Violation Time"))).alias("violation_time"),
         J.as_double(J.get(m, "Latitude")).alias("latitude"),
-        J.as_double(J.get(m, "Longitude")).alias("longitude"))
+        J.as_double(J.get(m, "Longitude")).alias("longitude")).drop("topic")
 
 
 def alerts_with_missing_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Alert records whose notification would lack a field."""
-    a = alert_records(records(spark, tables_dir))
-    out = a.select("partition", "offset", F.col("key").alias("drone_key"),
-                   J.missing_keys(F.col(J.PARSED)).alias("missing_fields"))
-    return out.where(F.size("missing_fields") > 0)
+    a = alert_records(spread_for_cpu(messages(spark, tables_dir)))
+    out = narrow_records(a, F.col("key").alias("drone_key"), J.missing_keys(F.col(J.PARSED)).alias("missing_fields"))
+    return out.where(F.size("missing_fields") > 0).drop("topic")
 
 
 def render_alert_messages(df: DataFrame, sender: str, recipient: str,
@@ -241,10 +256,9 @@ def partition_load_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def drone_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(drone_id, timestamp, partition, offset) of records whose DroneID is a JSON string."""
-    p = J.with_parsed(records(spark, tables_dir))
-    d = p.select(J.as_string(J.get(F.col(J.PARSED), "DroneID")).alias("drone_id"),
-                 "timestamp", "partition", "offset")
-    return d.where(F.col("drone_id").isNotNull())
+    p = J.with_parsed(spread_for_cpu(messages(spark, tables_dir)))
+    d = narrow_records(p, J.as_string(J.get(F.col(J.PARSED), "DroneID")).alias("drone_id"), "timestamp")
+    return d.where(F.col("drone_id").isNotNull()).select("drone_id", "timestamp", "partition", "offset")
 
 
 def drone_gaps(stamps: DataFrame) -> DataFrame:
@@ -282,8 +296,8 @@ def drone_feed_cadence(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def summons_source_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per integer summons number: records in the live topic and lines in the archive."""
-    topic = (J.with_parsed(records(spark, tables_dir))
-             .select(J.summons_of(F.col(J.PARSED)).alias("summons_number"))
+    parsed = J.with_parsed(spread_for_cpu(messages(spark, tables_dir)))
+    topic = (narrow_records(parsed, J.summons_of(F.col(J.PARSED)).alias("summons_number"))
              .where(F.col("summons_number").isNotNull())
              .groupBy("summons_number").agg(F.count(F.lit(1)).alias("topic_records")))
     arch = (J.with_parsed(archive_lines(spark, tables_dir))
@@ -304,8 +318,8 @@ def archive_summons(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reconcile_feed_with_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored records whose summons number no archive line covers."""
-    c = M.classify(records(spark, tables_dir)).where(F.col("reason").isNull())
-    s = (c.select(J.summons_of(F.col(J.PARSED)).alias("summons_number"), "timestamp")
+    c = classified(spark, tables_dir).where(F.col("reason").isNull())
+    s = (narrow_records(c, J.summons_of(F.col(J.PARSED)).alias("summons_number"), "timestamp")
          .where(F.col("summons_number").isNotNull()))
     missing = s.join(archive_summons(spark, tables_dir), "summons_number", "left_anti")
     return missing.groupBy("summons_number").agg(F.count(F.lit(1)).alias("messages"),

@@ -12,18 +12,20 @@ from pyspark.sql import functions as F
 
 from parkwing.functions import json as J
 from parkwing.operators.ordering import with_previous, with_prior_max
-from parkwing.plans.messages import records
+from parkwing.operators.layout import spread_for_cpu
+from parkwing.operators.messages import RECORD_KEY
+from parkwing.plans.messages import messages, narrow_records
 
 MICROS_PER_MINUTE = 60_000_000
 
 
 def drone_events(df: DataFrame) -> DataFrame:
-    """(drone_id, timestamp, is_alert) of readable records whose DroneID is a JSON string."""
+    """(drone_id, timestamp, is_alert) of distinct records whose DroneID is a JSON string."""
     p = J.with_parsed(df)
     m = F.col(J.PARSED)
-    out = p.select(J.as_string(J.get(m, "DroneID")).alias("drone_id"), "timestamp",
-                   J.is_alert(m).alias("is_alert"))
-    return out.where(F.col("drone_id").isNotNull())
+    out = narrow_records(p, J.as_string(J.get(m, "DroneID")).alias("drone_id"), "timestamp",
+                         J.is_alert(m).alias("is_alert"))
+    return out.where(F.col("drone_id").isNotNull()).drop(*RECORD_KEY)
 
 
 def sessionize(events: DataFrame, gap_minutes: float = 10.0) -> DataFrame:
@@ -49,4 +51,4 @@ def sessionize(events: DataFrame, gap_minutes: float = 10.0) -> DataFrame:
 
 def drone_flight_sessions(spark: SparkSession, tables_dir: str, gap_minutes: float = 10.0) -> DataFrame:
     """Patrol sessions of every drone over the distinct records of the device topic."""
-    return sessionize(drone_events(records(spark, tables_dir)), gap_minutes)
+    return sessionize(drone_events(spread_for_cpu(messages(spark, tables_dir))), gap_minutes)
