@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from parkwing.session import new_work_dir
+
 
 def spread_for_cpu(df: DataFrame) -> DataFrame:
     """Spread rows over the cluster before CPU-heavy per-row work.
@@ -20,3 +22,15 @@ def spread_for_cpu(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)
     return df
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the shared work folder and read it back.
+
+    Cuts the lineage where a result feeds several branches or must not be
+    recomputed (for example after ``monotonically_increasing_id``): the plan
+    runs a single time, survives lost executors, and later reads are
+    columnar scans."""
+    path = new_work_dir(df.sparkSession, name)
+    df.write.mode("error").parquet(path)
+    return df.sparkSession.read.parquet(path)

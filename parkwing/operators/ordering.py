@@ -19,7 +19,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from parkwing.session import ensure_checkpoint_dir, shuffle_partitions
+from parkwing.operators.layout import materialize
+from parkwing.session import shuffle_partitions
 
 _POS_BITS = 33
 
@@ -43,7 +44,6 @@ def dense_row_index(df: DataFrame, order_by: Sequence[str | Column], name: str =
     Ties also stay in one range partition, so break large groups of ties
     with an extra order column (see ``sampling.expand_copies``)."""
     n = partitions or shuffle_partitions(df.sparkSession)
-    ensure_checkpoint_dir(df.sparkSession)
     order = [_col(c) for c in order_by]
     ranged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
               .withColumn("_mid", F.monotonically_increasing_id()))
@@ -53,8 +53,8 @@ def dense_row_index(df: DataFrame, order_by: Sequence[str | Column], name: str =
     })
     # Positions and partition counts must come from one run of the range
     # shuffle (its sample bounds can differ between runs), so the stamped rows
-    # are checkpointed to the shared folder and both branches read them.
-    ranged = ranged.checkpoint(eager=True)
+    # are written once to the shared folder and both branches read them.
+    ranged = materialize(ranged, "ordered")
     # One row per range partition: a size bounded by the partition count.
     counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(

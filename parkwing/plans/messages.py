@@ -14,7 +14,7 @@ from parkwing.functions import json as J
 from parkwing.functions.text import display_time
 from parkwing.operators import messages as M
 from parkwing.operators import notify as N
-from parkwing.operators.layout import spread_for_cpu
+from parkwing.operators.layout import materialize, spread_for_cpu
 from parkwing.operators.ordering import group_order_statistic, with_previous, with_prior_max
 from parkwing.session import configure
 from parkwing.sources.tables import read_table
@@ -283,7 +283,9 @@ def approx_gap_quantiles_per_drone(spark: SparkSession, tables_dir: str, accurac
 def drone_feed_cadence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per drone: messages, first and last timestamp, exact lower-median gap and the
     configured send interval."""
-    d = drone_timestamps(spark, tables_dir)
+    # The narrow timestamps feed three branches and an eager numbering job;
+    # writing them once parses the topic once.
+    d = materialize(drone_timestamps(spark, tables_dir), "drone-timestamps")
     base = d.groupBy("drone_id").agg(F.count(F.lit(1)).alias("messages"),
                                      F.min("timestamp").alias("first_ts"), F.max("timestamp").alias("last_ts"))
     gaps = drone_gaps(d)

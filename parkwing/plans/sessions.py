@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from parkwing.functions import json as J
 from parkwing.operators.ordering import with_previous, with_prior_max
-from parkwing.operators.layout import spread_for_cpu
+from parkwing.operators.layout import materialize, spread_for_cpu
 from parkwing.operators.messages import RECORD_KEY
 from parkwing.plans.messages import messages, narrow_records
 
@@ -35,7 +35,9 @@ def sessionize(events: DataFrame, gap_minutes: float = 10.0) -> DataFrame:
     cannot split a session), using the skew-safe neighbour and running-max
     operators; every event then joins back to its session start."""
     gap_us = int(gap_minutes * MICROS_PER_MINUTE)
-    ev = events.withColumn("_us", F.unix_micros("timestamp"))
+    # The events feed several branches; writing the narrow rows once keeps
+    # the message parse from running again for each of them.
+    ev = materialize(events.withColumn("_us", F.unix_micros("timestamp")), "drone-events")
     instants = ev.select("drone_id", "_us").distinct()
     prev = with_previous(instants, ["drone_id"], "_us", name="_prev")
     starts = prev.withColumn("_start", F.when(
