@@ -323,9 +323,11 @@ def reconcile_feed_with_archive(spark: SparkSession, tables_dir: str) -> DataFra
     c = classified(spark, tables_dir).where(F.col("reason").isNull())
     s = (narrow_records(c, J.summons_of(F.col(J.PARSED)).alias("summons_number"), "timestamp")
          .where(F.col("summons_number").isNotNull()))
-    missing = s.join(archive_summons(spark, tables_dir), "summons_number", "left_anti")
-    return missing.groupBy("summons_number").agg(F.count(F.lit(1)).alias("messages"),
-                                                 F.min("timestamp").alias("first_seen"))
+    # Aggregate first: one row per summons enters the anti-join, so a summons
+    # re-sent many times cannot pile up in one join task.
+    per_summons = s.groupBy("summons_number").agg(F.count(F.lit(1)).alias("messages"),
+                                                  F.min("timestamp").alias("first_seen"))
+    return per_summons.join(archive_summons(spark, tables_dir), "summons_number", "left_anti")
 
 
 def reconcile_tickets_with_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
