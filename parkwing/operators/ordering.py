@@ -20,7 +20,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parkwing.operators.layout import materialize
-from parkwing.session import shuffle_partitions
 
 _POS_BITS = 33
 
@@ -43,10 +42,11 @@ def dense_row_index(df: DataFrame, order_by: Sequence[str | Column], name: str =
     The order should be total; tied rows get distinct, arbitrary positions.
     Ties also stay in one range partition, so break large groups of ties
     with an extra order column (see ``sampling.expand_copies``)."""
-    n = partitions or shuffle_partitions(df.sparkSession)
     order = [_col(c) for c in order_by]
-    ranged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-              .withColumn("_mid", F.monotonically_increasing_id()))
+    # Without an explicit count the range shuffle uses the session's shuffle
+    # partitions and AQE may merge small ones; merged ranges stay in order.
+    spread = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+    ranged = spread.sortWithinPartitions(*order).withColumn("_mid", F.monotonically_increasing_id())
     ranged = ranged.withColumns({
         "_pid": F.shiftright(F.col("_mid"), _POS_BITS),
         "_pos": F.col("_mid").bitwiseAND(F.lit((1 << _POS_BITS) - 1)),

@@ -17,7 +17,7 @@ from parkwing.operators import messages as M
 from parkwing.operators import notify as N
 from parkwing.operators.layout import spread_for_cpu
 from parkwing.plans.messages import NOTIFY_TEXT
-from parkwing.session import configure, new_work_dir
+from parkwing.session import configure, new_work_dir, shuffle_partitions
 from parkwing.sources import files
 from parkwing.sources.tables import read_table
 
@@ -84,14 +84,21 @@ def archive_file_report(spark: SparkSession, tables_dir: str, max_records: int =
                       (F.col("lines") > max_records).alias("over_cap"), "last_line_bad")
 
 
+# Most lines one writer task handles when compacting.
+LINES_PER_WRITER = 5_000_000
+
+
 def recompact(lines: DataFrame, path: str, max_records: int = 10_000) -> None:
     """Rewrite non-empty lines into text files of at most ``max_records`` lines.
 
-    Lines are spread evenly over ``ceil(lines / max_records)`` writers, so
-    files are as few and as full as the cap allows."""
+    Lines are spread evenly over as few writers as the cap allows, but never
+    more than ``LINES_PER_WRITER`` lines per writer; each writer rolls a new
+    file every ``max_records`` lines, so all its files but the last are full."""
     kept = lines.where(F.col("value") != "").select("value")
     n = kept.count()
-    writers = max(1, -(-n // int(max_records)))
+    by_cap = max(1, -(-n // int(max_records)))
+    by_size = max(1, -(-n // LINES_PER_WRITER))
+    writers = min(by_cap, max(by_size, shuffle_partitions(lines.sparkSession)))
     files.text_write(kept.repartition(writers), path, "error", max_records)
 
 
