@@ -1,4 +1,4 @@
-"""Reference SQL for jobs whose result plain SQL states exactly.
+"""Expected-result SQL for jobs whose result plain SQL states exactly.
 
 DuckDB dialect; each table of the folder is a view under its own name.  The
 test suite runs these statements and compares them with the Spark jobs.

@@ -1,4 +1,4 @@
-"""Ticket and raw-export jobs against their reference SQL run in DuckDB."""
+"""Ticket and raw-export jobs against their expected-result SQL run in DuckDB."""
 
 import glob
 import os
