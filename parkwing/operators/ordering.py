@@ -173,8 +173,10 @@ def replay_schedule(df: DataFrame, devices: DataFrame, key: str = "drone_id",
                     start: str | None = None) -> DataFrame:
     """When each listed device emits each of its rows: the first at once, then one per interval.
 
-    Adds ``emit_offset_ms`` (and ``emit_at`` when ``start`` is given).  Rows of
-    unlisted devices are dropped; feeds of different devices are independent."""
+    Adds ``emit_offset_ms`` (and ``emit_at`` when ``start`` is given; give it
+    with a zone offset, such as ``2024-03-01T00:00:00Z``, or it is read in the
+    session time zone).  Rows of unlisted devices are dropped; feeds of
+    different devices are independent."""
     reg = devices.select(F.col("drone_id").alias("_dev"), F.col(interval_col).alias("_iv"))
     listed = df.join(reg, F.col(key) == F.col("_dev"), "inner").drop("_dev")
     indexed = group_row_index(listed, [key], list(order_by), "_k")

@@ -14,7 +14,7 @@ from parkwing.session import new_work_dir
 from parkwing.sources.tables import read_table
 from parkwing.sources.topics import FileTopics
 
-DEFAULT_START = "2024-03-01 00:00:00"
+DEFAULT_START = "2024-03-01T00:00:00Z"
 
 
 def publishable(df: DataFrame, registry: DataFrame) -> tuple[DataFrame, DataFrame]:
