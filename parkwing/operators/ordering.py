@@ -1,9 +1,9 @@
 """Operators that need a row order, written so no group lands in one task.
 
 * ``dense_row_index`` numbers rows 0..n-1 in a total order: rows are range
-  partitioned on the order, each partition is sorted and counted, and the
-  small table of partition offsets is broadcast back.  No single-partition
-  window is used.
+  partitioned on the order, each partition is sorted, stamped and written
+  once, counted, and the small table of partition offsets is broadcast back.
+  No single-partition window is used.
 * ``with_previous`` and ``with_prior_max`` compute neighbour values inside a
   group by first cutting the group into ordered buckets, so a hot group is
   spread over many tasks; bucket boundaries are stitched with a small
@@ -41,7 +41,7 @@ def dense_row_index(df: DataFrame, order_by: Sequence[str | Column], name: str =
 
     The order should be total; tied rows get distinct, arbitrary positions.
     Ties also stay in one range partition, so break large groups of ties
-    with an extra order column (see ``sampling.expand_copies``)."""
+    with an extra order column (a copy number, or the row's file position)."""
     order = [_col(c) for c in order_by]
     # Without an explicit count the range shuffle uses the session's shuffle
     # partitions and AQE may merge small ones; merged ranges stay in order.
