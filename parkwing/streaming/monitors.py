@@ -13,7 +13,7 @@ from parkwing.streaming.routing import device_stream
 
 def windowed_traffic(stream: DataFrame, window: str = "1 minute", watermark: str = "10 minutes") -> DataFrame:
     """Records per key in tumbling event-time windows; data older than the watermark is dropped."""
-    distinct = distinct_stream_records(stream, watermark)
+    distinct = distinct_stream_records(stream, watermark, by="event_time")
     return (distinct.groupBy(F.window("timestamp", window), "key")
             .agg(F.count(F.lit(1)).alias("records"))
             .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
@@ -63,7 +63,7 @@ def alert_counts_by_drone_stream(spark: SparkSession, tables_dir: str, work_dir:
 
 def session_counts(stream: DataFrame, gap: str = "10 minutes", watermark: str = "1 hour") -> DataFrame:
     """Patrol sessions per drone from a stream, closed once the watermark passes them."""
-    distinct = distinct_stream_records(stream, watermark)
+    distinct = distinct_stream_records(stream, watermark, by="event_time")
     p = J.with_parsed(distinct)
     m = F.col(J.PARSED)
     ev = p.select(J.as_string(J.get(m, "DroneID")).alias("drone_id"), "timestamp",

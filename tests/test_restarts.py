@@ -70,3 +70,19 @@ def test_ticket_files_published_once(spark, sf001, work_dir):
     assert topics.read(spark, S.DEVICE_TOPIC).count() == n > 0
     bad = spark.read.parquet(f"{base}/quarantine").collect()
     assert bad and all(r["invalid_fields"] for r in bad)
+
+
+def test_routing_keeps_out_of_order_records(spark, sf001, work_dir):
+    """A topic folder whose files are not in event-time order, read one file per
+    trigger: every record is still routed exactly once."""
+    from tests import brute
+    from parkwing.streaming.routing import route_stream, routed_schema
+    from parkwing.sources.tables import stream_table
+    folder = f"{work_dir}/scrambled"
+    spark.read.parquet(f"{sf001}/drone_messages.parquet").repartition(6).write.parquet(
+        f"{folder}/drone_messages.parquet")
+    routes = FileTopics(f"{work_dir}/scrambled-routes")
+    src = stream_table(spark, folder, "drone_messages", S.message_schema(), max_files_per_trigger=1)
+    run(routes.publish_stream(route_stream(src), f"{work_dir}/scrambled-ck"))
+    got = routes.read(spark, schema=routed_schema()).count()
+    assert got == len(brute.route(sf001))
