@@ -56,11 +56,6 @@ def expand_copies(df: DataFrame, count_col: str = "_copies", name: str = "_copy"
     return small.unionByName(big)
 
 
-def numbered_copies(df: DataFrame, name: str = "_copy") -> DataFrame:
-    """Every row with a copy number telling identical rows apart (0, 1, ...)."""
-    return expand_copies(collapse_copies(df), "_copies", name)
-
-
 def fingerprint(columns: Sequence[str]) -> list[Column]:
     """Two independent 64-bit hashes of a row's content (128 bits in all), so
     equal rows share a fingerprint and different rows practically never do."""

@@ -67,18 +67,6 @@ def csv_scan(spark: SparkSession, path: str, schema: StructType | None = None,
     ])
 
 
-def csv_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
-               header_names: list[str] | None = None) -> DataFrame:
-    """Watch a folder for CSV files; each row as text under the given header names."""
-    from pyspark.sql.types import StringType, StructField
-    names = header_names or []
-    schema = StructType([StructField(n, StringType(), True) for n in names])
-    reader = spark.readStream.options(**CSV_READ_OPTIONS).schema(schema).option("enforceSchema", "false")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.csv(path)
-
-
 def csv_write(df: DataFrame, path: str, mode: str = "error", max_records: int | None = None) -> None:
     """Write CSV with a header, keeping text byte-exact (see ``CSV_WRITE_OPTIONS``)."""
     writer = df.write.mode(mode).options(**CSV_WRITE_OPTIONS)

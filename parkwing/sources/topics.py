@@ -13,9 +13,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parkwing import schema as S
 
-TOPIC_COLUMNS = ["topic", "partition", "offset", "timestamp", "key", "value"]
+
 
 
 @dataclass
@@ -85,12 +84,3 @@ class KafkaTopics:
         return reader.load().select(
             "topic", "partition", "offset", "timestamp",
             F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"))
-
-
-def message_columns(df: DataFrame) -> DataFrame:
-    """Keep the record columns of a topic, in order."""
-    return df.select(*TOPIC_COLUMNS)
-
-
-def device_topic_schema():
-    return S.message_schema()
