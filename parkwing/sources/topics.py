@@ -14,9 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-
-
-
 @dataclass
 class FileTopics:
     """Topics as a Parquet folder partitioned by ``topic``."""
