@@ -136,6 +136,36 @@ FROM (SELECT *, count(*) AS n FROM violations_raw GROUP BY ALL)
 GROUP BY summons_number HAVING sum(n) >= 2
 """
 
+INDEX_ROWS_DENSE = """
+SELECT row_number() OVER (ORDER BY summons_number NULLS FIRST, plate_id NULLS FIRST,
+         registration_state NULLS FIRST, plate_type NULLS FIRST, issue_date NULLS FIRST,
+         violation_code NULLS FIRST, vehicle_body_type NULLS FIRST, vehicle_make NULLS FIRST,
+         issuing_agency NULLS FIRST, street_name NULLS FIRST, violation_county NULLS FIRST,
+         issuer_precinct NULLS FIRST, vehicle_expiration_date NULLS FIRST, violation_time NULLS FIRST,
+         vehicle_color NULLS FIRST, vehicle_year NULLS FIRST, latitude NULLS FIRST,
+         longitude NULLS FIRST) - 1 AS row_index,
+       *
+FROM violations_raw
+"""
+
+TICKETS_VS_RAW_DRIFT = """
+SELECT t.row_id, t.summons_number,
+       CASE WHEN EXISTS (SELECT 1 FROM violations_raw r WHERE r.summons_number = CAST(t.summons_number AS VARCHAR))
+            THEN 'changed' ELSE 'absent' END AS reason
+FROM tickets t
+WHERE NOT EXISTS (
+  SELECT 1 FROM violations_raw r
+  WHERE r.summons_number = CAST(t.summons_number AS VARCHAR)
+    AND nullif(r.plate_id, '') IS NOT DISTINCT FROM t.plate_id
+    AND nullif(r.registration_state, '') IS NOT DISTINCT FROM t.registration_state
+    AND nullif(r.plate_type, '') IS NOT DISTINCT FROM t.plate_type
+    AND nullif(r.issue_date, '') IS NOT DISTINCT FROM t.issue_date
+    AND nullif(r.vehicle_body_type, '') IS NOT DISTINCT FROM t.vehicle_body_type
+    AND nullif(r.vehicle_make, '') IS NOT DISTINCT FROM t.vehicle_make
+    AND nullif(r.violation_time, '') IS NOT DISTINCT FROM t.violation_time
+    AND nullif(r.vehicle_color, '') IS NOT DISTINCT FROM t.vehicle_color)
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "tickets_per_drone_daily": TICKETS_PER_DRONE_DAILY,
     "violations_by_code": VIOLATIONS_BY_CODE,
@@ -155,4 +185,6 @@ ORACLE_SQL: dict[str, str] = {
     "replay_drone_feeds": REPLAY_DRONE_FEEDS,
     "attach_flags_by_position": ATTACH_FLAGS_BY_POSITION,
     "raw_duplicate_summons": RAW_DUPLICATE_SUMMONS,
+    "index_rows_dense": INDEX_ROWS_DENSE,
+    "tickets_vs_raw_drift": TICKETS_VS_RAW_DRIFT,
 }
