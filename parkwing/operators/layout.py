@@ -18,10 +18,13 @@ def spread_for_cpu(df: DataFrame) -> DataFrame:
     run that shuffle early."""
     if df.isStreaming:
         return df
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        narrow = df.rdd.getNumPartitions() < target
+    except Exception:
+        # Sessions without the RDD API (such as Spark Connect) keep the layout.
+        return df
+    return df.repartition(target) if narrow else df
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:
