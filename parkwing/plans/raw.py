@@ -117,6 +117,27 @@ def prepare_tickets(spark: SparkSession, tables_dir: str, seed: int = 7, n: int
     return read_prepared_csv(spark, path)
 
 
+def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A raw export CSV as text columns bound by header name.
+
+    Headers may be the snake-case table names or the export's wire names
+    (``Summons Number``, ...); columns may come in any order, and columns the
+    export does not define are ignored.  Missing columns are null."""
+    text = files.csv_scan(spark, path)
+    by_wire = {w: n for n, w in S.RAW_WIRE_NAME.items()}
+    named = C.rename_columns(text, by_wire)
+    present = set(named.columns)
+    return named.select(*[(F.col(f"`{c}`") if c in present else F.lit(None).cast("string")).alias(c)
+                          for c in S.RAW_COLUMNS])
+
+
+def prepare_from_csv(spark: SparkSession, raw_csv: str, out_path: str, seed: int, n: int = 10_000,
+                     p: float = 0.01, **options) -> DataFrame:
+    """Prepare tickets from a raw export CSV (bound by header) into a ticket CSV; returns it read back."""
+    write_prepared_csv(prepare(read_raw_csv(spark, raw_csv), seed, n, p, **options), out_path)
+    return read_prepared_csv(spark, out_path)
+
+
 def raw_duplicate_summons(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Summons numbers on two or more raw rows, with how many distinct versions.
 

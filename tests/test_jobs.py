@@ -348,3 +348,27 @@ def test_stream_table_reads_folder_tables(spark, sf001, work_dir):
              .option("checkpointLocation", f"{out}/_ck").trigger(availableNow=True).start(f"{out}/data"))
         run(q)
         assert spark.read.parquet(f"{out}/data").count() == len(brute.load(sf001, "drone_messages"))
+
+
+def test_prepare_from_csv_binds_by_header(spark, odd_dir, work_dir):
+    # The raw table written as CSV with columns reversed, wire names for some, and an extra column.
+    src = raw.raw(spark, odd_dir)
+    renamed = {c: S.RAW_WIRE_NAME.get(c, c) for c in src.columns}
+    shuffled = src.select(F.lit("x").alias("Unrelated"),
+                          *[F.col(c).alias(renamed[c]) for c in reversed(src.columns)])
+    files.csv_write(shuffled, f"{work_dir}/raw-csv")
+    from_csv = raw.prepare_from_csv(spark, f"{work_dir}/raw-csv", f"{work_dir}/prep-csv", seed=5, n=300)
+    direct = raw.prepare(src, 5, 300)
+    assert_same(rows_of(from_csv), rows_of(direct), "prepare from csv")
+
+
+def test_archiver_files_read_back(spark, odd_dir, work_dir):
+    work = f"{work_dir}/archive-readback-files"
+    archiver.archive_storage_messages(spark, odd_dir, max_records=400, work_dir=work)
+    back = archive.read_archive_files(spark, f"{work}/archive")
+    values = Counter(stored_values(odd_dir))
+    assert back.count() == sum(values.values())
+    texts = Counter(r["summons_number"] for r in back.collect())
+    expect = Counter(brute.text((brute.obj(v) or {}).get("Summons Number")) for v in values.elements())
+    from tests.compare import norm
+    assert Counter({norm(k): c for k, c in texts.items()}) == Counter({norm(k): c for k, c in expect.items()})
