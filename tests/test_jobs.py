@@ -372,3 +372,20 @@ def test_archiver_files_read_back(spark, odd_dir, work_dir):
     expect = Counter(brute.text((brute.obj(v) or {}).get("Summons Number")) for v in values.elements())
     from tests.compare import norm
     assert Counter({norm(k): c for k, c in texts.items()}) == Counter({norm(k): c for k, c in expect.items()})
+
+
+def test_seeded_draws_survive_repartitioning(spark, sf001):
+    t = tickets.tickets(spark, sf001).select("row_id")
+    def draws(df):
+        df = R.bernoulli_flag(df, "row_id", 11, 0.3, "flag")
+        df = R.assign_category(df, "drone_id", R.DEFAULT_DRONES, "row_id", 11)
+        df = R.uniform_coordinates(df, "row_id", 11)
+        return sorted(map(tuple, df.collect()))
+    assert draws(t) == draws(t.repartition(7, "row_id")) == draws(t.orderBy(F.desc("row_id")).coalesce(1))
+
+
+def test_prepare_survives_repartitioning(spark, odd_dir):
+    src = raw.raw(spark, odd_dir)
+    a = raw.prepare(src, 21, 250)
+    b = raw.prepare(src.repartition(5), 21, 250)
+    assert_same(rows_of(a), rows_of(b), "prepare under repartitioning")
