@@ -41,3 +41,51 @@ def test_ticket_report_reads_two_columns(spark, sf001):
     text = df._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<violation_code:int,alert:int>" in text or \
         "struct<violation_code:int,alert:int>" in text
+
+
+AGGREGATES = ("HashAggregateExec", "ObjectHashAggregateExec", "SortAggregateExec")
+LIMITS = ("TakeOrderedAndProjectExec", "GlobalLimitExec", "CollectLimitExec")
+ROW_SOURCES = ("FileSourceScanExec", "BatchScanExec", "RDDScanExec", "GenerateExec", "LocalTableScanExec")
+
+
+def _tree(nodes):
+    """Rebuild the plan tree from TreeNode.toJSON's pre-order list."""
+    it = iter(nodes)
+
+    def build():
+        node = next(it)
+        return node, [build() for _ in range(node.get("num-children", 0))]
+    return build()
+
+
+def _short(node):
+    return node.get("class", "").rsplit(".", 1)[-1]
+
+
+def _bounded(tree) -> bool:
+    """Every path down reaches an aggregate or a limit before a row source."""
+    node, children = tree
+    name = _short(node)
+    if name in AGGREGATES or name in LIMITS:
+        return True
+    if name in ROW_SOURCES or not children:
+        return False
+    return all(_bounded(c) for c in children)
+
+
+def _unbounded_windows(tree):
+    node, children = tree
+    found = []
+    if _short(node) == "WindowExec" and not node.get("partitionSpec"):
+        if not all(_bounded(c) for c in children):
+            found.append(node)
+    for c in children:
+        found += _unbounded_windows(c)
+    return found
+
+
+@pytest.mark.parametrize("job", BATCH_JOBS, ids=[j.__name__ for j in BATCH_JOBS])
+def test_no_unpartitioned_window_over_table_rows(spark, sf001, job):
+    import json
+    plan = job(spark, sf001)._jdf.queryExecution().sparkPlan()
+    assert not _unbounded_windows(_tree(json.loads(plan.toJSON())))
