@@ -136,7 +136,9 @@ def latest_per_summons(lines: DataFrame) -> DataFrame:
     return latest.select("summons_number", *[F.col(f"_r.{c}") for c in MERGED_COLUMNS[1:]])
 
 
-def _versions(spark: SparkSession, table_path: str) -> list[int]:
+def _versions(spark: SparkSession, table_path: str, committed: bool = True) -> list[int]:
+    """Version numbers under ``table_path``: committed ones (with ``_SUCCESS``) by
+    default, or every version folder, including those of writes that failed."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(table_path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -145,11 +147,19 @@ def _versions(spark: SparkSession, table_path: str) -> list[int]:
     out = []
     for st in fs.listStatus(hpath):
         name = st.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+        if not name.startswith("v="):
+            continue
+        if not committed or fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
             out.append(int(name[2:]))
     return sorted(out)
 
 
+def _next_version(spark: SparkSession, table_path: str) -> int:
+    """A version number no earlier write used, committed or not."""
+    every = _versions(spark, table_path, committed=False)
+    return (every[-1] + 1) if every else 1
+
+
 def read_merged(spark: SparkSession, table_path: str) -> DataFrame | None:
     """The newest committed version of a merged table, or None if there is none."""
     versions = _versions(spark, table_path)
@@ -171,8 +181,7 @@ def merge_latest(spark: SparkSession, table_path: str, lines: DataFrame) -> Data
         r = F.struct("source_file", "source_line", *[n for n, _, _ in MERGED_FIELDS])
         updates = (combined.groupBy("summons_number").agg(F.max(r).alias("_r"))
                    .select("summons_number", *[F.col(f"_r.{c}") for c in MERGED_COLUMNS[1:]]))
-    versions = _versions(spark, table_path)
-    nxt = (versions[-1] + 1) if versions else 1
+    nxt = _next_version(spark, table_path)
     updates.select(*MERGED_COLUMNS).write.mode("error").parquet(f"{table_path}/v={nxt:08d}")
     return read_merged(spark, table_path)
 
@@ -216,8 +225,7 @@ def append_to_outbox(spark: SparkSession, outbox_path: str, notes: DataFrame, ke
     if versions:
         existing = spark.read.parquet(*[f"{outbox_path}/v={v:08d}" for v in versions]).select(key)
         fresh = notes.join(existing.distinct(), key, "left_anti")
-    nxt = (versions[-1] + 1) if versions else 1
-    fresh.write.mode("error").parquet(f"{outbox_path}/v={nxt:08d}")
+    fresh.write.mode("error").parquet(f"{outbox_path}/v={_next_version(spark, outbox_path):08d}")
 
 
 def read_outbox(spark: SparkSession, outbox_path: str) -> DataFrame:

@@ -86,3 +86,15 @@ def test_routing_keeps_out_of_order_records(spark, sf001, work_dir):
     run(routes.publish_stream(route_stream(src), f"{work_dir}/scrambled-ck"))
     got = routes.read(spark, schema=routed_schema()).count()
     assert got == len(brute.route(sf001))
+
+
+def test_merge_after_a_failed_write(spark, odd_dir, work_dir):
+    from parkwing.plans import archive
+    path = f"{work_dir}/merged-after-failure"
+    # An interrupted write: a version folder with data files but no _SUCCESS marker.
+    os.makedirs(f"{path}/v=00000001")
+    with open(f"{path}/v=00000001/part-00000.parquet", "wb") as fh:
+        fh.write(b"partial")
+    assert archive.read_merged(spark, path) is None
+    merged = archive.merge_latest(spark, path, archive.archive(spark, odd_dir))
+    assert merged.count() > 0 and os.path.isdir(f"{path}/v=00000002")
