@@ -98,3 +98,28 @@ def test_merge_after_a_failed_write(spark, odd_dir, work_dir):
     assert archive.read_merged(spark, path) is None
     merged = archive.merge_latest(spark, path, archive.archive(spark, odd_dir))
     assert merged.count() > 0 and os.path.isdir(f"{path}/v=00000002")
+
+
+def test_alert_counts_survive_restart(spark, sf001, work_dir):
+    from collections import Counter
+
+    from pyspark.sql import functions as F
+
+    from tests import brute
+    from parkwing.streaming import monitors
+    folder = f"{work_dir}/counts-src"
+    msgs = spark.read.parquet(f"{sf001}/drone_messages.parquet")
+    first, second = msgs.where(F.col("partition") % 2 == 0), msgs.where(F.col("partition") % 2 == 1)
+    first.write.parquet(f"{folder}/drone_messages.parquet")
+    work = f"{work_dir}/counts-restart"
+    monitors.alert_counts_by_drone_stream(spark, folder, work_dir=work)
+    second.write.mode("append").parquet(f"{folder}/drone_messages.parquet")
+    monitors.alert_counts_by_drone_stream(spark, folder, work_dir=work)
+    again = monitors.alert_counts_by_drone_stream(spark, folder, work_dir=work)
+    expect = Counter()
+    for r in brute.records(sf001):
+        o = brute.obj(r["value"])
+        if brute.is_alert(o):
+            d = o.get("DroneID")
+            expect[d if isinstance(d, str) else None] += 1
+    assert {r["drone_id"]: r["alerts"] for r in again.collect()} == dict(expect)
