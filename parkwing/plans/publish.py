@@ -28,23 +28,31 @@ def publishable(df: DataFrame, registry: DataFrame) -> tuple[DataFrame, DataFram
     return valid, invalid
 
 
-def feed_messages(valid: DataFrame, registry: DataFrame, key: str = "key") -> DataFrame:
+def message_key(key: str = "key", key_column: str | None = None) -> F.Column:
+    """The message key: a ticket column (such as ``drone_id``, which spreads a
+    keyed topic's partitions by device) or, by default, one constant."""
+    return F.col(key_column).cast("string") if key_column else F.lit(key)
+
+
+def feed_messages(valid: DataFrame, registry: DataFrame, key: str = "key",
+                  key_column: str | None = None) -> DataFrame:
     """Device-topic messages for publishable tickets, with each drone's emit offset."""
     scheduled = replay_schedule(valid, registry)
     encoded = M.json_encode(scheduled)
-    return encoded.select("row_id", F.lit(S.DEVICE_TOPIC).alias("topic"), F.lit(key).alias("key"),
-                          "value", "emit_offset_ms")
+    return encoded.select("row_id", F.lit(S.DEVICE_TOPIC).alias("topic"),
+                          message_key(key, key_column).alias("key"), "value", "emit_offset_ms")
 
 
 def publish_drone_feeds(spark: SparkSession, tables_dir: str, key: str = "key",
-                        topics_path: str | None = None, quarantine_path: str | None = None) -> DataFrame:
+                        key_column: str | None = None, topics_path: str | None = None,
+                        quarantine_path: str | None = None) -> DataFrame:
     """Publish every listed drone's valid tickets on the device topic; invalid
     tickets go to a quarantine table.  Returns the published messages."""
     registry = drones(spark, tables_dir)
     valid, invalid = publishable(tickets(spark, tables_dir), registry)
     invalid.write.mode("append").parquet(quarantine_path or new_work_dir(spark, "publish-quarantine"))
     topics = FileTopics(topics_path or new_work_dir(spark, "topics"))
-    topics.publish(feed_messages(valid, registry, key))
+    topics.publish(feed_messages(valid, registry, key, key_column))
     out = topics.read(spark, S.DEVICE_TOPIC)
     return out.select("row_id", "topic", "key", "value", "emit_offset_ms")
 

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 
 from parkwing import schema as S
 from parkwing.plans.archive import read_back
-from parkwing.plans.publish import publishable
+from parkwing.plans.publish import message_key, publishable
 from parkwing.session import configure
 from parkwing.sources.files import CSV_READ_OPTIONS, split_lines
 from parkwing.sources.topics import FileTopics
@@ -59,12 +59,12 @@ def ticket_file_stream(spark: SparkSession, landing_dir: str, max_files_per_trig
 
 def start_ticket_publisher(spark: SparkSession, landing_dir: str, registry: DataFrame, topics: FileTopics,
                            quarantine_path: str, checkpoint_dir: str, key: str = "key",
-                           options: RunOptions | None = None) -> list:
+                           options: RunOptions | None = None, key_column: str | None = None) -> list:
     """Two queries over the landing folder: valid tickets of listed drones to the
     device topic, invalid tickets (with ``invalid_fields``) to quarantine."""
     options = options or RunOptions()
     valid, invalid = publishable(ticket_file_stream(spark, landing_dir), registry)
-    msgs = valid.select("row_id", F.lit(S.DEVICE_TOPIC).alias("topic"), F.lit(key).alias("key"),
+    msgs = valid.select("row_id", F.lit(S.DEVICE_TOPIC).alias("topic"), message_key(key, key_column).alias("key"),
                         F.to_json(F.struct(*[F.col(n).alias(w) for n, w in S.WIRE_NAME.items()]),
                                   {"ignoreNullFields": "true"}).alias("value"))
     pub = topics.publish_stream(msgs, f"{checkpoint_dir}/publisher", options.trigger(), "ticket_publisher")

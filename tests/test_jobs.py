@@ -389,3 +389,8 @@ def test_prepare_survives_repartitioning(spark, odd_dir):
     a = raw.prepare(src, 21, 250)
     b = raw.prepare(src.repartition(5), 21, 250)
     assert_same(rows_of(a), rows_of(b), "prepare under repartitioning")
+
+
+def test_publish_keyed_by_drone(spark, sf001):
+    out = publish.publish_drone_feeds(spark, sf001, key_column="drone_id").collect()
+    assert out and all(r["key"] == json.loads(r["value"])["DroneID"] for r in out)
