@@ -173,14 +173,21 @@ def render_alert_messages(df: DataFrame, sender: str, recipient: str,
 
 def dedupe_drone_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One record per integer summons number: the earliest delivered (timestamp,
-    then partition, then offset), with the number of records carrying it."""
-    p = J.with_parsed(records(spark, tables_dir))
-    s = p.withColumn("_s", J.summons_of(F.col(J.PARSED))).where(F.col("_s").isNotNull())
-    agg = s.groupBy("_s").agg(
-        F.min(F.struct("timestamp", "partition", "offset", "key", "value")).alias("_first"),
-        F.count(F.lit(1)).alias("copies"))
-    return agg.select(F.col("_s").alias("summons_number"), "_first.partition", "_first.offset",
-                      "_first.timestamp", "_first.key", "_first.value", "copies")
+    then partition, then offset), with the number of records carrying it.
+
+    Winners are chosen from narrow parsed rows; only then are the winning
+    records' bodies fetched, with one join on the record key (copies of a
+    record land in the same join partition, so dropping them needs no
+    further shuffle)."""
+    parsed = J.with_parsed(spread_for_cpu(messages(spark, tables_dir)))
+    narrow = (narrow_records(parsed, J.summons_of(F.col(J.PARSED)).alias("summons_number"), "timestamp")
+              .where(F.col("summons_number").isNotNull()))
+    winners = narrow.groupBy("summons_number").agg(
+        F.min(F.struct("timestamp", "partition", "offset", "topic")).alias("_w"),
+        F.count(F.lit(1)).alias("copies"),
+    ).select("summons_number", "_w.topic", "_w.partition", "_w.offset", "copies")
+    bodies = messages(spark, tables_dir).join(winners, M.RECORD_KEY).dropDuplicates(M.RECORD_KEY)
+    return bodies.select("summons_number", "partition", "offset", "timestamp", "key", "value", "copies")
 
 
 def message_key_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
