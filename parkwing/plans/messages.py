@@ -1,7 +1,10 @@
 """Batch jobs over the device topic: routing audits, decoding and delivery checks.
 
-Every job first keeps one row per (topic, partition, offset), because rows
-sharing those are copies of one record.
+Rows sharing (topic, partition, offset) are copies of one record, and every
+job counts a record once.  Jobs that return whole records de-duplicate the
+records first; reports parse every row first and de-duplicate only the few
+derived columns they need (``narrow_records``), which keeps their shuffles
+small.
 """
 
 from __future__ import annotations
