@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 from parkwing import schema as S
 from parkwing.session import new_work_dir
 from parkwing.sources.topics import FileTopics
-from parkwing.streaming.common import RunOptions, run
+from parkwing.streaming.common import RunOptions, query_name, run
 from parkwing.streaming.routing import device_stream, routed_schema, start_router
 
 
@@ -22,7 +22,7 @@ def start_archiver(spark: SparkSession, routes: FileTopics, archive_path: str, c
             .option("checkpointLocation", checkpoint)
             .option("maxRecordsPerFile", int(max_records))
             .option("compression", "none")
-            .trigger(**options.trigger()).queryName("archiver").start(archive_path))
+            .trigger(**options.trigger()).queryName(query_name("archiver")).start(archive_path))
 
 
 def archive_storage_messages(spark: SparkSession, tables_dir: str, max_records: int = 10_000,

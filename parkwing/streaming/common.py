@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -45,6 +46,11 @@ class RunOptions:
         return {"availableNow": True} if self.available_now else {"processingTime": self.processing_time}
 
 
+def query_name(purpose: str) -> str:
+    """A readable, unique name for a streaming query (active names must differ)."""
+    return f"{purpose}_{uuid.uuid4().hex[:8]}"
+
+
 def run(query, available_now: bool = True):
     """Wait for a drain-and-stop query to finish (no-op for continuous ones)."""
     if available_now:

@@ -13,7 +13,7 @@ from parkwing.plans.publish import message_key, publishable
 from parkwing.session import configure
 from parkwing.sources.files import CSV_READ_OPTIONS, split_lines
 from parkwing.sources.topics import FileTopics
-from parkwing.streaming.common import RunOptions, run
+from parkwing.streaming.common import RunOptions, query_name, run
 
 
 def archive_file_stream(spark: SparkSession, archive_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -36,7 +36,7 @@ def start_archive_readback(spark: SparkSession, archive_dir: str, table_path: st
     options = options or RunOptions()
     flat = read_back(archive_file_stream(spark, archive_dir))
     return (flat.writeStream.format("parquet").option("checkpointLocation", checkpoint)
-            .trigger(**options.trigger()).queryName("archive_readback").start(table_path))
+            .trigger(**options.trigger()).queryName(query_name("archive_readback")).start(table_path))
 
 
 def ticket_file_schema() -> T.StructType:
@@ -67,9 +67,9 @@ def start_ticket_publisher(spark: SparkSession, landing_dir: str, registry: Data
     msgs = valid.select("row_id", F.lit(S.DEVICE_TOPIC).alias("topic"), message_key(key, key_column).alias("key"),
                         F.to_json(F.struct(*[F.col(n).alias(w) for n, w in S.WIRE_NAME.items()]),
                                   {"ignoreNullFields": "true"}).alias("value"))
-    pub = topics.publish_stream(msgs, f"{checkpoint_dir}/publisher", options.trigger(), "ticket_publisher")
+    pub = topics.publish_stream(msgs, f"{checkpoint_dir}/publisher", options.trigger(), query_name("ticket_publisher"))
     quarantine = (invalid.writeStream.format("parquet").option("checkpointLocation", f"{checkpoint_dir}/quarantine")
-                  .trigger(**options.trigger()).queryName("ticket_quarantine").start(quarantine_path))
+                  .trigger(**options.trigger()).queryName(query_name("ticket_quarantine")).start(quarantine_path))
     if options.available_now:
         run(pub)
         run(quarantine)

@@ -20,7 +20,7 @@ from parkwing.operators import notify as N
 from parkwing.plans.messages import render_alert_messages
 from parkwing.session import new_work_dir
 from parkwing.sources.topics import FileTopics
-from parkwing.streaming.common import RunOptions, run
+from parkwing.streaming.common import RunOptions, query_name, run
 from parkwing.streaming.routing import device_stream, routed_schema, start_router
 
 OUTBOX_COLUMNS = ["partition", "offset", "summons_number", "sender", "recipient", "subject", "html",
@@ -47,7 +47,7 @@ def start_notifier(spark: SparkSession, routes: FileTopics, outbox_path: str, ch
     notes = render_alert_messages(alerts, sender, recipient, logo_url, map_base)
     return (notes.writeStream.option("checkpointLocation", checkpoint)
             .foreachBatch(lambda df, bid: write_outbox_batch(df, bid, outbox_path, deliver))
-            .trigger(**options.trigger()).queryName("notifier").start())
+            .trigger(**options.trigger()).queryName(query_name("notifier")).start())
 
 
 def read_outbox(spark: SparkSession, outbox_path: str) -> DataFrame:

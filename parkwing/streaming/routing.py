@@ -14,7 +14,7 @@ from parkwing.operators import messages as M
 from parkwing.session import configure, new_work_dir
 from parkwing.sources.tables import stream_table
 from parkwing.sources.topics import FileTopics
-from parkwing.streaming.common import DEFAULT_DEDUP_HORIZON, RunOptions, distinct_stream_records, run
+from parkwing.streaming.common import DEFAULT_DEDUP_HORIZON, RunOptions, distinct_stream_records, query_name, run
 
 ROUTED_COLUMNS = ["partition", "offset", "timestamp", "key", "value", "reason", "topic"]
 
@@ -37,7 +37,7 @@ def start_router(spark: SparkSession, source: DataFrame, routes: FileTopics, che
                  options: RunOptions | None = None, horizon: str = DEFAULT_DEDUP_HORIZON):
     configure(spark)
     options = options or RunOptions()
-    return routes.publish_stream(route_stream(source, horizon), checkpoint, options.trigger(), "router")
+    return routes.publish_stream(route_stream(source, horizon), checkpoint, options.trigger(), query_name("router"))
 
 
 def device_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
