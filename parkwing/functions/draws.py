@@ -15,6 +15,7 @@ _MASK53 = (1 << 53) - 1
 
 
 def uniform(seed: int, salt: str, *keys: Column) -> Column:
+    """A draw in [0, 1) from the seed, a salt naming its purpose and the row key."""
     h = F.xxhash64(F.lit(int(seed)).cast("bigint"), F.lit(salt), *keys)
     return (h.bitwiseAND(F.lit(_MASK53))).cast("double") / float(1 << 53)
 

@@ -27,10 +27,12 @@ def rename_columns(df: DataFrame, names: Mapping[str, str] | list[str]) -> DataF
 
 
 def drop_columns(df: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """Drop the named columns; names not in ``df`` are ignored."""
     return df.drop(*columns)
 
 
 def add_constant_columns(df: DataFrame, values: Mapping[str, object]) -> DataFrame:
+    """Add (or replace) columns holding one constant value each."""
     return df.withColumns({k: F.lit(v) for k, v in values.items()})
 
 

@@ -229,6 +229,7 @@ def append_to_outbox(spark: SparkSession, outbox_path: str, notes: DataFrame, ke
 
 
 def read_outbox(spark: SparkSession, outbox_path: str) -> DataFrame:
+    """Every committed version of a versioned outbox."""
     versions = _versions(spark, outbox_path)
     return spark.read.parquet(*[f"{outbox_path}/v={v:08d}" for v in versions])
 

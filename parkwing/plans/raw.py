@@ -20,6 +20,7 @@ KEPT_TYPES = [(c, S.SQL_TYPE[c]) for c in S.KEPT_RAW_COLUMNS]
 
 
 def raw(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw violation export: eighteen text columns."""
     return read_table(spark, tables_dir, "violations_raw", S.raw_schema())
 
 
@@ -95,6 +96,7 @@ def prepared_header() -> dict[str, str]:
 
 
 def write_prepared_csv(df: DataFrame, path: str, mode: str = "error") -> None:
+    """Write prepared tickets as the ticket CSV file format (blank index header, wire names)."""
     names = prepared_header()
     files.csv_write(df.select(*[F.col(c).alias(names[c]) for c in df.columns]), path, mode)
 

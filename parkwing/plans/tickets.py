@@ -23,6 +23,7 @@ def tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def drones(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fleet registry: drone_id, send_interval_ms, model, commissioned_on."""
     return read_table(spark, tables_dir, "drones")
 
 

@@ -103,6 +103,7 @@ def message_schema() -> T.StructType:
 
 
 def archive_line_schema() -> T.StructType:
+    """An archive line as a table row: file, 1-based line number and text."""
     return T.StructType([
         T.StructField("file_path", T.StringType(), True),
         T.StructField("line_no", T.LongType(), True),

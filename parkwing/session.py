@@ -62,4 +62,5 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's configured number of shuffle partitions."""
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))

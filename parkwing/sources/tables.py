@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Where table ``name`` lives in a tables folder."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 

@@ -21,10 +21,12 @@ class FileTopics:
     root: str
 
     def publish(self, df: DataFrame, mode: str = "append") -> None:
+        """Write messages (with a ``topic`` column) as a batch."""
         df.write.mode(mode).partitionBy("topic").parquet(self.root)
 
     def publish_stream(self, df: DataFrame, checkpoint: str, trigger: dict | None = None,
                        query_name: str | None = None):
+        """Stream messages into the folder; the checkpoint makes each commit exactly once."""
         writer = (df.writeStream.format("parquet").partitionBy("topic")
                   .option("checkpointLocation", checkpoint)
                   .trigger(**(trigger or {"availableNow": True})))
@@ -57,11 +59,13 @@ class KafkaTopics:
     options: dict = field(default_factory=dict)
 
     def publish(self, df: DataFrame, mode: str = "append") -> None:
+        """Send messages (``topic, key, value``) as a batch."""
         (df.select("topic", "key", "value").write.format("kafka")
          .option("kafka.bootstrap.servers", self.bootstrap_servers).options(**self.options).save())
 
     def publish_stream(self, df: DataFrame, checkpoint: str, trigger: dict | None = None,
                        query_name: str | None = None):
+        """Stream messages to Kafka (at-least-once)."""
         writer = (df.select("topic", "key", "value").writeStream.format("kafka")
                   .option("kafka.bootstrap.servers", self.bootstrap_servers)
                   .options(**self.options).option("checkpointLocation", checkpoint)
@@ -72,6 +76,7 @@ class KafkaTopics:
 
     def subscribe(self, spark: SparkSession, topic: str, schema=None,
                   max_files_per_trigger: int | None = None, max_offsets_per_trigger: int | None = None) -> DataFrame:
+        """Stream one topic from the earliest offset, as record columns with text key and value."""
         reader = (spark.readStream.format("kafka")
                   .option("kafka.bootstrap.servers", self.bootstrap_servers)
                   .option("subscribe", topic).option("startingOffsets", "earliest")

@@ -43,6 +43,7 @@ class RunOptions:
     processing_time: str = "500 milliseconds"
 
     def trigger(self) -> dict:
+        """Keyword arguments for ``DataStreamWriter.trigger``."""
         return {"availableNow": True} if self.available_now else {"processingTime": self.processing_time}
 
 

@@ -42,6 +42,7 @@ def start_notifier(spark: SparkSession, routes: FileTopics, outbox_path: str, ch
                    sender: str, recipient: str, logo_url: str = N.DEFAULT_LOGO,
                    map_base: str = N.DEFAULT_MAP_BASE, deliver: Callable | None = None,
                    options: RunOptions | None = None, max_files_per_trigger: int | None = None):
+    """Stream the alert route into the outbox, one partition per micro-batch."""
     options = options or RunOptions()
     alerts = routes.subscribe(spark, S.ALERT_TOPIC, routed_schema(), max_files_per_trigger)
     notes = render_alert_messages(alerts, sender, recipient, logo_url, map_base)
@@ -51,6 +52,7 @@ def start_notifier(spark: SparkSession, routes: FileTopics, outbox_path: str, ch
 
 
 def read_outbox(spark: SparkSession, outbox_path: str) -> DataFrame:
+    """The outbox table, all micro-batches."""
     return spark.read.parquet(outbox_path)
 
 

@@ -20,6 +20,7 @@ ROUTED_COLUMNS = ["partition", "offset", "timestamp", "key", "value", "reason",
 
 
 def routed_schema():
+    """Columns of the routes sink: the record, the reason and the route as ``topic``."""
     from pyspark.sql import types as T
     base = S.message_schema()
     fields = {f.name: f for f in base.fields}
@@ -35,6 +36,7 @@ def route_stream(stream: DataFrame, horizon: str = DEFAULT_DEDUP_HORIZON) -> Dat
 
 def start_router(spark: SparkSession, source: DataFrame, routes: FileTopics, checkpoint: str,
                  options: RunOptions | None = None, horizon: str = DEFAULT_DEDUP_HORIZON):
+    """Start the router: device records in, all routes out through one sink."""
     configure(spark)
     options = options or RunOptions()
     return routes.publish_stream(route_stream(source, horizon), checkpoint, options.trigger(), query_name("router"))
