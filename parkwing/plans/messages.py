@@ -123,13 +123,15 @@ NOTIFY_TEXT = {
 
 def extract_alert_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The seven notification fields as text, with the missing ones listed."""
-    out = M.extract_fields(records(spark, tables_dir), NOTIFY_TEXT)
+    out = M.extract_fields(spread_for_cpu(messages(spark, tables_dir)), NOTIFY_TEXT)
+    out = narrow_records(out, *NOTIFY_TEXT.keys(), "missing_fields")
     return out.select("partition", "offset", *NOTIFY_TEXT.keys(), "missing_fields")
 
 
 def decode_messages_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each readable record as the typed ticket record, with wrong-typed fields listed."""
-    out = M.decode_typed(records(spark, tables_dir))
+    out = M.decode_typed(spread_for_cpu(messages(spark, tables_dir)))
+    out = narrow_records(out, *S.TICKET_COLUMNS, "invalid_fields")
     return out.select("partition", "offset", *S.TICKET_COLUMNS, "invalid_fields")
 
 
