@@ -352,3 +352,23 @@ def reconcile_tickets_with_feed(spark: SparkSession, tables_dir: str) -> DataFra
             .select(J.as_integral(J.get(F.col(J.PARSED), "Summons Number"), "bigint").alias("summons_number"))
             .where(F.col("summons_number").isNotNull()).distinct())
     return t.join(seen, "summons_number", "left_anti").select("row_id", "summons_number", "drone_id")
+
+
+def archive_coverage_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC hour of record time: stored records carrying an integer summons, how
+    many of them some archive line covers, and that share, to see when the
+    archiver falls behind.
+
+    Records are first counted per (hour, summons), so a summons sent many times
+    enters the archive join as one row per hour."""
+    c = classified(spark, tables_dir).where(F.col("reason").isNull())
+    s = (narrow_records(c, J.summons_of(F.col(J.PARSED)).alias("summons_number"),
+                        utc_hour(F.col("timestamp")).alias("hour_start"))
+         .where(F.col("summons_number").isNotNull()))
+    per = s.groupBy("hour_start", "summons_number").agg(F.count(F.lit(1)).alias("_n"))
+    covered = archive_summons(spark, tables_dir).withColumn("_covered", F.lit(True))
+    joined = per.join(covered, "summons_number", "left")
+    out = joined.groupBy("hour_start").agg(
+        F.sum("_n").alias("stored"),
+        F.coalesce(F.sum(F.when(F.col("_covered"), F.col("_n"))), F.lit(0)).alias("archived"))
+    return out.withColumn("share", F.col("archived") / F.col("stored"))

@@ -624,3 +624,23 @@ def drone_flight_sessions(d, gap_minutes=10.0):
                 cur.append(e)
         out.append((k, cur[0][0], cur[-1][0], len(cur), sum(a for _, a in cur)))
     return out
+
+
+def archive_coverage_by_hour(d):
+    covered = set()
+    for r in load(d, "archive_lines"):
+        o = obj(r["value"])
+        if o is not None and integral(o.get("Summons Number")) is not None:
+            covered.add(integral(o.get("Summons Number")))
+    agg = defaultdict(lambda: [0, 0])
+    for r in records(d):
+        o = obj(r["value"])
+        if o is None or "Alert" not in o:
+            continue
+        s = integral(o.get("Summons Number"))
+        if s is None:
+            continue
+        a = agg[r["timestamp"].replace(minute=0, second=0, microsecond=0)]
+        a[0] += 1
+        a[1] += s in covered
+    return [(h, n, k, k / n) for h, (n, k) in agg.items()]

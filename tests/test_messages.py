@@ -27,6 +27,7 @@ CASES = [
     ("summons_source_coverage", messages.summons_source_coverage, brute.summons_source_coverage),
     ("reconcile_feed_with_archive", messages.reconcile_feed_with_archive, brute.reconcile_feed_with_archive),
     ("reconcile_tickets_with_feed", messages.reconcile_tickets_with_feed, brute.reconcile_tickets_with_feed),
+    ("archive_coverage_by_hour", messages.archive_coverage_by_hour, brute.archive_coverage_by_hour),
     ("read_archive", archive.read_archive, brute.read_archive),
     ("read_archive_typed", archive.read_archive_typed, brute.read_archive_typed),
     ("archive_bad_lines", archive.archive_bad_lines, brute.archive_bad_lines),

@@ -18,7 +18,7 @@ BATCH_JOBS = [
     messages.offset_gap_report, messages.duplicate_message_report, messages.late_message_report,
     messages.partition_load_report, messages.approx_gap_quantiles_per_drone, messages.drone_feed_cadence,
     messages.summons_source_coverage, messages.reconcile_feed_with_archive,
-    messages.reconcile_tickets_with_feed, archive.read_archive, archive.read_archive_typed,
+    messages.reconcile_tickets_with_feed, messages.archive_coverage_by_hour, archive.read_archive, archive.read_archive_typed,
     archive.archive_bad_lines, archive.archive_file_report, publish.replay_drone_feeds,
     publish.attach_flags_by_position,
 ]
