@@ -89,3 +89,9 @@ def test_no_unpartitioned_window_over_table_rows(spark, sf001, job):
     import json
     plan = job(spark, sf001)._jdf.queryExecution().sparkPlan()
     assert not _unbounded_windows(_tree(json.loads(plan.toJSON())))
+
+
+def test_alert_filter_reaches_the_scan(spark, sf001):
+    text = plan_text(tickets.filter_alert_tickets(spark, sf001))
+    assert "PushedFilters: [IsNotNull(alert), EqualTo(alert,1)]" in text
+    assert "ReadSchema: struct<row_id:bigint,summons_number:bigint,plate_id:string," in text
