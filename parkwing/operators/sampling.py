@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parkwing.functions.draws import between, choice, uniform
+from parkwing.operators.layout import materialize
 from parkwing.operators.ordering import dense_row_index
 from parkwing.session import shuffle_partitions
 
@@ -77,7 +78,10 @@ def sample_exact(df: DataFrame, seed: int, n: int = 10_000, rank: str | None = N
     each row's 0-based rank in draw order."""
     columns = df.columns
     keyed = df.select("*", *fingerprint(columns))
-    counts = keyed.groupBy("_fp1", "_fp2").agg(F.count(F.lit(1)).alias("_copies"))
+    # The copy counts feed the total, the threshold check and the ranking;
+    # writing them once keeps the input from being scanned for each.
+    counts = materialize(keyed.groupBy("_fp1", "_fp2").agg(F.count(F.lit(1)).alias("_copies")),
+                         "sample-fingerprints")
     total = counts.agg(F.sum("_copies")).first()[0] or 0
     if strict and total < n:
         raise ValueError(f"table has {total} rows, fewer than n={n}")
