@@ -149,10 +149,24 @@ def missing_keys(parsed: Column, keys: list[str] = S.NOTIFICATION_KEYS) -> Colum
     ]))
 
 
-def fields_map(parsed: Column) -> Column:
-    """Every top-level key mapped to its value as text (JSON null to null)."""
+def fields_map(parsed: Column, value: Column | None = None) -> Column:
+    """Every top-level key mapped to its value as text (JSON null to null).
+
+    A VARIANT keeps object keys sorted, so with ``value`` (the message text)
+    a nested object or array is instead taken from the text itself, keeping
+    its original key order, whenever the key is safe to name in a JSON path."""
     m = F.try_variant_get(parsed, "$", "map<string,variant>")
-    return F.transform_values(m, lambda k, x: F.try_variant_get(x, "$", "string"))
+    if value is None:
+        return F.transform_values(m, lambda k, x: F.try_variant_get(x, "$", "string"))
+
+    def text(k: Column, x: Column) -> Column:
+        t = type_name(x)
+        nested = t.startswith("OBJECT") | t.startswith("ARRAY")
+        plain_key = ~k.rlike(r"['\\\[\]]")
+        original = F.call_function("get_json_object", value, F.concat(F.lit("$['"), k, F.lit("']")))
+        return F.when(nested & plain_key, F.coalesce(original, F.try_variant_get(x, "$", "string"))) \
+            .otherwise(F.try_variant_get(x, "$", "string"))
+    return F.transform_values(m, text)
 
 
 def with_keys(df: DataFrame, keys: dict[str, str], parsed: str = PARSED) -> DataFrame:

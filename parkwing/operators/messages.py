@@ -50,7 +50,8 @@ def decode_map(df: DataFrame, value_col: str = "value") -> DataFrame:
     """Add ``fields`` (text-to-text map of the object) and ``malformed``."""
     parsed = J.with_parsed(df, value_col)
     m = F.col(J.PARSED)
-    return parsed.withColumns({"fields": J.fields_map(m), "malformed": m.isNull()}).drop(J.PARSED)
+    return parsed.withColumns({"fields": J.fields_map(m, F.col(value_col)),
+                               "malformed": m.isNull()}).drop(J.PARSED)
 
 
 def extract_fields(df: DataFrame, keys: dict[str, str], value_col: str = "value",
