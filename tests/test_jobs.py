@@ -394,3 +394,24 @@ def test_prepare_survives_repartitioning(spark, odd_dir):
 def test_publish_keyed_by_drone(spark, sf001):
     out = publish.publish_drone_feeds(spark, sf001, key_column="drone_id").collect()
     assert out and all(r["key"] == json.loads(r["value"])["DroneID"] for r in out)
+
+
+def test_group_order_statistic_property(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+    group = st.sampled_from(["hot", "hot", "hot", "a", "b", None])
+    rows = st.lists(st.tuples(group, st.integers(min_value=0, max_value=20)), min_size=1, max_size=120)
+
+    @settings(max_examples=5, deadline=None)
+    @given(rows, st.sampled_from([0.0, 0.5, 0.9, 1.0]))
+    def check(data, q):
+        df = spark.createDataFrame([(g, float(v), i) for i, (g, v) in enumerate(data)], "g string, v double, t int")
+        out = group_order_statistic(df, ["g"], "v", ["t"],
+                                    lambda n: F.least(F.floor(n * q), n - 1).cast("bigint"), "m", partitions=3)
+        got = {r["g"]: r["m"] for r in out.collect()}
+        want = {}
+        for g in {g for g, _ in data}:
+            vs = sorted(float(v) for gg, v in data if gg == g)
+            want[g] = vs[min(int(len(vs) * q), len(vs) - 1)]
+        assert got == want
+    check()
