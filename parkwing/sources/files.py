@@ -83,13 +83,18 @@ def text_scan(spark: SparkSession, path: str) -> DataFrame:
 def text_lines(spark: SparkSession, path: str, recursive: bool = True) -> DataFrame:
     """Read text files as ``file_path, line_no, value`` with 1-based line numbers.
 
-    Each file is read whole and split on ``\\n``, so a line number is exact.
-    This suits files that a writer rolls by record count (bounded size); one
-    file is handled by one task.
-    """
-    df = (spark.read.text(path, wholetext=True, recursiveFileLookup=recursive)
-          .select(F.col("_metadata.file_path").alias("file_path"), F.col("value")))
-    return split_lines(df)
+    Lines are read as usual (large files are split across tasks).  Each line
+    is stamped with its file, the start of its split and its position in the
+    split, which together give the line's order in its file; the lines of
+    each file are then numbered with the skew-safe ``group_row_index``, so a
+    file of any size is numbered without being held in one task."""
+    from parkwing.operators.ordering import group_row_index
+    lines = spark.read.text(path, recursiveFileLookup=recursive)
+    stamped = lines.select(F.col("_metadata.file_path").alias("file_path"),
+                           F.col("_metadata.file_block_start").alias("_split"),
+                           F.monotonically_increasing_id().alias("_pos"), "value")
+    numbered = group_row_index(stamped, ["file_path"], ["_split", "_pos"], "_i")
+    return numbered.select("file_path", (F.col("_i") + 1).cast("bigint").alias("line_no"), "value")
 
 
 def split_lines(df: DataFrame) -> DataFrame:

@@ -20,7 +20,8 @@ def archive_file_stream(spark: SparkSession, archive_dir: str, max_files_per_tri
     """New archive text files as ``file_path, line_no, value`` lines.
 
     Each file is read whole (files roll at a record count, so their size is
-    bounded) and split on newlines to number its lines."""
+    bounded) and split on newlines to number its lines; the batch reader
+    ``parkwing.sources.files.text_lines`` has no such size bound."""
     reader = (spark.readStream.format("text").option("wholetext", "true")
               .option("recursiveFileLookup", "true"))
     if max_files_per_trigger:

@@ -415,3 +415,21 @@ def test_group_order_statistic_property(spark):
             want[g] = vs[min(int(len(vs) * q), len(vs) - 1)]
         assert got == want
     check()
+
+
+def test_text_lines_numbers_split_files(spark, work_dir):
+    # A made-up archive file large enough to be split into many read tasks.
+    path = f"{work_dir}/split-lines"
+    os.makedirs(path)
+    lines = [("" if i % 97 == 0 else '{"_c0":%d,"Note":"%s"}' % (i, "x" * (i % 37))) for i in range(3000)]
+    with open(f"{path}/big.txt", "w", encoding="utf-8") as fh:
+        fh.write("\n".join(lines) + "\n")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        assert spark.read.text(path).rdd.getNumPartitions() > 5
+        got = files.text_lines(spark, path)
+        rows = sorted((r["line_no"], r["value"]) for r in got.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert rows == [(i + 1, v) for i, v in enumerate(lines)]
