@@ -97,16 +97,6 @@ def text_lines(spark: SparkSession, path: str, recursive: bool = True) -> DataFr
     return numbered.select("file_path", (F.col("_i") + 1).cast("bigint").alias("line_no"), "value")
 
 
-def split_lines(df: DataFrame) -> DataFrame:
-    """``file_path, value`` whole-file rows into ``file_path, line_no, value`` lines."""
-    body = F.when(F.col("value").endswith("\n"),
-                  F.expr("substring(value, 1, length(value) - 1)")).otherwise(F.col("value"))
-    return (df.where(F.length("value") > 0)
-            .select("file_path", F.posexplode(F.split(body, "\n", -1)).alias("pos", "line"))
-            .select("file_path", (F.col("pos") + 1).cast("bigint").alias("line_no"),
-                    F.col("line").alias("value")))
-
-
 def text_write(df: DataFrame, path: str, mode: str = "error", max_records: int | None = None) -> None:
     """Write one uncompressed line per row of the single string column."""
     writer = df.write.mode(mode).option("compression", "none")

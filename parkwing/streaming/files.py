@@ -11,33 +11,57 @@ from parkwing import schema as S
 from parkwing.plans.archive import read_back
 from parkwing.plans.publish import message_key, publishable
 from parkwing.session import configure
-from parkwing.sources.files import CSV_READ_OPTIONS, split_lines
+from parkwing.operators.ordering import group_row_index
+from parkwing.sources.files import CSV_READ_OPTIONS
 from parkwing.sources.topics import FileTopics
 from parkwing.streaming.common import RunOptions, query_name, run
 
 
-def archive_file_stream(spark: SparkSession, archive_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """New archive text files as ``file_path, line_no, value`` lines.
-
-    Each file is read whole (files roll at a record count, so their size is
-    bounded) and split on newlines to number its lines; the batch reader
-    ``parkwing.sources.files.text_lines`` has no such size bound."""
-    reader = (spark.readStream.format("text").option("wholetext", "true")
-              .option("recursiveFileLookup", "true"))
+def archive_line_stream(spark: SparkSession, archive_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Lines of new archive text files, each with its file and the start of its split."""
+    reader = spark.readStream.format("text").option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    files = reader.load(archive_dir).select(F.col("_metadata.file_path").alias("file_path"), "value")
-    return split_lines(files)
+    return reader.load(archive_dir).select(F.col("_metadata.file_path").alias("file_path"),
+                                           F.col("_metadata.file_block_start").alias("_split"), "value")
+
+
+def number_lines(batch: DataFrame) -> DataFrame:
+    """``file_path, line_no, value`` for a batch of lines from whole files.
+
+    A line's position in its split and the split's start give its order in the
+    file; lines are numbered per file with the skew-safe ``group_row_index``."""
+    stamped = batch.withColumn("_pos", F.monotonically_increasing_id())
+    numbered = group_row_index(stamped, ["file_path"], ["_split", "_pos"], "_i")
+    return numbered.select("file_path", (F.col("_i") + 1).cast("bigint").alias("line_no"), "value")
+
+
+def write_readback_batch(batch: DataFrame, batch_id: int, table_path: str) -> None:
+    """Flatten one micro-batch of archive lines and overwrite its own ``batch_id``
+    partition of the table, so a retried batch replaces its earlier attempt."""
+    flat = read_back(number_lines(batch))
+    (flat.withColumn("batch_id", F.lit(int(batch_id))).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(table_path))
 
 
 def start_archive_readback(spark: SparkSession, archive_dir: str, table_path: str, checkpoint: str,
                            options: RunOptions | None = None):
-    """Append every line of each new archive file, flattened, to a Parquet table."""
+    """Append every line of each new archive file, flattened, to a Parquet table.
+
+    The file source hands each file to exactly one micro-batch, and the
+    checkpoint records which files were read, so across restarts every file
+    is read once.  Files of any size are split across tasks."""
     configure(spark)
     options = options or RunOptions()
-    flat = read_back(archive_file_stream(spark, archive_dir))
-    return (flat.writeStream.format("parquet").option("checkpointLocation", checkpoint)
-            .trigger(**options.trigger()).queryName(query_name("archive_readback")).start(table_path))
+    return (archive_line_stream(spark, archive_dir).writeStream
+            .option("checkpointLocation", checkpoint)
+            .foreachBatch(lambda df, bid: write_readback_batch(df, bid, table_path))
+            .trigger(**options.trigger()).queryName(query_name("archive_readback")).start())
+
+
+def read_readback_table(spark: SparkSession, table_path: str) -> DataFrame:
+    """The read-back table without its micro-batch partition column."""
+    return spark.read.parquet(table_path).drop("batch_id")
 
 
 def ticket_file_schema() -> T.StructType:

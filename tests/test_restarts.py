@@ -6,7 +6,7 @@ from parkwing import schema as S
 from parkwing.plans import tickets
 from parkwing.sources.topics import FileTopics
 from parkwing.streaming.common import run
-from parkwing.streaming.files import start_archive_readback, start_ticket_publisher
+from parkwing.streaming.files import read_readback_table, start_archive_readback, start_ticket_publisher
 from parkwing.streaming.notifier import OUTBOX_COLUMNS, write_outbox_batch
 
 # Notification rows made up for the test.
@@ -49,13 +49,13 @@ def test_archive_files_are_read_once_across_restarts(spark, work_dir):
     args = (spark, f"{base}/archive", f"{base}/table", f"{base}/ck")
     run(start_archive_readback(*args))
     run(start_archive_readback(*args))
-    first = spark.read.parquet(f"{base}/table").collect()
+    first = read_readback_table(spark, f"{base}/table").collect()
     assert sorted(r["line_no"] for r in first) == [1, 2, 3]
     assert [r["summons_number"] for r in first if r["line_no"] == 1] == ["7000000001"]
     with open(f"{base}/archive/f2.txt", "w", encoding="utf-8") as fh:
         fh.write('{"_c0":3,"Alert":0}\n')
     run(start_archive_readback(*args))
-    assert spark.read.parquet(f"{base}/table").count() == 4
+    assert read_readback_table(spark, f"{base}/table").count() == 4
 
 
 def test_ticket_files_published_once(spark, sf001, work_dir):
