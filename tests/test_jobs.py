@@ -433,3 +433,12 @@ def test_text_lines_numbers_split_files(spark, work_dir):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     assert rows == [(i + 1, v) for i, v in enumerate(lines)]
+
+
+def test_load_raw_csv_matches_table(spark, odd_dir, work_dir):
+    src = raw.raw(spark, odd_dir)
+    wire = src.select(*[F.col(c).alias(S.RAW_WIRE_NAME.get(c, c)) for c in reversed(src.columns)])
+    files.csv_write(wire, f"{work_dir}/raw-wire-csv")
+    from_csv = raw.load_raw_csv(spark, f"{work_dir}/raw-wire-csv")
+    direct = raw.load_violations(src)
+    assert_same(rows_of(from_csv), rows_of(direct), "typed raw from csv")
