@@ -70,8 +70,10 @@ def archive_file_report(spark: SparkSession, tables_dir: str, max_records: int =
     """Per archive file: lines, empty, bad and repeated lines, cap overrun and a bad last line.
 
     A repeated line is found by joining each line to the line before it on
-    (file_path, line_no - 1), so a very long file is still spread over tasks."""
-    s = line_status(archive(spark, tables_dir).dropDuplicates(["file_path", "line_no"]))
+    (file_path, line_no - 1), so a very long file is still spread over tasks.
+    An archive holds one row per (file_path, line_no), as every archive job
+    assumes."""
+    s = line_status(archive(spark, tables_dir))
     before = s.select("file_path", (F.col("line_no") + 1).alias("line_no"), F.col("value").alias("_prev"))
     j = s.join(before, ["file_path", "line_no"], "left")
     agg = j.groupBy("file_path").agg(
