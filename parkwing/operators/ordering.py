@@ -68,13 +68,37 @@ def dense_row_index(df: DataFrame, order_by: Sequence[str | Column], name: str =
 
 def group_row_index(df: DataFrame, group_by: Sequence[str], order_by: Sequence[str | Column],
                     name: str = "group_index", partitions: int | None = None) -> DataFrame:
-    """0-based position of each row inside its group (null keys form a group)."""
-    indexed = dense_row_index(df, [*group_by, *order_by], "_gi", partitions)
-    starts = indexed.groupBy(*group_by).agg(F.min("_gi").alias("_start"))
-    s = starts.alias("_s")
-    joined = indexed.alias("_d").join(s, _null_safe_on(indexed.alias("_d"), s, group_by))
-    keep = [F.col(f"_d.`{c}`") for c in indexed.columns if c != "_gi"]
-    return joined.select(*keep, (F.col("_d._gi") - F.col("_s._start")).alias(name))
+    """0-based position of each row inside its group (null keys form a group).
+
+    Rows are range partitioned on group and order; a small table with a row per
+    (range partition, group) says how many rows of the group come before."""
+    order = [*map(_col, group_by), *map(_col, order_by)]
+    spread = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+    ranged = materialize(spread.sortWithinPartitions(*order).withColumn("_mid", F.monotonically_increasing_id()), "ordered")
+    pid = F.shiftright("_mid", _POS_BITS)
+    parts = ranged.groupBy(pid.alias("_pid"), *group_by).agg(F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*group_by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first")).alias("_p")
+    rows = ranged.withColumn("_pid", pid).alias("_d")
+    joined = rows.join(parts, _null_safe_on(rows, parts, group_by) & (F.col("_d._pid") == F.col("_p._pid")))
+    return joined.select(*[F.col(f"_d.`{c}`") for c in df.columns], (F.col("_d._mid") + F.col("_p._off")).alias(name))
+
+
+def running_total(df: DataFrame, group_by: Sequence[str], order_by: Sequence[str | Column], value: str,
+                  name: str = "before") -> DataFrame:
+    """Add the sum of ``value`` over the earlier rows of each row's group (null keys form a group).
+
+    Each range partition sums its own rows; a small table with a row per (range
+    partition, group) adds what came before, so a large group is spread."""
+    order = [*map(_col, group_by), *map(_col, order_by)]
+    ranged = materialize(df.repartitionByRange(*order).withColumn("_pid", F.spark_partition_id()), "ordered")
+    parts = ranged.groupBy("_pid", *group_by).agg(F.sum(value).alias("_sum"))
+    earlier = Window.partitionBy(*group_by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.withColumn("_off", F.coalesce(F.sum("_sum").over(earlier), F.lit(0))).alias("_p")
+    within = Window.partitionBy("_pid", *group_by).orderBy(*map(_col, order_by)).rowsBetween(Window.unboundedPreceding, -1)
+    rows = ranged.withColumn("_in", F.coalesce(F.sum(value).over(within), F.lit(0))).alias("_d")
+    joined = rows.join(parts, _null_safe_on(rows, parts, group_by) & (F.col("_d._pid") == F.col("_p._pid")))
+    return joined.select(*[F.col(f"_d.`{c}`") for c in df.columns], (F.col("_d._in") + F.col("_p._off")).alias(name))
 
 
 def group_order_statistic(df: DataFrame, group_by: Sequence[str], value: str,
