@@ -21,9 +21,24 @@ def path(key: str) -> str:
     return "$['" + key.replace("\\", "\\\\").replace("'", "\\'") + "']"
 
 
+# Text values and nesting that a message may have.
+_PARSE_LIMITS = {"maxStringLen": str(2**31 - 1), "maxNestingDepth": "4000"}
+
+
 def parse(value: Column) -> Column:
-    """The message as a VARIANT, null when it is not valid JSON."""
-    return F.try_parse_json(value)
+    """The message and a seal as a VARIANT array; see ``unsealed``.
+
+    JSON parsers stop at the end of the first value.  A hash of the text,
+    written behind it, is read back only if nothing else follows the value."""
+    sealed = F.concat(F.lit("["), value, F.lit(","), F.xxhash64(value).cast("string"), F.lit("]"))
+    return F.from_json(sealed, "variant", _PARSE_LIMITS)
+
+
+def unsealed(value: Column, parsed: Column) -> Column:
+    """The parsed message, null when the text is not one whole JSON value."""
+    whole = (F.try_variant_get(parsed, "$[1]", "bigint") == F.xxhash64(value)) & \
+        F.try_variant_get(parsed, "$[2]", "variant").isNull()
+    return F.when(whole, F.try_variant_get(parsed, "$[0]", "variant"))
 
 
 def is_object(value: Column, parsed: Column) -> Column:
@@ -41,7 +56,7 @@ def with_parsed(df: DataFrame, value_col: str = "value", name: str = PARSED) ->
     value = F.col(value_col)
     raw = f"{name}_json"
     once = df.select("*", F.inline(F.array(F.struct(parse(value).alias(raw)))))
-    return once.withColumn(name, F.when(is_object(value, F.col(raw)), F.col(raw))).drop(raw)
+    return once.withColumn(name, F.when(is_object(value, F.col(raw)), unsealed(value, F.col(raw)))).drop(raw)
 
 
 def get(parsed: Column, key: str) -> Column:
@@ -101,13 +116,13 @@ def as_integral(x: Column, sql_type: str = "bigint", t: Column | None = None) ->
     """A JSON number with no fractional part that fits ``sql_type``; else null.
 
     Parsed decimals keep no trailing zeros, so ``DECIMAL(p,0)`` is integral;
-    a number written with an exponent (DOUBLE) is integral when its text has
-    no fraction."""
+    a number written with an exponent (DOUBLE) is integral when it equals its
+    rounded value."""
     t = type_name(x) if t is None else t
     exact = t.isin(*_INTEGER_TYPES) | (t.startswith("DECIMAL(") & t.endswith(",0)"))
-    whole_double = t.isin("DOUBLE", "FLOAT") & F.coalesce(
-        F.try_variant_get(x, "$", "string").rlike(r"^-?[0-9]+(\.0)?$"), F.lit(False))
-    return F.when(exact | whole_double, F.try_variant_get(x, "$", sql_type))
+    double = F.transform(F.array(F.try_variant_get(x, "$", "double")),
+                         lambda d: F.when(d == F.rint(d), d.try_cast(sql_type)))
+    return F.when(exact, F.try_variant_get(x, "$", sql_type)).when(t.isin("DOUBLE", "FLOAT"), double[0])
 
 
 def as_typed(x: Column, sql_type: str, t: Column | None = None) -> Column:

@@ -28,7 +28,7 @@ def display_time(c: Column) -> Column:
 
 def hour_of_day(c: Column) -> Column:
     """Hour 0-23 of a strict ``hhmmA``/``hhmmP`` time (either case); null when invalid."""
-    valid = c.rlike(r"^(0[1-9]|1[0-2])[0-5][0-9][AaPp]$")
+    valid = c.rlike(r"^(0[1-9]|1[0-2])[0-5][0-9][AaPp]\z")
     hh = F.substring(c, 1, 2).cast("int")
     pm = F.upper(F.substring(c, 5, 1)) == "P"
     hour = F.when(pm, F.when(hh == 12, 12).otherwise(hh + 12)).otherwise(
@@ -38,7 +38,7 @@ def hour_of_day(c: Column) -> Column:
 
 def us_date(c: Column) -> Column:
     """A real calendar date written ``MM/DD/YYYY``; null for anything else."""
-    ok = F.coalesce(c.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"), F.lit(False))
+    ok = F.coalesce(c.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"), F.lit(False))
     return F.when(ok, F.try_to_date(c, "MM/dd/yyyy"))
 
 

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from parkwing import schema as S
 from parkwing.functions.text import strip_ws
 
-_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+_WHOLE = r"^[+-]?([0-9]+(\.0*)?|\.0+)\z"
 
 
 def project_columns(df: DataFrame, columns: Iterable[str]) -> DataFrame:
@@ -83,13 +84,10 @@ def _text_to(c: Column, sql_type: str) -> tuple[Column, Column]:
     value converts only when it is a plain decimal the type holds without loss."""
     t = strip_ws(c)
     blank = t.isNull() | (t == "")
-    is_dec = t.rlike(_DECIMAL)
     if sql_type == "double":
-        value = F.when(is_dec, t.try_cast("double"))
+        value = F.when(t.rlike(_DECIMAL), t.try_cast("double"))
     else:
-        d = F.when(is_dec, t.try_cast("decimal(38,10)"))
-        i = d.try_cast(sql_type)
-        value = F.when(d == i.cast("decimal(38,10)"), i)
+        value = F.when(t.rlike(_WHOLE), t.try_cast("decimal(38,0)").try_cast(sql_type))
     failed = ~blank & value.isNull()
     return F.when(~blank, value), F.coalesce(failed, F.lit(False))
 
