@@ -7,26 +7,6 @@ from pyspark.sql import DataFrame
 from parkwing.session import new_work_dir
 
 
-def spread_for_cpu(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster before CPU-heavy per-row work.
-
-    A small or unsplittable input (one file, one row group) arrives as fewer
-    partitions than there are cores; a round-robin repartition then puts all
-    cores to work.  Inputs that already have enough partitions, and streams,
-    are returned unchanged, so large scans pay no extra shuffle.  Call it on a
-    plain scan: counting the partitions of a plan that already shuffles would
-    run that shuffle early."""
-    if df.isStreaming:
-        return df
-    try:
-        target = df.sparkSession.sparkContext.defaultParallelism
-        narrow = df.rdd.getNumPartitions() < target
-    except Exception:
-        # Sessions without the RDD API (such as Spark Connect) keep the layout.
-        return df
-    return df.repartition(target) if narrow else df
-
-
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once as Parquet under the shared work folder and read it back.
 

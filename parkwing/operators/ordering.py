@@ -4,10 +4,9 @@
   partitioned on the order, each partition is sorted, stamped and written
   once, counted, and the small table of partition offsets is broadcast back.
   No single-partition window is used.
-* ``with_previous`` and ``with_prior_max`` compute neighbour values inside a
-  group by first cutting the group into ordered buckets, so a hot group is
-  spread over many tasks; bucket boundaries are stitched with a small
-  per-bucket table.
+* ``group_row_index``, ``running_total``, ``with_previous`` and
+  ``with_prior_max`` look back inside a group: each range partition works on its
+  own rows and a small table carries over what came before.
 * ``group_order_statistic`` picks the k-th value of each group exactly from a
   globally indexed sort.
 """
@@ -84,21 +83,46 @@ def group_row_index(df: DataFrame, group_by: Sequence[str], order_by: Sequence[s
     return joined.select(*[F.col(f"_d.`{c}`") for c in df.columns], (F.col("_d._mid") + F.col("_p._off")).alias(name))
 
 
-def running_total(df: DataFrame, group_by: Sequence[str], order_by: Sequence[str | Column], value: str,
-                  name: str = "before") -> DataFrame:
-    """Add the sum of ``value`` over the earlier rows of each row's group (null keys form a group).
+def _carried(df: DataFrame, group_by: Sequence[str], order_by: Sequence[str | Column], value: str, name: str,
+             over: Callable[[str], Column], merge: Callable[[Column, Column], Column],
+             partitions: int | None) -> DataFrame:
+    """Add an aggregate of ``value`` over the earlier rows of each row's group.
 
-    Each range partition sums its own rows; a small table with a row per (range
-    partition, group) adds what came before, so a large group is spread."""
+    Each range partition aggregates its own rows; a small table with a row per
+    (range partition, group) adds what came before, so a large group is spread
+    however its order values lie."""
     order = [*map(_col, group_by), *map(_col, order_by)]
-    ranged = materialize(df.repartitionByRange(*order).withColumn("_pid", F.spark_partition_id()), "ordered")
-    parts = ranged.groupBy("_pid", *group_by).agg(F.sum(value).alias("_sum"))
-    earlier = Window.partitionBy(*group_by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    parts = parts.withColumn("_off", F.coalesce(F.sum("_sum").over(earlier), F.lit(0))).alias("_p")
-    within = Window.partitionBy("_pid", *group_by).orderBy(*map(_col, order_by)).rowsBetween(Window.unboundedPreceding, -1)
-    rows = ranged.withColumn("_in", F.coalesce(F.sum(value).over(within), F.lit(0))).alias("_d")
+    spread = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+    ranged = materialize(spread.withColumn("_pid", F.spark_partition_id()), "ordered")
+    before = (Window.unboundedPreceding, -1)
+    parts = ranged.groupBy("_pid", *group_by).agg(over(value).alias("_all"))
+    parts = parts.withColumn("_early", over("_all").over(
+        Window.partitionBy(*group_by).orderBy("_pid").rowsBetween(*before))).alias("_p")
+    rows = ranged.withColumn("_late", over(value).over(
+        Window.partitionBy("_pid", *group_by).orderBy(*map(_col, order_by)).rowsBetween(*before))).alias("_d")
     joined = rows.join(parts, _null_safe_on(rows, parts, group_by) & (F.col("_d._pid") == F.col("_p._pid")))
-    return joined.select(*[F.col(f"_d.`{c}`") for c in df.columns], (F.col("_d._in") + F.col("_p._off")).alias(name))
+    return joined.select(*[F.col(f"_d.`{c}`") for c in df.columns],
+                         merge(F.col("_d._late"), F.col("_p._early")).alias(name))
+
+
+def running_total(df: DataFrame, group_by: Sequence[str], order_by: Sequence[str | Column], value: str,
+                  name: str = "before", partitions: int | None = None) -> DataFrame:
+    """Add the sum of ``value`` over the earlier rows of each row's group (null keys form a group)."""
+    zero = F.lit(0)
+    return _carried(df, group_by, order_by, value, name, F.sum,
+                    lambda late, early: F.coalesce(late, zero) + F.coalesce(early, zero), partitions)
+
+
+def with_prior_max(df: DataFrame, group_by: Sequence[str], order: str, value: str, name: str = "prior_max",
+                   partitions: int | None = None) -> DataFrame:
+    """Add the largest ``value`` among earlier rows (smaller ``order``) of the group."""
+    return _carried(df, group_by, [order], value, name, F.max, F.greatest, partitions)
+
+
+def with_previous(df: DataFrame, group_by: Sequence[str], order: str, name: str = "previous",
+                  partitions: int | None = None) -> DataFrame:
+    """Add the previous ``order`` value in the group (null for the first row)."""
+    return with_prior_max(df, group_by, order, order, name, partitions)
 
 
 def group_order_statistic(df: DataFrame, group_by: Sequence[str], value: str,
@@ -118,67 +142,6 @@ def group_order_statistic(df: DataFrame, group_by: Sequence[str], value: str,
                                   F.col(f"_d.`{value}`").alias(name))
 
 
-def density_buckets(df: DataFrame, group_by: Sequence[str], order: str,
-                    target_rows: int = 1_000_000) -> Column:
-    """A bucket number, non-decreasing in ``order`` within each group, sized from
-    the group's own range and row count so a bucket holds about ``target_rows``
-    rows on average however large the group is.  ``order`` must be numeric."""
-    stats = df.groupBy(*group_by).agg(F.min(order).alias("_lo"), F.max(order).alias("_hi"),
-                                      F.count(F.lit(1)).alias("_n"))
-    width = F.greatest(F.lit(1.0), (F.col("_hi") - F.col("_lo") + 1).cast("double")
-                       / F.ceil(F.col("_n") / float(target_rows)))
-    return stats.select(*group_by, "_lo", width.alias("_w"))
-
-
-def _with_buckets(df: DataFrame, group_by: Sequence[str], order: str, bucket: Column | None,
-                  target_rows: int) -> DataFrame:
-    if bucket is not None:
-        return df.withColumn("_bk", bucket)
-    stats = density_buckets(df, group_by, order, target_rows).alias("_st")
-    d = df.alias("_d")
-    joined = d.join(stats, _null_safe_on(d, stats, group_by))
-    return joined.select(*[F.col(f"_d.`{c}`") for c in df.columns],
-                         F.floor((F.col(f"_d.`{order}`") - F.col("_st._lo")) / F.col("_st._w")).alias("_bk"))
-
-
-def with_previous(df: DataFrame, group_by: Sequence[str], order: str, bucket: Column | None = None,
-                  name: str = "previous", target_rows: int = 1_000_000) -> DataFrame:
-    """Add the previous ``order`` value in the group (null for the first row).
-
-    The group is cut into buckets non-decreasing in ``order`` (``bucket``, or
-    by default buckets sized from each group's density); each (group, bucket)
-    is sorted on its own and the first row of a bucket takes the largest value
-    of the previous non-empty bucket."""
-    b = _with_buckets(df, group_by, order, bucket, target_rows)
-    within = Window.partitionBy(*group_by, "_bk").orderBy(order)
-    b = b.withColumn("_prev_in", F.lag(order).over(within))
-    per_bucket = b.groupBy(*group_by, "_bk").agg(F.max(order).alias("_bmax"))
-    per_bucket = per_bucket.select(
-        *group_by, "_bk",
-        F.lag("_bmax").over(Window.partitionBy(*group_by).orderBy("_bk")).alias("_prev_b"))
-    l, r = b.alias("_l"), per_bucket.alias("_r")
-    cond = _null_safe_on(l, r, group_by) & (F.col("_l._bk") == F.col("_r._bk"))
-    keep = [F.col(f"_l.`{c}`") for c in df.columns]
-    return l.join(r, cond).select(*keep, F.coalesce(F.col("_l._prev_in"), F.col("_r._prev_b")).alias(name))
-
-
-def with_prior_max(df: DataFrame, group_by: Sequence[str], order: str, value: str,
-                   bucket: Column | None = None, name: str = "prior_max",
-                   target_rows: int = 1_000_000) -> DataFrame:
-    """Add the largest ``value`` among earlier rows (smaller ``order``) of the group."""
-    b = _with_buckets(df, group_by, order, bucket, target_rows)
-    within = (Window.partitionBy(*group_by, "_bk").orderBy(order)
-              .rowsBetween(Window.unboundedPreceding, -1))
-    b = b.withColumn("_max_in", F.max(value).over(within))
-    per_bucket = b.groupBy(*group_by, "_bk").agg(F.max(value).alias("_bmax"))
-    before = Window.partitionBy(*group_by).orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)
-    per_bucket = per_bucket.select(*group_by, "_bk", F.max("_bmax").over(before).alias("_max_b"))
-    l, r = b.alias("_l"), per_bucket.alias("_r")
-    cond = _null_safe_on(l, r, group_by) & (F.col("_l._bk") == F.col("_r._bk"))
-    keep = [F.col(f"_l.`{c}`") for c in df.columns]
-    return l.join(r, cond).select(*keep, F.greatest(F.col("_l._max_in"), F.col("_r._max_b")).alias(name))
-
-
 def positional_join(left: DataFrame, right: DataFrame, left_order: Sequence[str | Column],
                     right_order: Sequence[str | Column], name: str = "position") -> DataFrame:
     """Inner one-to-one join of the k-th left row with the k-th right row."""

@@ -15,7 +15,6 @@ from parkwing import schema as S
 from parkwing.functions import json as J
 from parkwing.operators import messages as M
 from parkwing.operators import notify as N
-from parkwing.operators.layout import spread_for_cpu
 from parkwing.plans.messages import NOTIFY_TEXT
 from parkwing.session import configure, new_work_dir, shuffle_partitions
 from parkwing.sources import files
@@ -25,9 +24,9 @@ ARCHIVE_COLUMNS = ["file_path", "line_no", *S.ARCHIVE_TEXT_FIELDS]
 
 
 def archive(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The archive table, spread over the cluster for parsing if the scan is narrow."""
+    """The archive table."""
     configure(spark)
-    return spread_for_cpu(read_table(spark, tables_dir, "archive_lines", S.archive_line_schema()))
+    return read_table(spark, tables_dir, "archive_lines", S.archive_line_schema())
 
 
 def read_back(lines: DataFrame) -> DataFrame:
@@ -73,8 +72,9 @@ def archive_file_report(spark: SparkSession, tables_dir: str, max_records: int =
     (file_path, line_no - 1), so a very long file is still spread over tasks.
     An archive holds one row per (file_path, line_no), as every archive job
     assumes."""
-    s = line_status(archive(spark, tables_dir))
-    before = s.select("file_path", (F.col("line_no") + 1).alias("line_no"), F.col("value").alias("_prev"))
+    lines = archive(spark, tables_dir)
+    s = line_status(lines)
+    before = lines.select("file_path", (F.col("line_no") + 1).alias("line_no"), F.col("value").alias("_prev"))
     j = s.join(before, ["file_path", "line_no"], "left")
     agg = j.groupBy("file_path").agg(
         F.count(F.lit(1)).alias("lines"),
@@ -190,10 +190,9 @@ def merge_latest(spark: SparkSession, table_path: str, lines: DataFrame) -> Data
 
 def upsert_archive_into_ticket_table(spark: SparkSession, tables_dir: str,
                                      table_path: str | None = None) -> DataFrame:
-    """Merge the archive into a persistent ticket table, then merge it again to
-    show the merge is idempotent; returns the table."""
+    """Merge the archive into a persistent ticket table and return the table.
+    Merging the same archive again changes nothing."""
     path = table_path or new_work_dir(spark, "merged-tickets")
-    merge_latest(spark, path, archive(spark, tables_dir))
     return merge_latest(spark, path, archive(spark, tables_dir)).select(*MERGED_COLUMNS)
 
 
@@ -245,6 +244,5 @@ def backfill_notifications_from_archive(spark: SparkSession, tables_dir: str,
     path = outbox_path or new_work_dir(spark, "backfill-outbox")
     notes = archived_alerts(archive(spark, tables_dir), sender, recipient)
     append_to_outbox(spark, path, notes)
-    append_to_outbox(spark, path, archived_alerts(archive(spark, tables_dir), sender, recipient))
     return read_outbox(spark, path).select("summons_number", "sender", "recipient", "subject", "html",
                                            "missing_fields")

@@ -17,7 +17,7 @@ from parkwing.functions import json as J
 from parkwing.functions.text import display_time
 from parkwing.operators import messages as M
 from parkwing.operators import notify as N
-from parkwing.operators.layout import materialize, spread_for_cpu
+from parkwing.operators.layout import materialize
 from parkwing.operators.ordering import group_order_statistic, with_previous, with_prior_max
 from parkwing.session import configure
 from parkwing.sources.tables import read_table
@@ -36,7 +36,7 @@ def messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def archive_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The archive table, spread over the cluster for parsing if the scan is narrow."""
     configure(spark)
-    return spread_for_cpu(read_table(spark, tables_dir, "archive_lines", S.archive_line_schema()))
+    return read_table(spark, tables_dir, "archive_lines", S.archive_line_schema())
 
 
 def records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -46,7 +46,7 @@ def records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def classified(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every topic row (copies included) parsed and classified, before any shuffle."""
-    return M.classify(spread_for_cpu(messages(spark, tables_dir)))
+    return M.classify(messages(spark, tables_dir))
 
 
 def narrow_records(df: DataFrame, *cols) -> DataFrame:
@@ -123,14 +123,14 @@ NOTIFY_TEXT = {
 
 def extract_alert_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The seven notification fields as text, with the missing ones listed."""
-    out = M.extract_fields(spread_for_cpu(messages(spark, tables_dir)), NOTIFY_TEXT)
+    out = M.extract_fields(messages(spark, tables_dir), NOTIFY_TEXT)
     out = narrow_records(out, *NOTIFY_TEXT.keys(), "missing_fields")
     return out.select("partition", "offset", *NOTIFY_TEXT.keys(), "missing_fields")
 
 
 def decode_messages_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each readable record as the typed ticket record, with wrong-typed fields listed."""
-    out = M.decode_typed(spread_for_cpu(messages(spark, tables_dir)))
+    out = M.decode_typed(messages(spark, tables_dir))
     out = narrow_records(out, *S.TICKET_COLUMNS, "invalid_fields")
     return out.select("partition", "offset", *S.TICKET_COLUMNS, "invalid_fields")
 
@@ -143,7 +143,7 @@ def alert_records(df: DataFrame) -> DataFrame:
 
 def alerts_to_send(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What each alert's notification says: subject, drone, code, time and position."""
-    a = alert_records(spread_for_cpu(messages(spark, tables_dir)))
+    a = alert_records(messages(spark, tables_dir))
     m = F.col(J.PARSED)
     return narrow_records(
         a,
@@ -157,7 +157,7 @@ def alerts_to_send(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def alerts_with_missing_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Alert records whose notification would lack a field."""
-    a = alert_records(spread_for_cpu(messages(spark, tables_dir)))
+    a = alert_records(messages(spark, tables_dir))
     out = narrow_records(a, F.col("key").alias("drone_key"), J.missing_keys(F.col(J.PARSED)).alias("missing_fields"))
     return out.where(F.size("missing_fields") > 0).drop("topic")
 
@@ -184,7 +184,7 @@ def dedupe_drone_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     records' bodies fetched, with one join on the record key (copies of a
     record land in the same join partition, so dropping them needs no
     further shuffle)."""
-    parsed = J.with_parsed(spread_for_cpu(messages(spark, tables_dir)))
+    parsed = J.with_parsed(messages(spark, tables_dir))
     narrow = (narrow_records(parsed, J.summons_of(F.col(J.PARSED)).alias("summons_number"), "timestamp")
               .where(F.col("summons_number").isNotNull()))
     winners = narrow.groupBy("summons_number").agg(
@@ -197,9 +197,10 @@ def dedupe_drone_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def message_key_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per top-level key name: records containing it and the JSON kinds of its values."""
-    p = J.with_parsed(records(spark, tables_dir)).where(F.col(J.PARSED).isNotNull())
-    kv = p.select(F.explode(F.try_variant_get(F.col(J.PARSED), "$", "map<string,variant>")).alias("key_name", "_x"))
-    k = kv.select("key_name", J.kind(F.col("_x")).alias("_k"))
+    p = J.with_parsed(messages(spark, tables_dir)).where(F.col(J.PARSED).isNotNull())
+    kinds = F.transform_values(F.try_variant_get(F.col(J.PARSED), "$", "map<string,variant>"), lambda k, x: J.kind(x))
+    narrow = p.select(*M.RECORD_KEY, F.array_sort(F.map_entries(kinds)).alias("_kinds")).distinct()
+    k = narrow.select(F.inline("_kinds").alias("key_name", "_k"))
 
     def n(kind: str) -> F.Column:
         return F.count(F.when(F.col("_k") == kind, True))
@@ -242,7 +243,7 @@ def duplicate_message_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_message_report(spark: SparkSession, tables_dir: str, threshold_ms: int = 60_000) -> DataFrame:
     """Records more than threshold_ms older than the newest earlier record of their partition."""
-    r = records(spark, tables_dir).select("partition", "offset", "timestamp")
+    r = messages(spark, tables_dir).select(*M.RECORD_KEY, "timestamp").distinct()
     pm = with_prior_max(r, ["partition"], "offset", "timestamp", name="prior_max")
     lag_us = F.unix_micros(F.col("prior_max")) - F.unix_micros(F.col("timestamp"))
     return (pm.where(lag_us > threshold_ms * MICROS_PER_MS)
@@ -252,15 +253,13 @@ def late_message_report(spark: SparkSession, tables_dir: str, threshold_ms: int
 
 def partition_load_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records per topic partition, its share, distinct keys and the dominant key."""
-    r = records(spark, tables_dir)
+    r = messages(spark, tables_dir).select(*M.RECORD_KEY, "key").distinct()
     per_key = r.groupBy("partition", "key").agg(F.count(F.lit(1)).alias("_n"))
-    top = Window.partitionBy("partition").orderBy(F.col("_n").desc(), F.col("key").asc_nulls_first())
-    ranked = per_key.withColumn("_r", F.row_number().over(top))
-    per_part = per_key.groupBy("partition").agg(
-        F.sum("_n").alias("records"), F.count("key").alias("distinct_keys"))
-    lead = ranked.where(F.col("_r") == 1).select("partition", F.col("key").alias("top_key"),
-                                                  F.col("_n").alias("top_key_records"))
-    out = per_part.join(lead, "partition")
+    # The most records first, then the smallest key; nulls are smallest.
+    out = per_key.groupBy("partition").agg(
+        F.sum("_n").alias("records"), F.count("key").alias("distinct_keys"),
+        F.min(F.struct((-F.col("_n")).alias("n"), "key")).alias("_top")).withColumns(
+        {"top_key": F.col("_top.key"), "top_key_records": -F.col("_top.n")})
     return out.select("partition", "records",
                       (F.col("records") / F.sum("records").over(Window.partitionBy())).alias("share"),
                       "distinct_keys", "top_key", "top_key_records")
@@ -268,7 +267,7 @@ def partition_load_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def drone_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(drone_id, timestamp, partition, offset) of records whose DroneID is a JSON string."""
-    p = J.with_parsed(spread_for_cpu(messages(spark, tables_dir)))
+    p = J.with_parsed(messages(spark, tables_dir))
     d = narrow_records(p, J.as_string(J.get(F.col(J.PARSED), "DroneID")).alias("drone_id"), "timestamp")
     return d.where(F.col("drone_id").isNotNull()).select("drone_id", "timestamp", "partition", "offset")
 
@@ -310,7 +309,7 @@ def drone_feed_cadence(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def summons_source_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per integer summons number: records in the live topic and lines in the archive."""
-    parsed = J.with_parsed(spread_for_cpu(messages(spark, tables_dir)))
+    parsed = J.with_parsed(messages(spark, tables_dir))
     topic = (narrow_records(parsed, J.summons_of(F.col(J.PARSED)).alias("summons_number"))
              .where(F.col("summons_number").isNotNull())
              .groupBy("summons_number").agg(F.count(F.lit(1)).alias("topic_records")))
@@ -348,7 +347,7 @@ def reconcile_tickets_with_feed(spark: SparkSession, tables_dir: str) -> DataFra
     from parkwing.plans.tickets import drones, tickets
     t = C.validate_required(C.split_by_device(tickets(spark, tables_dir), drones(spark, tables_dir)))
     t = t.where(F.col("valid"))
-    seen = (J.with_parsed(spread_for_cpu(messages(spark, tables_dir)))
+    seen = (J.with_parsed(messages(spark, tables_dir))
             .select(J.as_integral(J.get(F.col(J.PARSED), "Summons Number"), "bigint").alias("summons_number"))
             .where(F.col("summons_number").isNotNull()).distinct())
     return t.join(seen, "summons_number", "left_anti").select("row_id", "summons_number", "drone_id")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from parkwing.functions import json as J
 from parkwing.operators.ordering import with_previous, with_prior_max
-from parkwing.operators.layout import materialize, spread_for_cpu
+from parkwing.operators.layout import materialize
 from parkwing.operators.messages import RECORD_KEY
 from parkwing.plans.messages import messages, narrow_records
 
@@ -53,4 +53,4 @@ def sessionize(events: DataFrame, gap_minutes: float = 10.0) -> DataFrame:
 
 def drone_flight_sessions(spark: SparkSession, tables_dir: str, gap_minutes: float = 10.0) -> DataFrame:
     """Patrol sessions of every drone over the distinct records of the device topic."""
-    return sessionize(drone_events(spread_for_cpu(messages(spark, tables_dir))), gap_minutes)
+    return sessionize(drone_events(messages(spark, tables_dir)), gap_minutes)

@@ -308,11 +308,11 @@ def _neighbour_rows():
     return rows
 
 
-def test_with_previous_across_small_buckets(spark):
+def test_with_previous_across_range_partitions(spark):
     from parkwing.operators.ordering import with_previous
     rows = _neighbour_rows()
     df = spark.createDataFrame(rows, "g string, o long, v long")
-    out = with_previous(df, ["g"], "o", name="p", target_rows=7).collect()
+    out = with_previous(df, ["g"], "o", name="p", partitions=7).collect()
     expect = Counter()
     for g in ["a", "b", None]:
         os_ = sorted(o for gg, o, _ in rows if gg == g)
@@ -321,11 +321,11 @@ def test_with_previous_across_small_buckets(spark):
     assert Counter((r["g"], r["o"], r["p"]) for r in out) == expect
 
 
-def test_with_prior_max_across_small_buckets(spark):
+def test_with_prior_max_across_range_partitions(spark):
     from parkwing.operators.ordering import with_prior_max
     rows = [(g, i, v) for i, (g, _, v) in enumerate(_neighbour_rows())]
     df = spark.createDataFrame(rows, "g string, o long, v long")
-    out = with_prior_max(df, ["g"], "o", "v", name="m", target_rows=5).collect()
+    out = with_prior_max(df, ["g"], "o", "v", name="m", partitions=5).collect()
     expect = {}
     for g in ["a", "b", None]:
         best = None
