@@ -11,7 +11,7 @@ from parkwing.operators import messages as M
 from parkwing.operators.ordering import positional_join, replay_schedule
 from parkwing.plans.tickets import drones, tickets
 from parkwing.session import new_work_dir
-from parkwing.sources.tables import read_table
+from parkwing.sources.tables import is_directory, read_table
 from parkwing.sources.topics import FileTopics
 
 DEFAULT_START = "2024-03-01T00:00:00Z"
@@ -43,17 +43,32 @@ def feed_messages(valid: DataFrame, registry: DataFrame, key: str = "key",
                           message_key(key, key_column).alias("key"), "value", "emit_offset_ms")
 
 
+def _not_in(rows: DataFrame, written: DataFrame) -> DataFrame:
+    """Rows whose ``row_id`` is not among those written before."""
+    return rows.join(written.select("row_id").distinct(), "row_id", "left_anti").select(*rows.columns)
+
+
 def publish_drone_feeds(spark: SparkSession, tables_dir: str, key: str = "key",
                         key_column: str | None = None, topics_path: str | None = None,
                         quarantine_path: str | None = None) -> DataFrame:
     """Publish every listed drone's valid tickets on the device topic; invalid
-    tickets go to a quarantine table.  Returns the published messages."""
+    tickets go to a quarantine table.  Returns the published messages.
+
+    Tickets that the topic or the quarantine already holds are not written
+    again, so a restart with the same folders publishes nothing twice."""
     registry = drones(spark, tables_dir)
     valid, invalid = publishable(tickets(spark, tables_dir), registry)
-    invalid.write.mode("append").parquet(quarantine_path or new_work_dir(spark, "publish-quarantine"))
+    quarantine = quarantine_path or new_work_dir(spark, "publish-quarantine")
+    if is_directory(spark, quarantine):
+        invalid = _not_in(invalid, spark.read.schema(invalid.schema).parquet(quarantine))
+    invalid.write.mode("append").parquet(quarantine)
     topics = FileTopics(topics_path or new_work_dir(spark, "topics"))
-    topics.publish(feed_messages(valid, registry, key, key_column))
-    out = topics.read(spark, S.DEVICE_TOPIC)
+    messages = feed_messages(valid, registry, key, key_column)
+    schema = messages.schema
+    if is_directory(spark, topics.root):
+        messages = _not_in(messages, topics.read(spark, S.DEVICE_TOPIC, schema))
+    topics.publish(messages)
+    out = topics.read(spark, S.DEVICE_TOPIC, schema)
     return out.select("row_id", "topic", "key", "value", "emit_offset_ms")
 
 

@@ -1,7 +1,7 @@
 """Session settings and shared folders.
 
-The jobs need one SQL setting: JSON objects with a repeated key keep the
-last value, as a streaming JSON reader would.  Durable intermediate output
+The jobs need two settings: JSON objects with a repeated key keep the last
+value, as a streaming JSON reader would, and streams keep their state in RocksDB.  Durable intermediate output
 (stream sinks, checkpoints, merged tables) goes under the shared folder the
 cluster names in ``spark.checkpoint.dir``; a job never invents a local one.
 """
@@ -12,7 +12,10 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-JSON_SETTINGS = {
+SETTINGS = {
+    # State of streams stays on disk.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     # A repeated JSON key keeps its last value instead of failing the parse.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
@@ -20,7 +23,7 @@ JSON_SETTINGS = {
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the settings every message-parsing job relies on."""
-    for key, value in JSON_SETTINGS.items():
+    for key, value in SETTINGS.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
     return spark
@@ -38,7 +41,7 @@ def build_session(master: str | None = None, app_name: str = "parkwing",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
-        **JSON_SETTINGS,
+        **SETTINGS,
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)

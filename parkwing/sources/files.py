@@ -44,7 +44,7 @@ CSV_READ_OPTIONS = {
 
 
 def csv_scan(spark: SparkSession, path: str, schema: StructType | None = None,
-             infer: bool = False) -> DataFrame:
+             infer: bool = False, multi_line: bool = True) -> DataFrame:
     """Read CSV files with a header.
 
     Without ``schema`` every column is text named by its header (a blank
@@ -52,8 +52,10 @@ def csv_scan(spark: SparkSession, path: str, schema: StructType | None = None,
     header by *name*; columns the schema does not list are ignored and listed
     fields missing from the file come back null.  ``infer=True`` asks Spark to
     guess types, which damages codes such as ``0752`` and is off by default.
+    Set ``multi_line=False`` for files whose values hold no line breaks: large
+    files are then split over tasks.
     """
-    reader = spark.read.options(**CSV_READ_OPTIONS)
+    reader = spark.read.options(**CSV_READ_OPTIONS).option("multiLine", multi_line)
     if infer:
         df = reader.option("inferSchema", "true").csv(path)
     else:
@@ -76,8 +78,10 @@ def csv_write(df: DataFrame, path: str, mode: str = "error", max_records: int |
 
 
 def text_scan(spark: SparkSession, path: str) -> DataFrame:
-    """Read text files, one row per line, into a column ``value``."""
-    return spark.read.text(path)
+    """Read text files, one row per line, into a column ``value``.
+
+    Only a line feed ends a line; a carriage return belongs to the text."""
+    return spark.read.text(path, lineSep="\n")
 
 
 def text_lines(spark: SparkSession, path: str, recursive: bool = True) -> DataFrame:
@@ -89,7 +93,7 @@ def text_lines(spark: SparkSession, path: str, recursive: bool = True) -> DataFr
     each file are then numbered with the skew-safe ``group_row_index``, so a
     file of any size is numbered without being held in one task."""
     from parkwing.operators.ordering import group_row_index
-    lines = spark.read.text(path, recursiveFileLookup=recursive)
+    lines = spark.read.text(path, recursiveFileLookup=recursive, lineSep="\n")
     stamped = lines.select(F.col("_metadata.file_path").alias("file_path"),
                            F.col("_metadata.file_block_start").alias("_split"),
                            F.monotonically_increasing_id().alias("_pos"), "value")

@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 
 from parkwing import schema as S
 from parkwing.session import new_work_dir
+from parkwing.sources.files import text_scan
 from parkwing.sources.topics import FileTopics
 from parkwing.streaming.common import RunOptions, query_name, run
 from parkwing.streaming.routing import device_stream, routed_schema, start_router
@@ -32,4 +33,4 @@ def archive_storage_messages(spark: SparkSession, tables_dir: str, max_records:
     routes = FileTopics(f"{work}/routes")
     run(start_router(spark, device_stream(spark, tables_dir), routes, f"{work}/checkpoints/router"))
     run(start_archiver(spark, routes, f"{work}/archive", f"{work}/checkpoints/archiver", max_records))
-    return spark.read.text(f"{work}/archive")
+    return text_scan(spark, f"{work}/archive")

@@ -7,31 +7,17 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from pyspark.sql import functions as F
-
-# Copies of a record (same topic, partition and offset) are dropped when they
-# arrive within this span of each other; it must exceed how long a producer or
-# consumer can take to redeliver a record.
-DEFAULT_DEDUP_HORIZON = "1 day"
-
-
-def distinct_stream_records(stream: DataFrame, horizon: str = DEFAULT_DEDUP_HORIZON,
-                            by: str = "arrival") -> DataFrame:
-    """Drop copies of a record in a stream, with state that expires.
-
-    ``by="arrival"`` (the default) keys the watermark on arrival time (the
-    micro-batch time, fixed in the checkpoint so a replayed batch sees the
-    same value): a new record is never late, so nothing is dropped however
-    out of order its event time is, and the state of a record expires
-    ``horizon`` after it arrived.  ``by="event_time"`` keys it on the record
-    timestamp, for queries that also window by event time; records older
-    than that watermark are then dropped."""
-    if by == "arrival":
-        return (stream.withColumn("_arrival", F.current_timestamp())
-                .withWatermark("_arrival", horizon)
-                .dropDuplicatesWithinWatermark(["topic", "partition", "offset"])
-                .drop("_arrival"))
-    return (stream.withWatermark("timestamp", horizon)
+
+def distinct_stream_records(stream: DataFrame, watermark: str | None = None) -> DataFrame:
+    """Drop copies of a record in a stream, however late they come.
+
+    The key of every record stays in the state store (RocksDB, so its size is
+    bounded by disk, not memory).  With ``watermark``, for queries that also
+    window by event time, records older than it are dropped and the state of
+    the others expires with it."""
+    if watermark is None:
+        return stream.dropDuplicates(["topic", "partition", "offset"])
+    return (stream.withWatermark("timestamp", watermark)
             .dropDuplicates(["topic", "partition", "offset", "timestamp"]))
 
 

@@ -19,7 +19,7 @@ from parkwing.streaming.common import RunOptions, query_name, run
 
 def archive_line_stream(spark: SparkSession, archive_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Lines of new archive text files, each with its file and the start of its split."""
-    reader = spark.readStream.format("text").option("recursiveFileLookup", "true")
+    reader = spark.readStream.format("text").option("recursiveFileLookup", "true").option("lineSep", "\n")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return reader.load(archive_dir).select(F.col("_metadata.file_path").alias("file_path"),
@@ -65,21 +65,23 @@ def read_readback_table(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 def ticket_file_schema() -> T.StructType:
-    """Declared layout of a prepared ticket file: the index, then the wire names."""
-    fields = [T.StructField("_c0", T.LongType(), True)]
+    """Declared layout of a prepared ticket file: the unnamed index, then the wire names."""
+    fields = [T.StructField("", T.LongType(), True)]
     fields += [T.StructField(w, S.ticket_schema()[n].dataType, True)
                for n, w, _ in S.TICKET_FIELDS if n != "row_id"]
     return T.StructType(fields)
 
 
 def ticket_file_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Prepared ticket CSV files as they land, typed by the declared layout."""
-    reader = (spark.readStream.options(**CSV_READ_OPTIONS).option("mode", "PERMISSIVE").schema(ticket_file_schema()))
+    """Prepared ticket CSV files as they land, typed by the declared layout.
+
+    A file whose header has other names, or another order, stops the stream
+    with an error instead of shifting values into wrong columns."""
+    reader = (spark.readStream.options(**CSV_READ_OPTIONS).option("mode", "PERMISSIVE")
+              .option("enforceSchema", "false").schema(ticket_file_schema()))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    wire = reader.csv(landing_dir)
-    by_wire = {"_c0": "row_id", **{w: n for n, w in S.WIRE_NAME.items() if n != "row_id"}}
-    return wire.select(*[F.col(f"`{w}`").alias(n) for w, n in by_wire.items()])
+    return reader.csv(landing_dir).toDF("row_id", *[n for n, _, _ in S.TICKET_FIELDS if n != "row_id"])
 
 
 def start_ticket_publisher(spark: SparkSession, landing_dir: str, registry: DataFrame, topics: FileTopics,

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from parkwing.operators import notify as N
 from parkwing.session import new_work_dir
-from parkwing.sources.topics import FileTopics
+from parkwing.sources.files import text_scan
+from parkwing.sources.topics import FileTopics, KafkaTopics
 from parkwing.streaming.archiver import start_archiver
 from parkwing.streaming.common import RunOptions, run
 from parkwing.streaming.notifier import read_outbox, start_notifier
@@ -25,10 +26,13 @@ from parkwing.streaming.routing import device_stream, routed_schema, start_route
 def start_alert_flow(spark: SparkSession, source: DataFrame, work: str, sender: str, recipient: str,
                      max_records: int = 10_000, logo_url: str = N.DEFAULT_LOGO,
                      map_base: str = N.DEFAULT_MAP_BASE, deliver: Callable | None = None,
-                     options: RunOptions | None = None) -> list:
-    """Start (and, when draining, finish) the router, archiver and notifier."""
+                     options: RunOptions | None = None, routes: FileTopics | KafkaTopics | None = None) -> list:
+    """Start (and, when draining, finish) the router, archiver and notifier.
+
+    ``routes`` is where messages are forwarded to; by default Parquet folders
+    under ``work``."""
     options = options or RunOptions()
-    routes = FileTopics(f"{work}/routes")
+    routes = routes or FileTopics(f"{work}/routes")
     router = start_router(spark, source, routes, f"{work}/checkpoints/router", options)
     if options.available_now:
         run(router)
@@ -46,7 +50,7 @@ def flow_summary(spark: SparkSession, work: str) -> DataFrame:
     """Rows in each sink of a flow: one row per route, the archive and the outbox."""
     routes = (FileTopics(f"{work}/routes").read(spark, schema=routed_schema())
               .groupBy(F.col("topic").alias("sink")).agg(F.count(F.lit(1)).alias("rows")))
-    archived = spark.read.text(f"{work}/archive").agg(F.count(F.lit(1)).alias("rows")).select(
+    archived = text_scan(spark, f"{work}/archive").agg(F.count(F.lit(1)).alias("rows")).select(
         F.lit("archive").alias("sink"), "rows")
     outbox = read_outbox(spark, f"{work}/outbox").agg(F.count(F.lit(1)).alias("rows")).select(
         F.lit("outbox").alias("sink"), "rows")

@@ -19,6 +19,7 @@ from parkwing import schema as S
 from parkwing.operators import notify as N
 from parkwing.plans.messages import render_alert_messages
 from parkwing.session import new_work_dir
+from parkwing.sources.tables import is_directory
 from parkwing.sources.topics import FileTopics
 from parkwing.streaming.common import RunOptions, query_name, run
 from parkwing.streaming.routing import device_stream, routed_schema, start_router
@@ -34,7 +35,7 @@ def write_outbox_batch(batch: DataFrame, batch_id: int, outbox_path: str,
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_id").parquet(outbox_path))
     if deliver is not None:
-        written = batch.sparkSession.read.parquet(f"{outbox_path}/batch_id={int(batch_id)}")
+        written = read_outbox(batch.sparkSession, outbox_path).where(F.col("batch_id") == int(batch_id)).drop("batch_id")
         written.foreachPartition(deliver)
 
 
@@ -51,9 +52,15 @@ def start_notifier(spark: SparkSession, routes: FileTopics, outbox_path: str, ch
             .trigger(**options.trigger()).queryName(query_name("notifier")).start())
 
 
+OUTBOX_SCHEMA = ("partition int, offset bigint, summons_number string, sender string, recipient string, "
+                 "subject string, html string, missing_fields array<string>, batch_id int")
+
+
 def read_outbox(spark: SparkSession, outbox_path: str) -> DataFrame:
-    """The outbox table, all micro-batches."""
-    return spark.read.parquet(outbox_path)
+    """The outbox table, all micro-batches; empty before the first alert."""
+    if not is_directory(spark, outbox_path):
+        return spark.createDataFrame([], OUTBOX_SCHEMA)
+    return spark.read.schema(OUTBOX_SCHEMA).parquet(outbox_path)
 
 
 def notify_alerts(spark: SparkSession, tables_dir: str, sender: str = "alerts@example.org",

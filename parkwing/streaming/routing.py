@@ -14,7 +14,7 @@ from parkwing.operators import messages as M
 from parkwing.session import configure, new_work_dir
 from parkwing.sources.tables import stream_table
 from parkwing.sources.topics import FileTopics
-from parkwing.streaming.common import DEFAULT_DEDUP_HORIZON, RunOptions, distinct_stream_records, query_name, run
+from parkwing.streaming.common import RunOptions, distinct_stream_records, query_name, run
 
 ROUTED_COLUMNS = ["partition", "offset", "timestamp", "key", "value", "reason", "topic"]
 
@@ -29,17 +29,17 @@ def routed_schema():
                            T.StructField("topic", T.StringType(), True)])
 
 
-def route_stream(stream: DataFrame, horizon: str = DEFAULT_DEDUP_HORIZON) -> DataFrame:
+def route_stream(stream: DataFrame) -> DataFrame:
     """The routing plan for a stream of device records (copies dropped)."""
-    return M.route_alerts(distinct_stream_records(stream, horizon)).select(*ROUTED_COLUMNS)
+    return M.route_alerts(distinct_stream_records(stream)).select(*ROUTED_COLUMNS)
 
 
 def start_router(spark: SparkSession, source: DataFrame, routes: FileTopics, checkpoint: str,
-                 options: RunOptions | None = None, horizon: str = DEFAULT_DEDUP_HORIZON):
+                 options: RunOptions | None = None):
     """Start the router: device records in, all routes out through one sink."""
     configure(spark)
     options = options or RunOptions()
-    return routes.publish_stream(route_stream(source, horizon), checkpoint, options.trigger(), query_name("router"))
+    return routes.publish_stream(route_stream(source), checkpoint, options.trigger(), query_name("router"))
 
 
 def device_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
