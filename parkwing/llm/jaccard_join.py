@@ -51,8 +51,8 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str
     share = min(1.0, 1.6 * (1 - percent / 100))
     points = materialize(docs.mapInArrow(_pointer(words, share), "doc_id long, point long, n int, low array<long>"),
                          "shingle-points")
-    sets = _suspects(docs, points, words, percent, share)
-    links = _join_regions(sets, _regions(sets, percent, share), percent)
+    sets = _suspects(docs, points, words, percent)
+    links = _join_regions(sets, _regions(sets, percent), percent)
     roots = connected_components(links)
     named = materialize(points.groupBy("point").agg(F.min("doc_id").alias("first")).join(
         roots.withColumnRenamed("id", "point"), "point", "left").withColumn("root", F.coalesce("root", "point")),
@@ -99,7 +99,7 @@ def fingerprint(hashes: np.ndarray) -> int:
     return int(np.asarray([total], np.uint64).view(np.int64)[0])
 
 
-def _suspects(docs: DataFrame, points: DataFrame, words: int, percent: int, share: float) -> DataFrame:
+def _suspects(docs: DataFrame, points: DataFrame, words: int, percent: int) -> DataFrame:
     """The shingle sets (point, n, hashes) that may have a partner.
 
     A partner lacks at most (100 - percent) % of a set's shingles, so a set with
@@ -126,28 +126,19 @@ def _suspects(docs: DataFrame, points: DataFrame, words: int, percent: int, shar
     return materialize(texts.mapInArrow(sets, "point long, n int, hashes array<long>"), "shingle-sets")
 
 
-def _regions(sets: DataFrame, percent: int, share: float) -> DataFrame:
-    """Regions (point, region, n) that hold both sides of every link.
+def _regions(sets: DataFrame, percent: int) -> DataFrame:
+    """Regions (point, region) that hold both sides of every link.
 
-    Shingles have one global order: those with low hashes by their frequency,
-    then the others by hash.  Partners share one of their first
-    (100 - percent) % + 1 shingles in it."""
-    prefix = F.floor(F.col("n") * (100 - percent) / 100) + 1
-
-    def unsigned(c):  # the order of unsigned numbers, as signed ones
-        return c.bitwiseXOR(F.lit(-(1 << 63)))
-
-    def is_low(c):
-        return unsigned(c) < F.lit(int(_below(share)) - (1 << 63))
-
-    low = F.size(F.filter("hashes", is_low))
-    heads = sets.select("point", "n", F.explode(F.slice("hashes", F.lit(1), F.greatest(low, prefix).cast("int")))
-                        .alias("shingle"))
-    counts = heads.groupBy("shingle").agg(F.count("*").alias("count"))
-    ranked = heads.join(counts, "shingle").withColumn(
-        "rank", F.row_number().over(Window.partitionBy("point").orderBy(
-            ~is_low(F.col("shingle")), F.when(is_low(F.col("shingle")), F.col("count")), unsigned(F.col("shingle")))))
-    shared = materialize(ranked.where((F.col("rank") <= prefix) & (F.col("count") > 1)).select("point", "shingle"),
+    With shingles in order of their frequency, partners share one of their first
+    (100 - percent) % + 1 shingles.  Those that no other set has come first and
+    are only counted."""
+    seen = sets.select("point", "n", F.explode("hashes").alias("shingle"))
+    counts = seen.groupBy("shingle").agg(F.count("*").alias("count")).where("count > 1")
+    by_point = Window.partitionBy("point")
+    ranked = seen.join(counts, "shingle").withColumns({
+        "own": F.col("n") - F.count("*").over(by_point),
+        "rank": F.row_number().over(by_point.orderBy("count", "shingle"))})
+    shared = materialize(ranked.where(f"rank + own <= floor(n * {100 - percent} / 100) + 1").select("point", "shingle"),
                          "shingle-heads")
     hubs = shared.groupBy("shingle").agg(F.min("point").alias("hub"))
     cells = connected_components(shared.join(hubs, "shingle").select(F.col("point").alias("a"), F.col("hub").alias("b")))
