@@ -12,7 +12,7 @@ without losing a pair:
 
 1. Equal shingle sets become one point, so copies are never compared.
 2. A document with more shingles of its own than a partner may lack is alone.
-   This needs only a count per shingle, over a fixed share of all hash values.
+   This needs only a count per shingle, over a share of all hash values.
 3. The rest, mostly true near copies, are put into one region when they share
    one of their rarest shingles; partners always do (prefix principle).
 """
@@ -48,8 +48,7 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str
     words.  Rows that repeat an id count as documents of their own.  A null id
     keeps its row; its component is the smallest id among its links, else null."""
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    share = min(1.0, 1.6 * (1 - percent / 100))
-    points = materialize(docs.mapInArrow(_pointer(words, share), "doc_id long, point long, n int, low array<long>"),
+    points = materialize(docs.mapInArrow(_pointer(words, percent), "doc_id long, point long, n int, counted array<long>"),
                          "shingle-points")
     sets = _suspects(docs, points, words, percent)
     links = _join_regions(sets, _regions(sets, percent), percent)
@@ -65,25 +64,25 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str
                       .alias("component_id"))
 
 
-def _below(share: float) -> np.uint64:
-    """The bound of the lowest ``share`` of all hash values."""
-    return np.uint64(min(share * 2.0**64, 2.0**64 - 2048))
+def _share(n, percent: int):
+    """The share of all hash values in which shingles of a set of ``n`` are counted.
 
+    Larger for small sets, of which a fixed share would hold too few to judge."""
+    return 1.4 * (1 - percent / 100) + 12 / n
 
-def _pointer(words: int, share: float):
-    """Per document: its set's fingerprint and size, and its hashes below ``share`` of their range."""
-    top = _below(share)
 
+def _pointer(words: int, percent: int):
+    """Per document: its set's fingerprint and size, and its hashes in the share that is counted."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            points, sizes, lows = [], [], []
+            points, sizes, counted = [], [], []
             for text in texts_of(batch.column(1)):
                 h = shingle_hashes(text, words)
                 points.append(fingerprint(h))
                 sizes.append(len(h))
-                lows.append(h[: np.searchsorted(h, top)])
+                counted.append(h[: np.searchsorted(h, np.uint64(min(1 - 2.0**-52, _share(max(1, len(h)), percent)) * 2.0**64))])
             yield pa.record_batch([batch.column(0), pa.array(points, pa.int64()), pa.array(sizes, pa.int32()),
-                                   _lists(lows)], ["doc_id", "point", "n", "low"])
+                                   _lists(counted)], ["doc_id", "point", "n", "counted"])
     return run
 
 
@@ -103,10 +102,14 @@ def _suspects(docs: DataFrame, points: DataFrame, words: int, percent: int) -> D
     """The shingle sets (point, n, hashes) that may have a partner.
 
     A partner lacks at most (100 - percent) % of a set's shingles, so a set with
-    more shingles that occur in no other set has none."""
-    seen = points.where("n > 0").select("point", F.explode("low").alias("shingle"))
-    own = seen.groupBy("shingle").agg(F.min("point").alias("point"), F.max("point").alias("other")).where(
-        "point = other").groupBy("point").agg(F.count("*").alias("own"))
+    more shingles that occur in no other set has none.  Only hashes are judged
+    that the largest possible partner counts as well."""
+    seen = points.where("n > 0").select("point", "n", F.explode("counted").alias("shingle"))
+    place = F.shiftrightunsigned("shingle", 11) / float(1 << 53)
+    largest = F.col("n") * (100 / percent * (1 + 1e-9))
+    own = seen.groupBy("shingle").agg(F.min("point").alias("point"), F.max("point").alias("other"), F.min("n").alias("n")).where(
+        (F.col("point") == F.col("other")) & (place < _share(largest, percent) - 1e-9)).groupBy("point").agg(
+        F.count("*").alias("own"))
     first = points.where("n > 0").groupBy("point").agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n"))
     picked = first.join(own, "point", "left").where(
         f"coalesce(own, 0) <= floor(n * {100 - percent} / 100)").select("doc_id", "point")
