@@ -14,10 +14,11 @@ import argparse
 import inspect
 from collections.abc import Callable
 
-from parkwing.plans import archive, messages, publish, raw, sessions, tickets
-from parkwing.streaming import archiver, flow, monitors, notifier, routing
+from parkwing.plans import archive, delivery, follow_up, history, messages, publish, raw, sessions, tickets
+from parkwing.streaming import archiver, flow, monitors, notifier, offenders, routing
 
-JOB_MODULES = [tickets, raw, messages, archive, publish, sessions, routing, archiver, notifier, flow, monitors]
+JOB_MODULES = [tickets, raw, messages, archive, publish, sessions, delivery, follow_up, history,
+               routing, archiver, notifier, flow, monitors, offenders]
 
 
 def jobs() -> dict[str, Callable]:

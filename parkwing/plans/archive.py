@@ -19,6 +19,7 @@ from parkwing.plans.messages import NOTIFY_TEXT
 from parkwing.session import configure, new_work_dir, shuffle_partitions
 from parkwing.sources import files
 from parkwing.sources.tables import read_table
+from parkwing.sources.versions import committed_versions, next_version, version_path
 
 ARCHIVE_COLUMNS = ["file_path", "line_no", *S.ARCHIVE_TEXT_FIELDS]
 
@@ -138,36 +139,12 @@ def latest_per_summons(lines: DataFrame) -> DataFrame:
     return latest.select("summons_number", *[F.col(f"_r.{c}") for c in MERGED_COLUMNS[1:]])
 
 
-def _versions(spark: SparkSession, table_path: str, committed: bool = True) -> list[int]:
-    """Version numbers under ``table_path``: committed ones (with ``_SUCCESS``) by
-    default, or every version folder, including those of writes that failed."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(table_path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return []
-    out = []
-    for st in fs.listStatus(hpath):
-        name = st.getPath().getName()
-        if not name.startswith("v="):
-            continue
-        if not committed or fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            out.append(int(name[2:]))
-    return sorted(out)
-
-
-def _next_version(spark: SparkSession, table_path: str) -> int:
-    """A version number no earlier write used, committed or not."""
-    every = _versions(spark, table_path, committed=False)
-    return (every[-1] + 1) if every else 1
-
-
 def read_merged(spark: SparkSession, table_path: str) -> DataFrame | None:
     """The newest committed version of a merged table, or None if there is none."""
-    versions = _versions(spark, table_path)
+    versions = committed_versions(spark, table_path)
     if not versions:
         return None
-    return spark.read.parquet(f"{table_path}/v={versions[-1]:08d}")
+    return spark.read.parquet(version_path(table_path, versions[-1]))
 
 
 def merge_latest(spark: SparkSession, table_path: str, lines: DataFrame) -> DataFrame:
@@ -183,8 +160,8 @@ def merge_latest(spark: SparkSession, table_path: str, lines: DataFrame) -> Data
         r = F.struct("source_file", "source_line", *[n for n, _, _ in MERGED_FIELDS])
         updates = (combined.groupBy("summons_number").agg(F.max(r).alias("_r"))
                    .select("summons_number", *[F.col(f"_r.{c}") for c in MERGED_COLUMNS[1:]]))
-    nxt = _next_version(spark, table_path)
-    updates.select(*MERGED_COLUMNS).write.mode("error").parquet(f"{table_path}/v={nxt:08d}")
+    nxt = next_version(spark, table_path)
+    updates.select(*MERGED_COLUMNS).write.mode("error").parquet(version_path(table_path, nxt))
     return read_merged(spark, table_path)
 
 
@@ -221,18 +198,18 @@ def archived_alerts(lines: DataFrame, sender: str, recipient: str, logo_url: str
 
 def append_to_outbox(spark: SparkSession, outbox_path: str, notes: DataFrame, key: str = "summons_number") -> None:
     """Append notifications whose key is not already in the outbox."""
-    versions = _versions(spark, outbox_path)
+    versions = committed_versions(spark, outbox_path)
     fresh = notes
     if versions:
-        existing = spark.read.parquet(*[f"{outbox_path}/v={v:08d}" for v in versions]).select(key)
+        existing = spark.read.parquet(*[version_path(outbox_path, v) for v in versions]).select(key)
         fresh = notes.join(existing.distinct(), key, "left_anti")
-    fresh.write.mode("error").parquet(f"{outbox_path}/v={_next_version(spark, outbox_path):08d}")
+    fresh.write.mode("error").parquet(version_path(outbox_path, next_version(spark, outbox_path)))
 
 
 def read_outbox(spark: SparkSession, outbox_path: str) -> DataFrame:
     """Every committed version of a versioned outbox."""
-    versions = _versions(spark, outbox_path)
-    return spark.read.parquet(*[f"{outbox_path}/v={v:08d}" for v in versions])
+    versions = committed_versions(spark, outbox_path)
+    return spark.read.parquet(*[version_path(outbox_path, v) for v in versions])
 
 
 def backfill_notifications_from_archive(spark: SparkSession, tables_dir: str,

@@ -163,17 +163,20 @@ def alerts_with_missing_fields(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def render_alert_messages(df: DataFrame, sender: str, recipient: str,
-                          logo_url: str = N.DEFAULT_LOGO, map_base: str = N.DEFAULT_MAP_BASE) -> DataFrame:
-    """Notifications for the alert records of ``df`` (batch or stream)."""
+                          logo_url: str = N.DEFAULT_LOGO, map_base: str = N.DEFAULT_MAP_BASE,
+                          keep: tuple[str, ...] = ()) -> DataFrame:
+    """Notifications for the alert records of ``df`` (batch or stream), with its columns ``keep``.
+
+    ``drone_id`` is the sending drone as the message writes it, null unless it is a string."""
     a = alert_records(df)
     m = F.col(J.PARSED)
     t = {k: J.as_text(J.get(m, w)) for k, w in NOTIFY_TEXT.items()}
     out = N.render_notification(a, sender, recipient, t["summons_number"], t["drone_id"],
                                 t["violation_code"], t["violation_time"], t["image_id"],
                                 t["latitude"], t["longitude"], logo_url, map_base)
-    return out.select("partition", "offset", t["summons_number"].alias("summons_number"),
+    return out.select(*keep, "partition", "offset", t["summons_number"].alias("summons_number"),
                       "sender", "recipient", "subject", "html",
-                      J.missing_keys(m).alias("missing_fields"))
+                      J.missing_keys(m).alias("missing_fields"), J.as_string(J.get(m, "DroneID")).alias("drone_id"))
 
 
 def dedupe_drone_messages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -77,12 +77,17 @@ class KafkaTopics:
     def subscribe(self, spark: SparkSession, topic: str, schema=None,
                   max_files_per_trigger: int | None = None, max_offsets_per_trigger: int | None = None) -> DataFrame:
         """Stream one topic from the earliest offset, as record columns with text key and value."""
-        reader = (spark.readStream.format("kafka")
-                  .option("kafka.bootstrap.servers", self.bootstrap_servers)
-                  .option("subscribe", topic).option("startingOffsets", "earliest")
-                  .options(**self.options))
+        reader = spark.readStream.format("kafka").option("subscribe", topic).option("startingOffsets", "earliest")
         if max_offsets_per_trigger:
             reader = reader.option("maxOffsetsPerTrigger", int(max_offsets_per_trigger))
+        return self._records(reader)
+
+    def read(self, spark: SparkSession, topic: str, schema=None) -> DataFrame:
+        """Batch read of one topic, from its first record to its last."""
+        return self._records(spark.read.format("kafka").option("subscribe", topic))
+
+    def _records(self, reader) -> DataFrame:
+        reader = reader.option("kafka.bootstrap.servers", self.bootstrap_servers).options(**self.options)
         return reader.load().select(
             "topic", "partition", "offset", "timestamp",
             F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"))

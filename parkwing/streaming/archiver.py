@@ -4,6 +4,7 @@ to uncompressed text files that roll at a record count (never on a timer)."""
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from parkwing import schema as S
 from parkwing.session import new_work_dir
@@ -15,11 +16,15 @@ from parkwing.streaming.routing import device_stream, routed_schema, start_route
 
 def start_archiver(spark: SparkSession, routes: FileTopics, archive_path: str, checkpoint: str,
                    max_records: int = 10_000, options: RunOptions | None = None,
-                   max_files_per_trigger: int | None = None):
-    """Stream the storage route into text files of at most ``max_records`` lines."""
+                   max_files_per_trigger: int | None = None, join_lines: bool = False):
+    """Stream the storage route into text files of at most ``max_records`` lines.
+
+    Line feeds may stand between the parts of a JSON message.  With ``join_lines``
+    they become spaces, which mean the same, so every message is one line."""
     options = options or RunOptions()
     stored = routes.subscribe(spark, S.STORAGE_TOPIC, routed_schema(), max_files_per_trigger)
-    return (stored.select("value").writeStream.format("text")
+    value = F.translate("value", "\n", " ").alias("value") if join_lines else "value"
+    return (stored.select(value).writeStream.format("text")
             .option("checkpointLocation", checkpoint)
             .option("maxRecordsPerFile", int(max_records))
             .option("compression", "none")

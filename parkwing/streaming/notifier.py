@@ -31,7 +31,7 @@ OUTBOX_COLUMNS = ["partition", "offset", "summons_number", "sender", "recipient"
 def write_outbox_batch(batch: DataFrame, batch_id: int, outbox_path: str,
                        deliver: Callable[[Iterable], None] | None = None) -> None:
     """Overwrite the outbox partition of one micro-batch, then run the delivery hook."""
-    (batch.select(*OUTBOX_COLUMNS).withColumn("batch_id", F.lit(int(batch_id)))
+    (batch.withColumn("batch_id", F.lit(int(batch_id)))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_id").parquet(outbox_path))
     if deliver is not None:
@@ -53,7 +53,7 @@ def start_notifier(spark: SparkSession, routes: FileTopics, outbox_path: str, ch
 
 
 OUTBOX_SCHEMA = ("partition int, offset bigint, summons_number string, sender string, recipient string, "
-                 "subject string, html string, missing_fields array<string>, batch_id int")
+                 "subject string, html string, missing_fields array<string>, drone_id string, batch_id int")
 
 
 def read_outbox(spark: SparkSession, outbox_path: str) -> DataFrame:
