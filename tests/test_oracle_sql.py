@@ -2,14 +2,15 @@
 
 import glob
 import os
+from pathlib import Path
 
 import duckdb
 import pytest
 
 from parkwing.plans import publish, raw, tickets
-from parkwing.plans.oracles import ORACLE_SQL
 from tests.compare import assert_same, rows_of
 
+SQL = {path.stem: path.read_text() for path in Path(tickets.__file__).parent.glob("*.sql")}
 JOBS = {
     "tickets_per_drone_daily": tickets.tickets_per_drone_daily,
     "violations_by_code": tickets.violations_by_code,
@@ -46,11 +47,11 @@ def duck_rows(d: str, sql: str) -> list[tuple]:
 
 
 def test_every_job_has_sql():
-    assert set(JOBS) == set(ORACLE_SQL)
+    assert set(JOBS) == set(SQL)
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
 @pytest.mark.parametrize("which", ["sf001", "odd_dir"])
 def test_job_matches_sql(spark, request, which, name):
     d = request.getfixturevalue(which)
-    assert_same(rows_of(JOBS[name](spark, d)), duck_rows(d, ORACLE_SQL[name]), name)
+    assert_same(rows_of(JOBS[name](spark, d)), duck_rows(d, SQL[name]), name)
