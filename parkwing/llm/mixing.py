@@ -10,9 +10,6 @@ from parkwing.operators.layout import materialize
 from parkwing.operators.ordering import running_total
 
 
-_CORRECTIONS = 2
-
-
 def source_targets(sizes: DataFrame, weights: tuple[float, ...], most: float, total: float = 1.0) -> DataFrame:
     """Add ``target`` to a table of (source, source_size), one row per source.
 
@@ -44,9 +41,9 @@ def mix(docs: DataFrame, size: Column, weights: tuple[float, ...] = (5, 2, 1), m
     size holds.  The rest of the target is a sample without replacement: each
     document has an inclusion probability (the ratio's fraction, times
     ``appeal`` if given), documents are ranked by the odds of a uniform draw over
-    the odds of inclusion, and the first are taken up to the size that is missing.
-    Then up to two more documents of a source are taken or left where that brings
-    it closer.
+    the odds of inclusion, and each in turn is taken if it fits into the size that
+    is still missing.  At last one document too many is taken where that brings
+    its source closer, so no document left out would.
 
     Returns one row per input row: the id column, ``size``, ``source``,
     ``source_size``, ``target`` and ``copies``.  Null sources are one source; null
@@ -64,22 +61,38 @@ def mix(docs: DataFrame, size: Column, weights: tuple[float, ...] = (5, 2, 1), m
     chance = F.least(F.greatest(F.col("missing") / F.greatest("source_size", F.lit(1)) * F.col("appeal"), F.lit(1e-9)),
                      F.lit(1 - 1e-9))
     u = F.greatest(uniform(seed, "mix", "id", "size", "source"), F.lit(1e-16))
-    ranked = running_total(drawn.withColumn("rank", u / (1 - u) * (1 - chance) / chance), ["source"],
-                           ["rank", "id", "size", "row"], "size", "before")
-    ranked = ranked.withColumn("extra", (F.col("size") > 0) & (F.col("before") + F.col("size") / 2 <= F.col("missing")))
-    for _ in range(_CORRECTIONS):
-        ranked = _closer(materialize(ranked, "ranked"))
+    drawn = materialize(drawn.withColumn("rank", u / (1 - u) * (1 - chance) / chance), "ranked")
+    ranked = _closer(materialize(drawn.join(_fitting(drawn), "row", "left").withColumn(
+        "extra", F.coalesce("extra", F.lit(False))), "filled"))
     return ranked.select(F.col("id").alias(id_col), "size", "source", "source_size", "target",
                       (F.col("whole") + F.col("extra").cast("int")).alias("copies"))
 
 
+def _fitting(drawn: DataFrame) -> DataFrame:
+    """The rows (row, extra) that fit into what their source misses, taken in order of rank.
+
+    A running total finds all rows up to the first that doesn't fit.  That one is
+    left out, and the rest is summed up anew for the gap that remains, until
+    nothing fits; gaps shrink fast, as each is smaller than the row left out."""
+    taken = drawn.select("row", F.lit(True).alias("extra")).limit(0)
+    rest = drawn.select("row", "id", "source", "size", "rank", F.col("missing").alias("gap"))
+    while not (rest := rest.where("size > 0 AND size <= gap")).isEmpty():
+        summed = running_total(rest, ["source"], ["rank", "id", "size", "row"], "size", "before")
+        summed = materialize(summed.withColumn("extra", F.col("before") + F.col("size") <= F.col("gap")), "summed")
+        taken = taken.union(summed.where("extra").select("row", "extra"))
+        filled = summed.where("extra").groupBy(F.col("source").alias("_source")).agg(F.sum("size").alias("_filled"))
+        rest = summed.where("NOT extra").join(F.broadcast(filled), F.col("source").eqNullSafe(F.col("_source"))).select(
+            "row", "id", "source", "size", "rank", (F.col("gap") - F.col("_filled")).alias("gap"))
+    return taken
+
+
 def _closer(ranked: DataFrame) -> DataFrame:
-    """Take or leave, in each source, the document whose size is nearest to what is missing or too much."""
+    """Take, in each source, the document whose size is nearest to what is missing, if that is closer than none."""
     gap = ranked.groupBy("source").agg((F.first("missing") - F.sum(F.when(F.col("extra"), F.col("size")).otherwise(0))).alias("gap"))
     gap = gap.withColumnRenamed("source", "_source")
-    off = F.abs(F.abs("gap") - F.col("size"))
-    swap = ranked.join(gap, F.col("source").eqNullSafe(F.col("_source"))).where(
-        (F.col("extra") == (F.col("gap") < 0)) & (off < F.abs("gap"))).groupBy("source").agg(
-        F.min_by("row", F.struct(off, F.col("rank"), F.col("row"))).alias("row")).select("row", F.lit(True).alias("_swap"))
-    return ranked.join(swap, "row", "left").withColumn(
-        "extra", F.col("extra") != F.coalesce("_swap", F.lit(False))).drop("_swap")
+    off = F.abs(F.col("gap") - F.col("size"))
+    more = ranked.join(gap, F.col("source").eqNullSafe(F.col("_source"))).where(
+        ~F.col("extra") & (off < F.col("gap"))).groupBy("source").agg(
+        F.min_by("row", F.struct(off, F.col("rank"), F.col("row"))).alias("row")).select("row", F.lit(True).alias("_more"))
+    return ranked.join(more, "row", "left").withColumn(
+        "extra", F.col("extra") | F.coalesce("_more", F.lit(False))).drop("_more")

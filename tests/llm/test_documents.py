@@ -172,6 +172,14 @@ def test_mix_meets_targets(spark):
     assert [r.copies for r in mixing.mix(table(spark, [None, ""]), queries.word_count(F.col("text"))).collect()] == [0, 0]
 
 
+@pytest.mark.parametrize("long", [20_000, 30_000])
+def test_mix_meets_targets_beside_a_long_document(spark, long):
+    docs = table(spark, ["w" * long] + ["w" * 100] * 1000 + ["w" * 1000] * 100, sources=["a"] * 1001 + ["b"] * 100)
+    first = F.when(F.col("doc_id") == 0, 9.0).otherwise(1.0)  # the long document is drawn early
+    rows = mixing.mix(docs, F.length("text"), weights=(1, 19), appeal=first).where("source = 'a'").collect()
+    assert rows[0].target < long and abs(sum(r.size * r.copies for r in rows) - rows[0].target) <= 50
+
+
 def test_shards(spark):
     ids = [None, 7, 7, -3, *range(100, 3000)]
     rows = sharding.assign_shards(spark.createDataFrame([(i, "x") for i in ids], "doc_id long, shard string"), 9).collect()
