@@ -114,7 +114,9 @@ class Tokenizer:
         kinds = {k: "".join(re.escape(chr(c)) for c in range(0x250) if regex.match(p, chr(c)))
                  for k, p in (("L", r"\p{L}"), ("N", r"\p{N}"), ("s", f"[{_SPACE}]"))}
         self.latin_words = re.compile(_WORDS.replace(r"\s", kinds["s"]).replace(r"\p{L}", kinds["L"]).replace(r"\p{N}", kinds["N"]))
-        self.beyond_latin = re.compile("[^\x00-ɏ]")
+        # Some Latin capitals, such as Ə, have small letters beyond the pattern's.
+        rising = "".join(chr(c) for c in range(0x250) if max(chr(c).lower()) > "ɏ")
+        self.beyond_latin = re.compile(f"[^\x00-ɏ]|[{rising}]")
         self.packed = _PackedWords(self)
         self.nfc = NFC()
 

@@ -106,6 +106,7 @@ def test_tokens_equal_the_library(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     library, rng = Library.from_file(path), random.Random(4)
     texts = [None, "", "aaaaaaaaaaaaa aaa", "<|endoftext|>Hi <|start", "ΑΣΣ İ ǅ", "a\x1cb\x85c\x00", "it's THEY'LL 12½³", "漢字 नमस्ते 😀😀", "xy" * 900]
+    texts += ["Əliyev said", *(f"{chr(c)}liyev a{chr(c)}" for c in range(0xC0, 0x250))]
     texts += ["".join(rng.choice("abehinorst 's1!é漢") for _ in range(80)) for _ in range(300)]
     got = bpe.encode_documents(table(spark, texts).withColumn("tokens", F.lit(1)), decoded=True).collect()
     for row in got:
