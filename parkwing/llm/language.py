@@ -5,6 +5,7 @@ and calibrated by a temperature."""
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -13,8 +14,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from parkwing.functions.draws import uniform
+
 SAMPLE_ROWS = 3_000
-"""Documents that the weights are fitted on, at most; n-gram statistics use all."""
+"""Documents that the weights are fitted on, about; n-gram statistics use all."""
+LANGUAGE_ROWS = 300
+"""Documents of each language among them, at least, or all it has."""
 BINS = 1 << 14
 _LETTER = re.compile(r"[^\W\d_]")
 _LOG = np.concatenate([[0.0], 1 + np.log(np.arange(1, 1 << 16))])
@@ -66,11 +71,15 @@ def softmax(z: np.ndarray) -> np.ndarray:
 
 def fit(rows: list[tuple[np.ndarray, np.ndarray, str]], idf: np.ndarray, l1: float = 0.02, l2: float = 0.05,
         rate: float = 3.0, passes: int = 4) -> LanguageModel:
-    """Fit the weights on (bins, counts, language) rows; a tenth sets the temperature."""
+    """Fit the weights on (bins, counts, language) rows; a tenth of each language sets the temperature."""
     names = sorted({name for _, _, name in rows})
     if not names:
         return LanguageModel([], idf, np.zeros((BINS, 1)))
-    held, learn = rows[::10], [r for i, r in enumerate(rows) if i % 10] or rows
+    seen, held, learn = Counter(), [], []
+    for row in rows:
+        seen[row[2]] += 1
+        (learn if seen[row[2]] % 10 else held).append(row)
+    held = held or learn
     z, n, w = (np.zeros((BINS, len(names))) for _ in range(3))
     for _ in range(passes):
         for bins, counts, name in learn:
@@ -112,12 +121,14 @@ def _seen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def learn_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
-                    rows: int = SAMPLE_ROWS) -> LanguageModel:
+                    rows: int = SAMPLE_ROWS, least: int = LANGUAGE_ROWS) -> LanguageModel:
     """Fit a model on documents with a language.
 
     Inverse document frequencies count all of them; the weights are fitted on
-    ``rows`` at most, the same on every run.  Rows with a null language are
-    ignored; without any language the model answers ``und``."""
+    about ``rows``, the same on every run.  A language with a share below ``least``
+    documents gets about that many, or all it has, so that rare ones are learned
+    too.  Rows with a null language are ignored; without any language the model
+    answers ``und``."""
     known = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"),
                         F.col(lang_col).alias("_lang")).where("_lang IS NOT NULL")
     seen = {r.bin: r.texts for r in known.select("_text").mapInArrow(_seen, "bin long, texts long")
@@ -126,12 +137,13 @@ def learn_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     idf = np.full(BINS, np.log(1 + total) + 1)
     if seen:
         idf[list(seen)] = np.log((1 + total) / (1 + np.array(list(seen.values())))) + 1
-    order = F.xxhash64("_id")
-    picked = known.select("_id").distinct().orderBy(order, "_id").limit(rows)
-    table = known.join(picked, "_id").select("_id", "_lang", _measured(F.col("_text")).alias("x")).toArrow()
+    known = known.withColumn("_key", F.xxhash64("_id", "_text"))
+    sizes = known.select("_lang", "_key").distinct().groupBy("_lang").agg(F.count("*").alias("_size"))
+    share = F.greatest(F.lit(least) / F.col("_size"), F.lit(rows / max(1, total)))
+    picked = known.join(F.broadcast(sizes), "_lang").where(uniform(0, "language", F.col("_key")) < share)
+    table = picked.dropDuplicates(["_lang", "_key"]).select("_key", "_lang", _measured(F.col("_text")).alias("x")).toArrow()
     sample = [(np.array(r["x"]["bins"]), np.array(r["x"]["counts"]), r["_lang"])
-              for r in sorted(table.to_pylist(), key=lambda r: (r["_id"] * 2654435761 % 4294967291, r["_lang"]))
-              if r["x"]["bins"]]
+              for r in sorted(table.to_pylist(), key=lambda r: (r["_key"], r["_lang"])) if r["x"]["bins"]]
     return fit(sample, idf)
 
 

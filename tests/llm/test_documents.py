@@ -152,6 +152,13 @@ def test_language_on_held_out_documents(spark, sf001):
     assert model.predict(None) == model.predict("12 !") == ("und", 0.0) and model.predict("word")[0] == "en"
 
 
+def test_rare_languages_are_learned(spark):
+    docs = table(spark, ["habari ya asubuhi"] * 3 + ["the weather of the week"] * 3000)
+    docs = docs.withColumn("lang", F.when(F.col("doc_id") < 3, "sw").otherwise("en"))
+    model = language.learn_languages(docs, rows=50)
+    assert [model.predict(t)[0] for t in ("habari ya asubuhi", "the week")] == ["sw", "en"]
+
+
 def test_mix_meets_targets(spark):
     rng = random.Random(6)
     sources = [rng.choice(["a", "a", "a", "b", "c", None]) for _ in range(2000)]
