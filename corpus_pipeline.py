@@ -25,15 +25,22 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return docs.where(quality.quality_score(model, F.col("text")) >= model.threshold)
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Documents with a number of their own (``_row``), as ids may be null or repeated."""
+    return materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+
+
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document, the one with the smallest id, of each group of near copies.
 
-    Of rows that repeat an id and belong to one group, one stays; documents
-    without words are copies of each other."""
-    classes = jaccard_join.near_copies(docs, words=5, percent=80)
-    empty = classes.where("n_shingles = 0").agg(F.min("doc_id").alias("doc_id"))
-    kept = classes.where("n_shingles > 0").select("component_id").union(empty).distinct().withColumnRenamed("component_id", "_kept")
-    return docs.join(kept, docs.doc_id.eqNullSafe(F.col("_kept")), "left_semi").dropDuplicates(["doc_id"])
+    Rows are told apart by number, so different texts stay even if their ids are
+    null or the same.  Documents without words are copies of each other."""
+    rows = _numbered(docs)
+    classes = jaccard_join.near_copies(rows, words=5, percent=80, id_col="_row")
+    group = F.when(F.col("n_shingles") > 0, F.col("component_id"))
+    kept = classes.join(rows.select("_row", "doc_id"), "_row").groupBy(group.alias("group")).agg(
+        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first")).select("first._row")
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,8 +51,9 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or drop documents so that the sources meet their target weights."""
-    copies = mixing.mix(docs, word_count(F.col("text"))).where("copies > 0").select(F.col("doc_id").alias("_id"), "copies")
-    return docs.join(copies, docs.doc_id.eqNullSafe(F.col("_id"))).withColumn(
+    rows = _numbered(docs)
+    copies = mixing.mix(rows, word_count(F.col("text")), row_col="_row").where("copies > 0").select("_row", "copies")
+    return rows.join(copies, "_row").withColumn(
         "_copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(*docs.columns)
 
 

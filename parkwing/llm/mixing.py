@@ -34,7 +34,8 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], most: float, to
 
 
 def mix(docs: DataFrame, size: Column, weights: tuple[float, ...] = (5, 2, 1), most: float = 3.0, seed: int = 11,
-        id_col: str = "doc_id", source_col: str = "source", appeal: Column | None = None) -> DataFrame:
+        id_col: str = "doc_id", source_col: str = "source", appeal: Column | None = None,
+        row_col: str | None = None) -> DataFrame:
     """How often each document enters a mix whose sources meet their targets.
 
     Every document gets the whole copies that its source's ratio of target to
@@ -46,12 +47,14 @@ def mix(docs: DataFrame, size: Column, weights: tuple[float, ...] = (5, 2, 1), m
     its source closer, so no document left out would.
 
     Returns one row per input row: the id column, ``size``, ``source``,
-    ``source_size``, ``target`` and ``copies``.  Null sources are one source; null
-    sizes count 0; reruns draw the same."""
+    ``source_size``, ``target`` and ``copies``; also ``row_col``, if given, a column
+    of numbers that tell rows apart where ids may not.  Null sources are one
+    source; null sizes count 0; reruns draw the same."""
     rows = docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"),
                        F.coalesce(size, F.lit(0)).cast("long").alias("size"),
-                       (F.lit(1.0) if appeal is None else appeal).cast("double").alias("appeal"))
-    rows = materialize(rows.withColumn("row", F.monotonically_increasing_id()), "sizes")
+                       (F.lit(1.0) if appeal is None else appeal).cast("double").alias("appeal"),
+                       *([F.col(row_col).alias("row")] if row_col else []))
+    rows = materialize(rows if row_col else rows.withColumn("row", F.monotonically_increasing_id()), "sizes")
     plan = source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")), weights, most)
     ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     plan = materialize(plan.withColumn("whole", F.floor(ratio + 1e-12)).withColumn(
@@ -65,7 +68,8 @@ def mix(docs: DataFrame, size: Column, weights: tuple[float, ...] = (5, 2, 1), m
     ranked = _closer(materialize(drawn.join(_fitting(drawn), "row", "left").withColumn(
         "extra", F.coalesce("extra", F.lit(False))), "filled"))
     return ranked.select(F.col("id").alias(id_col), "size", "source", "source_size", "target",
-                      (F.col("whole") + F.col("extra").cast("int")).alias("copies"))
+                      (F.col("whole") + F.col("extra").cast("int")).alias("copies"),
+                      *([F.col("row").alias(row_col)] if row_col else []))
 
 
 def _fitting(drawn: DataFrame) -> DataFrame:

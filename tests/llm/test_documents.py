@@ -208,6 +208,15 @@ def test_pipeline_stages(spark, odd_dir):
     assert corpus_pipeline.encode(spark, docs.limit(3), odd_dir).count() == 3
 
 
+def test_pipeline_keeps_documents_without_ids_of_their_own(spark, odd_dir):
+    texts = ["a b c d e f g", "h i j k l m n", "o p q r s t u", "v w x y z", "a b c d e f g", "h i j k l m n"]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in zip([None, None, 7, 7, 7, 3], texts)], SCHEMA)
+    kept = corpus_pipeline.drop_near_copies(spark, docs, odd_dir).collect()
+    assert sorted((r.doc_id, r.text) for r in kept) == [(3, texts[1]), (7, texts[0]), (7, texts[2]), (7, texts[3])]
+    mixed = corpus_pipeline.mix_sources(spark, docs, odd_dir).collect()  # one source keeps its size
+    assert sorted(r.text for r in mixed) == sorted(texts)
+
+
 def test_digests_of_an_empty_text(spark, work_dir):
     table(spark, [None]).write.parquet(f"{work_dir}/one/documents.parquet")
     empty = hashlib.sha256(b"").hexdigest()
