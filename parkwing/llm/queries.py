@@ -7,7 +7,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parkwing.llm import bpe, hamming_index, jaccard_join, language, mixing, quality, secrets, sharding, vector_join
+from parkwing.llm import (
+    bpe, collocations, hamming_index, jaccard_join, language, mixing, quality, secrets, sharding, vector_join)
 from parkwing.session import new_work_dir
 from parkwing.sources.tables import read_table
 
@@ -95,3 +96,8 @@ def document_shards(spark: SparkSession, tables_dir: str, shards: int = 40) -> D
         F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"))
     return sharding.assign_shards(docs, shards).select(
         "doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each language's 2,000 firmest phrases of two to four words that occur 30 times or more."""
+    return collocations.collocations(read_table(spark, tables_dir, "documents"))
