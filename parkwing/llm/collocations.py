@@ -62,8 +62,9 @@ def collocations(docs: DataFrame, least: int = 30, longest: int = 4, covered: in
     index = materialize(shards.select("shard", "tokens").join(known, "shard").mapInArrow(
         _indexer(longest), "shard long, ids array<long>, size long, bwt binary"), "phrase-index")
 
-    pairs = materialize(index.select("*", F.lit(None).cast(_INTERVALS).alias("alive")).mapInArrow(_extender(2), _FOUND), "phrase-pairs")
-    counts = _frequent(pairs, least)
+    # All pairs are listed twice, which costs less than keeping them.
+    pairs = index.select("*", F.lit(None).cast(_INTERVALS).alias("alive")).mapInArrow(_extender(2), _FOUND)
+    counts = materialize(_frequent(pairs, least), "phrase-pairs")
     if longest > 2:
         alive = pairs.join(counts, "words", "left_semi").groupBy("shard").agg(F.collect_list(F.struct("at", "size")).alias("alive"))
         counts = counts.union(_frequent(index.join(alive, "shard").mapInArrow(_extender(longest), _FOUND), least))
