@@ -117,14 +117,14 @@ def _number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _shards(held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    table = pa.Table.from_batches(held)
-    langs = table.column(0)
-    for lang in pc.unique(langs):
-        words, first = split_words(table.column(1).filter(pc.equal(langs, lang)).combine_chunks())
-        coded = words.dictionary_encode()
+    for lang in pc.unique(pa.chunked_array([batch.column(0) for batch in held])):
+        # Few texts at a time, as splitting takes many times their size.
+        split = [split_words(batch.column(1).filter(pc.equal(batch.column(0), lang))) for batch in held]
+        coded = pa.concat_arrays([words for words, _ in split]).dictionary_encode()
+        first = np.concatenate([begins for _, begins in split])
         numbers = coded.indices.to_numpy()
         tokens = np.zeros(len(numbers) + int(first.sum()) + 1, np.int32)
-        tokens[np.arange(len(numbers)) + np.cumsum(first)] = numbers + 1
+        tokens[np.arange(len(numbers), dtype=np.int32) + np.cumsum(first, dtype=np.int32)] = numbers + 1
         counts = np.bincount(numbers, minlength=len(coded.dictionary))
         yield pa.record_batch([pa.array([lang.as_py()]), _one_list(coded.dictionary.cast(pa.string())), _one_list(pa.array(counts)),
                                pa.array([_packed(tokens)], pa.binary())], ["lang", "words", "counts", "tokens"])
