@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from parkwing.operators.layout import materialize
 
-SHARD_BYTES = 24 << 20
+SHARD_BYTES = 12 << 20
 """Text that one index covers; a single longer text is a shard of its own."""
 
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -224,10 +224,10 @@ def extend_phrases(bwt: np.ndarray, pairs: list[np.ndarray] | None, longest: int
     ``pairs`` are the intervals of two-word phrases to go on from; without them
     the search starts from single words."""
     total = np.bincount(bwt) if len(bwt) else np.zeros(1, int)
-    first = np.repeat(np.arange(len(total)), total)
-    behind = np.argsort(bwt, kind="stable")  # row of the suffix without its first word
+    first = np.repeat(np.arange(len(total), dtype=np.int32), total)
+    behind = np.argsort(bwt, kind="stable").astype(np.int32)  # row of the suffix without its first word
     if pairs is None:
-        length, inside = 1, np.where(first > 0, first, -1)
+        length, inside = 1, np.where(first > 0, first, np.int32(-1))
     else:
         length, inside = 2, _labels(len(bwt), *pairs)
     while length < longest:
@@ -247,7 +247,10 @@ def extend_phrases(bwt: np.ndarray, pairs: list[np.ndarray] | None, longest: int
 
 def _labels(n: int, at: np.ndarray, size: np.ndarray) -> np.ndarray:
     """For each row the number of the interval that it lies in, or -1."""
-    label = np.full(n, -1)
-    rows = np.repeat(at - np.cumsum(size) + size, size) + np.arange(size.sum())
-    label[rows] = np.repeat(np.arange(len(at)), size)
+    change = np.zeros(n + 1, np.int32)
+    change[at + size] = -1
+    change[at] += 1  # an interval may begin where another ends
+    inside = np.cumsum(change[:-1], dtype=np.int32) > 0
+    label = np.full(n, -1, np.int32)
+    label[inside] = np.repeat(np.arange(len(at), dtype=np.int32), size)
     return label
