@@ -62,12 +62,14 @@ def collocations(docs: DataFrame, least: int = 30, longest: int = 4, covered: in
     index = materialize(shards.select("shard", "tokens").join(known, "shard").mapInArrow(
         _indexer(longest), "shard long, ids array<long>, size long, bwt binary"), "phrase-index")
 
-    # All pairs are listed twice, which costs less than keeping them.
     pairs = index.select("*", F.lit(None).cast(_INTERVALS).alias("alive")).mapInArrow(_extender(2), _FOUND)
-    counts = materialize(_frequent(pairs, least), "phrase-pairs")
+    # A pair has one row per shard, so its window stays small.
+    pairs = materialize(pairs.withColumn("a", F.sum("size").over(Window.partitionBy("words"))).where(F.col("a") >= least), "phrase-pairs")
+    counts = pairs.groupBy("words").agg(F.first("a").alias("a"))
     if longest > 2:
-        alive = pairs.join(counts, "words", "left_semi").groupBy("shard").agg(F.collect_list(F.struct("at", "size")).alias("alive"))
-        counts = counts.union(_frequent(index.join(alive, "shard").mapInArrow(_extender(longest), _FOUND), least))
+        alive = pairs.groupBy("shard").agg(F.collect_list(F.struct("at", "size")).alias("alive"))
+        longer = index.join(alive, "shard").mapInArrow(_extender(longest), _FOUND)
+        counts = counts.union(longer.groupBy("words").agg(F.sum("size").alias("a")).where(F.col("a") >= least))
     return _ranked(materialize(counts, "phrase-counts"), words, totals, covered, top)
 
 
@@ -75,10 +77,6 @@ _INTERVALS = "array<struct<at:int,size:int>>"
 _FOUND = "shard long, at int, size int, words array<long>"
 
 
-def _frequent(found: DataFrame, least: int) -> DataFrame:
-    return found.groupBy("words").agg(F.sum("size").alias("a")).where(F.col("a") >= least)
-
-
 def _ranked(counts: DataFrame, words: DataFrame, totals: DataFrame, covered: int, top: int) -> DataFrame:
     """Score phrases (word ids and count ``a``), leave out covered ones and name the best."""
     exact = "decimal(38,0)"
