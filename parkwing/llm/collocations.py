@@ -227,7 +227,8 @@ def extend_phrases(bwt: np.ndarray, pairs: list[np.ndarray] | None, longest: int
     if pairs is None:
         length, inside = 1, np.where(first > 0, first, np.int32(-1))
     else:
-        length, inside = 2, _labels(len(bwt), *pairs)
+        order = np.argsort(pairs[0])
+        length, inside = 2, _labels(len(bwt), *(p[order] for p in pairs))
     while length < longest:
         length += 1
         left = inside[behind]
@@ -244,7 +245,7 @@ def extend_phrases(bwt: np.ndarray, pairs: list[np.ndarray] | None, longest: int
 
 
 def _labels(n: int, at: np.ndarray, size: np.ndarray) -> np.ndarray:
-    """For each row the number of the interval that it lies in, or -1."""
+    """For each row the number of the interval that it lies in, or -1; intervals come in order."""
     change = np.zeros(n + 1, np.int32)
     change[at + size] = -1
     change[at] += 1  # an interval may begin where another ends
