@@ -80,6 +80,8 @@ def search(coder: Coder, unit: np.ndarray, ids: np.ndarray, asked: np.ndarray, a
             probed |= (bits <= coder.radius // parts)[:, where]
             apart += bits[:, where]
         other = asked_ids[at: at + 64, None] != ids
+        same, own = np.nonzero(~other)  # rows of one id may hold different vectors
+        other[same, own] = (asked[at + same] != unit[own]).any(axis=1)
         hits = probed & (apart <= coder.radius) & other
         for row in range(len(q)):
             found = np.flatnonzero(hits[row])
@@ -87,7 +89,7 @@ def search(coder: Coder, unit: np.ndarray, ids: np.ndarray, asked: np.ndarray, a
                 rest = np.flatnonzero(other[row])
                 reach = np.sort(apart[row, rest])[min(nearest, len(rest)) - 1] if len(rest) else 0
                 found = rest[apart[row, rest] <= reach]
-            score = unit[found] @ asked[at + row]
+            score = (unit[found] * asked[at + row]).sum(axis=1)  # unlike a matrix product, the same for equal vectors
             best = np.lexsort((ids[found], -score))[:nearest]
             out.append((np.full(len(best), at + row), ids[found[best]], score[best]))
     return tuple(np.concatenate(x) for x in zip(*out)) if out else (np.empty(0, int), np.empty(0, int), np.empty(0))
@@ -95,19 +97,20 @@ def search(coder: Coder, unit: np.ndarray, ids: np.ndarray, asked: np.ndarray, a
 
 def nearest_vectors(vectors: DataFrame, queries: DataFrame, nearest: int = 5, id_col: str = "vec_id",
                     vector_col: str = "embedding") -> DataFrame:
-    """For each row of ``queries`` its nearest rows of ``vectors`` by cosine, itself (by id) left out.
+    """For each row of ``queries`` its nearest rows of ``vectors`` by cosine, itself left out.
 
     Returns ``query_id``, ``rank`` (from 1, ties to the smaller id), the id column
     and ``score``.  Rows with a null id, and vectors that are null, zero or hold
-    null or non-finite components, take no part; of rows that repeat an id one
-    counts.  Queries and vectors meet in blocks of fixed size."""
+    null or non-finite components, take no part.  Rows that repeat an id with
+    another vector count as rows of their own; those that repeat both are the
+    query itself.  Other columns are ignored.  Queries and vectors meet in blocks of fixed size."""
     def clean(df: DataFrame) -> DataFrame:
         return df.select(F.col(id_col).alias("id"), F.col(vector_col).alias("vector")).where(
-            f"id IS NOT NULL AND {usable('vector')}").groupBy("id").agg(F.min("vector").alias("vector"))
+            f"id IS NOT NULL AND {usable('vector')}")
 
-    index, asked = clean(vectors), clean(queries)
+    index, asked = clean(vectors), clean(queries).distinct().withColumn("query", F.xxhash64("id", "vector"))
     sample = index.orderBy(F.xxhash64("id"), "id").limit(SAMPLE_ROWS).select("vector").toArrow()["vector"].combine_chunks()
-    result = "query_id long, id long, score double"
+    result = "query_id long, query long, id long, score double"
     if not len(sample):
         found = vectors.sparkSession.createDataFrame([], result)
     else:
@@ -119,11 +122,11 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, nearest: int = 5, id
 
         def run(left: pa.Table, right: pa.Table) -> pa.Table:
             if not len(left) or not len(right):
-                return pa.table({"query_id": pa.array([], pa.int64()), "id": pa.array([], pa.int64()), "score": pa.array([], pa.float64())})
+                return pa.table({"query_id": pa.array([], pa.int64()), "query": pa.array([], pa.int64()), "id": pa.array([], pa.int64()), "score": pa.array([], pa.float64())})
             (u, ids), (v, asked_ids) = ((units(t["vector"].combine_chunks()), t["id"].to_numpy()) for t in (left, right))
             row, found, score = search(coder, u, ids, v, asked_ids, nearest)
-            return pa.table({"query_id": asked_ids[row], "id": found, "score": score})
+            return pa.table({"query_id": asked_ids[row], "query": right["query"].to_numpy()[row], "id": found, "score": score})
         found = a.groupBy("i", "j").cogroup(b.groupBy("i", "j")).applyInArrow(run, result)
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
+    best = Window.partitionBy("query_id", "query").orderBy(F.desc("score"), "id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= nearest).select(
         "query_id", "rank", F.col("id").alias(id_col), "score")

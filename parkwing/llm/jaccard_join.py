@@ -48,7 +48,9 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str
     words.  Rows that repeat an id count as documents of their own.  A null id
     keeps its row; its component is the smallest id among its links, else null."""
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    points = materialize(docs.mapInArrow(_pointer(words, percent), "doc_id long, point long, n int, counted array<long>"),
+    # Texts are fetched again by id, those without one by their hash.
+    docs = docs.withColumn("key", F.coalesce("doc_id", F.xxhash64("text")))
+    points = materialize(docs.mapInArrow(_pointer(words, percent), "doc_id long, key long, point long, n int, counted array<long>"),
                          "shingle-points")
     sets = _suspects(docs, points, words, percent)
     links = _join_regions(sets, _regions(sets, percent), percent)
@@ -81,8 +83,8 @@ def _pointer(words: int, percent: int):
                 points.append(fingerprint(h))
                 sizes.append(len(h))
                 counted.append(h[: np.searchsorted(h, np.uint64(min(1 - 2.0**-52, _share(max(1, len(h)), percent)) * 2.0**64))])
-            yield pa.record_batch([batch.column(0), pa.array(points, pa.int64()), pa.array(sizes, pa.int32()),
-                                   _lists(counted)], ["doc_id", "point", "n", "counted"])
+            yield pa.record_batch([batch.column(0), batch.column(2), pa.array(points, pa.int64()), pa.array(sizes, pa.int32()),
+                                   _lists(counted)], ["doc_id", "key", "point", "n", "counted"])
     return run
 
 
@@ -110,17 +112,17 @@ def _suspects(docs: DataFrame, points: DataFrame, words: int, percent: int) -> D
     own = seen.groupBy("shingle").agg(F.min("point").alias("point"), F.max("point").alias("other"), F.min("n").alias("n")).where(
         (F.col("point") == F.col("other")) & (place < _share(largest, percent) - 1e-9)).groupBy("point").agg(
         F.count("*").alias("own"))
-    first = points.where("n > 0").groupBy("point").agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n"))
+    first = points.where("n > 0").groupBy("point").agg(F.min("key").alias("key"), F.first("n").alias("n"))
     picked = first.join(own, "point", "left").where(
-        f"coalesce(own, 0) <= floor(n * {100 - percent} / 100)").select("doc_id", "point")
-    texts = docs.join(picked, docs.doc_id.eqNullSafe(picked.doc_id)).select("point", "text")
+        f"coalesce(own, 0) <= floor(n * {100 - percent} / 100)").select("key", "point")
+    texts = docs.join(picked, "key").select("point", "text")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, len(batch), 1000):
                 part = batch.slice(at, 1000)
                 all_ = [shingle_hashes(t, words) for t in texts_of(part.column(1))]
-                # A repeated id may bring texts other than the one that was picked.
+                # A repeated key may bring texts other than the one that was picked.
                 mine = [h for h, p in zip(all_, part.column(0).to_pylist()) if fingerprint(h) == p]
                 yield pa.record_batch([pa.array([fingerprint(h) for h in mine], pa.int64()),
                                        pa.array([len(h) for h in mine], pa.int32()),
@@ -228,7 +230,7 @@ def _compare(sets: list[np.ndarray], sizes: np.ndarray, cell: np.ndarray, percen
     flat, owner = flat[order], owner[order]
     starts = np.flatnonzero(np.diff(flat, prepend=~flat[:1]))
     counts = np.diff(starts, append=len(flat))
-    common = np.zeros((m, m), np.float32)  # complete above the diagonal
+    common = np.zeros((m, m), np.int64)  # complete above the diagonal
     often = counts > max(8, m // 32)
     # Frequent shingles by matrix products, a slice of them at a time; rare ones pair by pair.
     wide = np.repeat(np.cumsum(often) - 1, counts)
@@ -238,7 +240,7 @@ def _compare(sets: list[np.ndarray], sizes: np.ndarray, cell: np.ndarray, percen
         here = slice(*np.searchsorted(column, [low, low + 1024]))
         table = np.zeros((m, min(1024, int(often.sum()) - low)), np.float32)
         table[row[here], column[here] - low] = 1
-        common += table @ table.T
+        common += (table @ table.T).astype(np.int64)
     for size in np.unique(counts[~often & (counts > 1)]):
         runs = starts[~often & (counts == size)]
         members = owner[runs[:, None] + np.arange(size)]

@@ -4,13 +4,13 @@ and calibrated by a temperature."""
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,14 +21,14 @@ SAMPLE_ROWS = 3_000
 LANGUAGE_ROWS = 300
 """Documents of each language among them, at least, or all it has."""
 BINS = 1 << 14
-_LETTER = re.compile(r"[^\W\d_]")
-_LOG = np.concatenate([[0.0], 1 + np.log(np.arange(1, 1 << 16))])
+_LETTER = regex.compile(r"\p{L}")
 
 
 def ngrams(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     """Hashed n-grams of one to three letters of the whole text: bins and counts.
 
-    Letters are lower-cased; anything else separates words."""
+    Latin letters and all characters from U+00C0 up form words and are
+    lower-cased; a text without a letter has none."""
     if not text or not _LETTER.search(text):
         return np.empty(0, np.int64), np.empty(0, np.int64)
     c = np.frombuffer(text.lower().encode("utf-32-le", "replace"), np.uint32)
@@ -42,7 +42,7 @@ def ngrams(text: str | None) -> tuple[np.ndarray, np.ndarray]:
 
 def weigh(bins: np.ndarray, counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
     """TF-IDF values of unit length."""
-    x = _LOG[np.minimum(counts, len(_LOG) - 1)] * idf[bins]
+    x = (1 + np.log(counts)) * idf[bins]
     return x / max(1e-12, np.sqrt(x @ x))
 
 

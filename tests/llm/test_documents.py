@@ -91,6 +91,20 @@ def expected_spans(text):
     return sorted(found)
 
 
+def test_near_copies_without_ids(spark):
+    texts = ["a b c d e f", "g h i j k l", "a b c d e f", None, "m"] * 3
+    docs = table(spark, texts).withColumn("doc_id", F.lit(None).cast("long"))
+    got = jaccard_join.near_copies(docs).collect()
+    assert sorted(r.n_shingles for r in got) == [0] * 3 + [1] * 3 + [2] * 9 and {r.component_id for r in got} == {None}
+
+
+def test_exact_ties_of_very_large_sets():
+    common, own = np.arange(720_009, dtype=np.uint64), np.arange(10**6, 10**6 + 80_001, dtype=np.uint64)
+    for more, linked in ((0, 1), (1, 0)):  # 720,009 of 800,010 shingles are 90 %, of 800,011 they aren't
+        sets = [common, np.concatenate([common, own, np.arange(10**7, 10**7 + more, dtype=np.uint64)])]
+        assert len(jaccard_join.link_sets(sets, 90)[0]) == linked
+
+
 def test_secrets_and_their_ledger(spark, work_dir):
     docs, ledger = table(spark, SECRETS), f"{work_dir}/ledger"
     for _ in range(2):  # the second run finds everything in the ledger
@@ -149,7 +163,7 @@ def test_language_on_held_out_documents(spark, sf001):
     model = language.learn_languages(table(spark, []))
     assert model.predict("word") == ("und", 0.0)
     model = language.learn_languages(table(spark, ["the word", "another"] * 3))
-    assert model.predict(None) == model.predict("12 !") == ("und", 0.0) and model.predict("word")[0] == "en"
+    assert {model.predict(t) for t in (None, "12 !", "½", "²³", "①")} == {("und", 0.0)} and model.predict("word")[0] == "en"
 
 
 def test_rare_languages_are_learned(spark):

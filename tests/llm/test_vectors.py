@@ -46,7 +46,7 @@ def test_nearest_vectors(spark, monkeypatch):
     ids, x = unit(good)
     hits = total = 0
     for i in np.flatnonzero(ids % 50 == 0):
-        score = x @ x[i]
+        score = (x * x[i]).sum(axis=1)
         score[i] = -9
         best = set(ids[np.lexsort((ids, -score))[:5]].tolist())
         mine = sorted((r for r in got if r.query_id == ids[i]), key=lambda r: r.rank)
@@ -64,3 +64,9 @@ def test_components(spark):
     got = {r.id: r.root for r in connected_components(spark.createDataFrame(chain, "a long, b long")).collect()}
     assert got == {i: 0 for i in range(41)} | {100: 90, 90: 90, 50: 50}
     assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
+
+
+def test_nearest_vectors_of_repeated_ids(spark):
+    df = spark.createDataFrame([(7, [1.0, 0.0]), (7, [0.9, 0.1]), (7, [1.0, 0.0]), (8, [0.0, 1.0]), (9, [1.0, 0.1])], "vec_id long, embedding array<float>")
+    got = hamming_index.nearest_vectors(df.withColumn("score", df.vec_id), df.where("vec_id = 7"), 2).collect()
+    assert sorted((r["rank"], r.vec_id, round(r.score, 3)) for r in got) == [(1, 9, 0.995), (1, 9, 1.0), (2, 7, 0.994), (2, 7, 0.994)]
