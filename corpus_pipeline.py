@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from parkwing.llm import bpe, jaccard_join, mixing, quality, secrets
 from parkwing.llm.queries import word_count
 from parkwing.operators.layout import materialize
+from parkwing.operators.ordering import dense_row_index
 from parkwing.session import new_work_dir
 from parkwing.sources.tables import read_table
 
@@ -26,8 +27,15 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
-    """Documents with a number of their own (``_row``), as ids may be null or repeated."""
-    return materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    """Documents with a number of their own (``_row``), as ids may be null or repeated.
+
+    Documents read straight from Parquet files are numbered by their place there;
+    others are written first."""
+    if docs._jdf.queryExecution().analyzed().nodeName() != "LogicalRelation":
+        docs = materialize(docs, "documents")
+    placed = docs.withColumns({"_path": F.col("_metadata.file_path"), "_place": F.col("_metadata.row_index")})
+    files = materialize(dense_row_index(placed.select("_path").distinct(), ["_path"], "_file"), "document-files")
+    return placed.join(files, "_path").withColumn("_row", F.shiftleft("_file", 40) + F.col("_place")).drop("_path", "_place", "_file")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

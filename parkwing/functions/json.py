@@ -21,8 +21,9 @@ def path(key: str) -> str:
     return "$['" + key.replace("\\", "\\\\").replace("'", "\\'") + "']"
 
 
-# Text values and nesting that a message may have.
-_PARSE_LIMITS = {"maxStringLen": str(2**31 - 1), "maxNestingDepth": "4000"}
+# Text values and nesting that a message may have, and no forms that JSON lacks ('a', NaN, Infinity).
+_PARSE_OPTIONS = {"maxStringLen": str(2**31 - 1), "maxNestingDepth": "4000",
+                  "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def parse(value: Column) -> Column:
@@ -31,7 +32,7 @@ def parse(value: Column) -> Column:
     JSON parsers stop at the end of the first value.  A hash of the text,
     written behind it, is read back only if nothing else follows the value."""
     sealed = F.concat(F.lit("["), value, F.lit(","), F.xxhash64(value).cast("string"), F.lit("]"))
-    return F.from_json(sealed, "variant", _PARSE_LIMITS)
+    return F.from_json(sealed, "variant", _PARSE_OPTIONS)
 
 
 def unsealed(value: Column, parsed: Column) -> Column:

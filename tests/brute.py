@@ -58,11 +58,15 @@ def records(d: str) -> list[dict]:
     return out
 
 
+def _not_json(name):
+    raise ValueError(name)
+
+
 def obj(v):
     if v is None:
         return None
     try:
-        x = json.loads(v)
+        x = json.loads(v, parse_constant=_not_json)
     except Exception:
         return None
     return x if isinstance(x, dict) else None

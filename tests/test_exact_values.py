@@ -33,6 +33,12 @@ def test_only_whole_json_values_are_messages(spark):
     assert [r.alert for r in rows] == [False] * len(bad) + [True] * len(good)
 
 
+def test_messages_in_forms_that_json_lacks(spark):
+    texts = ["{'Alert': 1}", '{"Alert": 1, "x": Infinity}', '{"Alert": 1, "x": -INF}', '{"Alert": NaN}', '{"Alert": 1}']
+    rows = messages.M.classify(spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, value string")).orderBy("i").collect()
+    assert [(r.reason, r.is_alert) for r in rows] == [("malformed", False)] * 4 + [(None, True)]
+
+
 def test_each_message_is_parsed_once(spark, sf001):
     plan = messages.alerts_to_send(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("from_json(") == 1
