@@ -77,11 +77,11 @@ def csv_write(df: DataFrame, path: str, mode: str = "error", max_records: int |
     writer.csv(path)
 
 
-def text_scan(spark: SparkSession, path: str) -> DataFrame:
+def text_scan(spark: SparkSession, path: str, recursive: bool = False) -> DataFrame:
     """Read text files, one row per line, into a column ``value``.
 
     Only a line feed ends a line; a carriage return belongs to the text."""
-    return spark.read.text(path, lineSep="\n")
+    return spark.read.text(path, lineSep="\n", recursiveFileLookup=recursive)
 
 
 def text_lines(spark: SparkSession, path: str, recursive: bool = True) -> DataFrame:

@@ -18,9 +18,8 @@ from parkwing.functions import json as J
 from parkwing.operators import notify as N
 from parkwing.operators.messages import merge_feeds
 from parkwing.session import new_work_dir
-from parkwing.sources.files import text_scan
 from parkwing.sources.topics import FileTopics, KafkaTopics
-from parkwing.streaming.archiver import start_archiver
+from parkwing.streaming.archiver import archived_lines, close_archive, start_archiver
 from parkwing.streaming.common import RunOptions, run
 from parkwing.streaming.notifier import read_outbox, start_notifier
 from parkwing.streaming.routing import device_stream, routed_schema, start_router
@@ -46,6 +45,7 @@ def start_alert_flow(spark: SparkSession, source: DataFrame, work: str, sender:
                               recipient, logo_url, map_base, deliver, options)
     if options.available_now:
         run(archiver)
+        close_archive(spark, f"{work}/archive", max_records)
         run(notifier)
     return [router, archiver, notifier]
 
@@ -54,7 +54,7 @@ def flow_summary(spark: SparkSession, work: str) -> DataFrame:
     """Rows in each sink of a flow: one row per route, the archive and the outbox."""
     routes = (FileTopics(f"{work}/routes").read(spark, schema=routed_schema())
               .groupBy(F.col("topic").alias("sink")).agg(F.count(F.lit(1)).alias("rows")))
-    archived = text_scan(spark, f"{work}/archive").agg(F.count(F.lit(1)).alias("rows")).select(
+    archived = archived_lines(spark, f"{work}/archive").agg(F.count(F.lit(1)).alias("rows")).select(
         F.lit("archive").alias("sink"), "rows")
     outbox = read_outbox(spark, f"{work}/outbox").agg(F.count(F.lit(1)).alias("rows")).select(
         F.lit("outbox").alias("sink"), "rows")
@@ -76,7 +76,7 @@ def messages_by_drone(spark: SparkSession, routes: FileTopics | KafkaTopics, wor
     The archive must hold one message per line."""
     topics = [routes.read(spark, topic, routed_schema()).select(F.lit(topic).alias("sink"), "value")
               for topic in (S.DEAD_LETTER_TOPIC, S.STORAGE_TOPIC, S.ALERT_TOPIC)]
-    texts = merge_feeds(*topics, text_scan(spark, f"{work}/archive").select(F.lit("archive").alias("sink"), "value"))
+    texts = merge_feeds(*topics, archived_lines(spark, f"{work}/archive").select(F.lit("archive").alias("sink"), "value"))
     held = J.with_parsed(texts).select("sink", J.as_string(J.get(F.col(J.PARSED), "DroneID")).alias("drone_id"))
     sent = read_outbox(spark, f"{work}/outbox").select(F.lit("outbox").alias("sink"), "drone_id")
     return held.union(sent).groupBy("sink", "drone_id").agg(F.count(F.lit(1)).alias("records"))

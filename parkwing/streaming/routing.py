@@ -14,7 +14,8 @@ from parkwing.operators import messages as M
 from parkwing.session import configure, new_work_dir
 from parkwing.sources.tables import stream_table
 from parkwing.sources.topics import FileTopics
-from parkwing.streaming.common import RunOptions, distinct_stream_records, query_name, run
+from parkwing.streaming.common import RunOptions, query_name, run
+from parkwing.streaming.copies import new_records
 
 ROUTED_COLUMNS = ["partition", "offset", "timestamp", "key", "value", "reason", "topic"]
 
@@ -31,7 +32,7 @@ def routed_schema():
 
 def route_stream(stream: DataFrame) -> DataFrame:
     """The routing plan for a stream of device records (copies dropped)."""
-    return M.route_alerts(distinct_stream_records(stream)).select(*ROUTED_COLUMNS)
+    return M.route_alerts(new_records(stream)).select(*ROUTED_COLUMNS)
 
 
 def start_router(spark: SparkSession, source: DataFrame, routes: FileTopics, checkpoint: str,

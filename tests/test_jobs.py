@@ -174,7 +174,8 @@ def test_archive_storage_messages_caps_files(spark, odd_dir, work_dir):
     work = f"{work_dir}/archiving"
     out = archiver.archive_storage_messages(spark, odd_dir, max_records=300, work_dir=work)
     assert Counter(r[0] for r in out.collect()) == Counter(stored_values(odd_dir))
-    parts = [p for p in glob.glob(f"{work}/archive/*") if not os.path.basename(p).startswith(("_", "."))]
+    parts = glob.glob(f"{work}/archive/**/part-*", recursive=True)
+    parts = [p for p in parts if "_packed" not in p]
     counts = [sum(1 for _ in open(p, encoding="utf-8")) for p in parts]
     assert max(counts) <= 300 and sum(counts) == len(stored_values(odd_dir))
     again = archiver.archive_storage_messages(spark, odd_dir, max_records=300, work_dir=work)
