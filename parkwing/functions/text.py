@@ -36,6 +36,12 @@ def hour_of_day(c: Column) -> Column:
     return F.when(F.coalesce(valid, F.lit(False)), hour)
 
 
+def minute_of_day(c: Column) -> Column:
+    """Minute 0-1439 of a strict ``hhmmA``/``hhmmP`` time (either case); null when invalid."""
+    hour = hour_of_day(c)
+    return F.when(hour.isNotNull(), hour * 60 + F.substring(c, 3, 2).try_cast("int"))
+
+
 def us_date(c: Column) -> Column:
     """A real calendar date written ``MM/DD/YYYY``; null for anything else."""
     ok = F.coalesce(c.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"), F.lit(False))

@@ -86,6 +86,9 @@ def _text_to(c: Column, sql_type: str) -> tuple[Column, Column]:
     blank = t.isNull() | (t == "")
     if sql_type == "double":
         value = F.when(t.rlike(_DECIMAL), t.try_cast("double"))
+        # Texts with more digits than a double tells apart, or out of its range, don't come back equal.
+        exact = "decimal(38,18)"
+        value = F.when(F.coalesce(value.try_cast(exact) == t.try_cast(exact), F.lit(False)), value)
     else:
         value = F.when(t.rlike(_WHOLE), t.try_cast("decimal(38,0)").try_cast(sql_type))
     failed = ~blank & value.isNull()
@@ -111,3 +114,38 @@ def conform_schema(df: DataFrame, fields: list[tuple[str, str]],
             cols.append(value.cast(sql_type).alias(column))
             fails.append(F.when(failed, F.lit(column)))
     return df.select(*cols, F.array_compact(F.array(*fails)).cast("array<string>").alias(name))
+
+
+_NO_LEADING_ZERO = "(0|[1-9][0-9]*)"
+
+
+def narrowest_types(df: DataFrame) -> DataFrame:
+    """For each text column the narrowest type that holds its values without loss, in one pass.
+
+    Returns ``column_name``, ``data_type`` (INT, BIGINT, DOUBLE or STRING), ``filled``
+    (values that are neither null nor empty) and ``not_numeric`` (those that aren't
+    numbers).  Only plain forms are numbers: ``0752``, ``+5`` and ``1e5`` stay
+    text, and so do numbers of more than 15 digits with a decimal point among them."""
+    def facts(c: str) -> list[Column]:
+        v = F.nullif(F.col(f"`{c}`"), F.lit(""))
+        whole = v.rlike(r"^(0|-?[1-9][0-9]*)\z")
+        number = whole | v.rlike(rf"^-?{_NO_LEADING_ZERO}\.[0-9]+\z")
+        short = number & (F.length(F.regexp_replace(v, "[.-]", "")) <= 15)
+        counts = {"filled": v.isNotNull(), "int": whole & v.try_cast("int").isNotNull(), "bigint": whole & v.try_cast("bigint").isNotNull(),
+                  "double": short, "number": number}
+        return [F.count_if(test).alias(name) for name, test in counts.items()]
+    one = df.agg(*[fact.alias(f"{i}_{k}") for i, c in enumerate(df.columns) for k, fact in enumerate(facts(c))])
+    rows = F.array(*[F.struct(F.lit(c).alias("column_name"), *[F.col(f"{i}_{k}").alias(name) for k, name in enumerate(
+        ("filled", "ints", "bigints", "doubles", "numbers"))]) for i, c in enumerate(df.columns)])
+    fits = F.when(F.col("filled") == 0, "STRING")
+    for held, name in (("ints", "INT"), ("bigints", "BIGINT"), ("doubles", "DOUBLE")):
+        fits = fits.when(F.col(held) == F.col("filled"), name)
+    return one.select(F.inline(rows)).select("column_name", fits.otherwise("STRING").alias("data_type"), "filled",
+                                             (F.col("filled") - F.col("numbers")).alias("not_numeric"))
+
+
+def with_narrowest_types(df: DataFrame, types: DataFrame) -> DataFrame:
+    """Text columns converted to the types that ``narrowest_types`` found; empty text becomes null in numbers only."""
+    found = {r.column_name: r.data_type for r in types.collect()}  # one row per column
+    return df.select(*[F.col(f"`{c}`") if found[c] == "STRING" else F.nullif(F.col(f"`{c}`"), F.lit("")).cast(found[c]).alias(c)
+                       for c in df.columns])

@@ -15,6 +15,7 @@ from parkwing import schema as S
 from parkwing.functions import json as J
 from parkwing.operators import messages as M
 from parkwing.operators import notify as N
+from parkwing.operators.layout import materialize
 from parkwing.plans.messages import NOTIFY_TEXT
 from parkwing.session import configure, new_work_dir, shuffle_partitions
 from parkwing.sources import files
@@ -223,3 +224,19 @@ def backfill_notifications_from_archive(spark: SparkSession, tables_dir: str,
     append_to_outbox(spark, path, notes)
     return read_outbox(spark, path).select("summons_number", "sender", "recipient", "subject", "html",
                                            "missing_fields")
+
+
+def repair_archive(spark: SparkSession, tables_dir: str, max_records: int = 10_000, out_path: str | None = None) -> DataFrame:
+    """Write a whole archive: every stored message of the topic and the old archive once.
+
+    Line feeds in a message become spaces, so that it is one line; cut-off lines,
+    empty ones and repeats are left out.  ``added`` tells the messages that the old
+    archive lacked.  The new files go to a folder of their own, and the old archive
+    stays as it is."""
+    texts = archive(spark, tables_dir).select("value", F.lit(True).alias("archived")).union(
+        read_table(spark, tables_dir, "drone_messages", S.message_schema()).select("value", F.lit(False)))
+    stored = M.classify(texts).where("reason IS NULL").groupBy(F.translate("value", "\n", " ").alias("value")).agg(
+        (~F.max("archived")).alias("added"))
+    whole = materialize(stored, "repaired-archive")
+    files.text_write(whole.select("value"), out_path or new_work_dir(spark, "archive"), "error", max_records)
+    return whole

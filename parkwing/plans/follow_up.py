@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parkwing.functions import json as J
-from parkwing.functions.text import normalized_key, us_date
+from parkwing.functions.text import minute_of_day, normalized_key, us_date
 from parkwing.operators import messages as M
 from parkwing.operators.layout import materialize
+from parkwing.operators.ordering import with_previous
 from parkwing.plans.archive import append_to_outbox
 from parkwing.plans.messages import archive_lines, messages, narrow_records, render_alert_messages
 from parkwing.plans.raw import raw
@@ -31,6 +32,41 @@ def plates_on_several_vehicles(spark: SparkSession, tables_dir: str) -> DataFram
     return groups.where(F.size("makes") >= 2)
 
 
+def double_tickets(spark: SparkSession, tables_dir: str, max_hours: int = 24) -> DataFrame:
+    """Tickets of a vehicle for the same violation at most ``max_hours`` after the one before.
+
+    Re-issued tickets count once, at their earliest time; rows without a real
+    date and time, plate, state or code are left out."""
+    minute = F.unix_date(us_date(F.col("issue_date"))).cast("long") * 1440 + minute_of_day(F.col("violation_time"))
+    vehicle = {"plate": "plate_id", "state": "registration_state", "code": "violation_code"}
+    rows = raw(spark, tables_dir).select(*[normalized_key(F.col(c)).alias(name) for name, c in vehicle.items()], "summons_number",
+                                         minute.alias("minute")).dropna()
+    tickets = rows.groupBy(*vehicle, "summons_number").agg(F.min("minute").alias("minute"))
+    tickets = tickets.select(*vehicle, F.struct("minute", "summons_number").alias("ticket"))
+    apart = F.col("ticket.minute") - F.col("earlier.minute")
+    return with_previous(tickets, list(vehicle), "ticket", "earlier").where(apart <= max_hours * 60).select(
+        *vehicle, "ticket.summons_number", F.col("earlier.summons_number").alias("earlier_summons"), apart.alias("minutes"))
+
+
+def misread_plates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of plates of one state that differ in one character, with their tickets.
+
+    Such plates are equal once that character is left out, so each plate is
+    looked up by its parts before and behind every position."""
+    rows = raw(spark, tables_dir).select(
+        normalized_key(F.col("registration_state")).alias("state"), normalized_key(F.col("plate_id")).alias("plate"),
+        normalized_key(F.col("vehicle_make")).alias("make"), "summons_number").where("state IS NOT NULL AND plate IS NOT NULL")
+    per_summons = rows.groupBy("state", "plate", "summons_number").agg(F.collect_set("make").alias("makes"))
+    plates = materialize(per_summons.groupBy("state", "plate").agg(
+        F.count("summons_number").alias("tickets"), F.array_distinct(F.flatten(F.collect_set("makes"))).alias("makes")), "plates")
+    at = F.explode(F.sequence(F.lit(1), F.length("plate")))
+    parts = plates.select("*", at.alias("at")).select("state", "plate", "tickets", "makes", F.substring("plate", F.lit(1), F.col("at") - 1).alias("head"),
+                                                      F.substring("plate", F.col("at") + 1, F.length("plate")).alias("tail"))
+    other = parts.withColumnsRenamed({"plate": "other_plate", "tickets": "other_tickets", "makes": "other_makes"})
+    return parts.join(other, ["state", "head", "tail"]).where("plate < other_plate").select(
+        "state", "plate", "other_plate", "tickets", "other_tickets", F.arrays_overlap("makes", "other_makes").alias("same_make"))
+
+
 def plate_of(parsed: F.Column) -> F.Column:
     """The message's plate, trimmed and upper-cased; null if absent, empty or not a string."""
     return normalized_key(J.as_string(J.get(parsed, "Plate ID")))

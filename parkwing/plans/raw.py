@@ -9,6 +9,7 @@ from parkwing import schema as S
 from parkwing.functions.text import strip_ws, us_date
 from parkwing.operators import columns as C
 from parkwing.operators import sampling as R
+from parkwing.operators.layout import materialize
 from parkwing.operators.ordering import dense_row_index
 from parkwing.plans.tickets import DEFAULT_IMAGES
 from parkwing.session import new_work_dir
@@ -154,9 +155,9 @@ def raw_duplicate_summons(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # Form each raw column must have to count as valid (after trimming).
-_WHOLE = r"^[+-]?[0-9]+$"
-_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-_TIME = r"^(0[1-9]|1[0-2])[0-5][0-9][AP]$"
+_WHOLE = r"^[+-]?[0-9]+\z"
+_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+_TIME = r"^(0[1-9]|1[0-2])[0-5][0-9][AP]\z"
 RAW_FORMS = {
     "summons_number": _WHOLE, "violation_code": _WHOLE, "vehicle_expiration_date": _WHOLE,
     "issuer_precinct": _WHOLE, "vehicle_year": _DECIMAL, "latitude": _DECIMAL,
@@ -211,3 +212,11 @@ def tickets_vs_raw_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (unmatched.join(known.withColumn("_known", F.lit(True)), "_s", "left")
             .select("row_id", "summons_number",
                     F.when(F.col("_known"), "changed").otherwise("absent").alias("reason")))
+
+
+def infer_raw_types(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
+    """Find the narrowest lossless type of each raw column and write the export as a table of these types."""
+    rows = raw(spark, tables_dir)
+    types = materialize(C.narrowest_types(rows), "raw-types")
+    C.with_narrowest_types(rows, types).write.mode("error").parquet(out_path or new_work_dir(spark, "typed-violations"))
+    return types

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from parkwing.operators.columns import narrowest_types, with_narrowest_types
+
 # Writer options that keep text byte-exact: no white-space trimming, quotes
 # doubled rather than backslash-escaped, empty text written as "" and null as
 # nothing at all.
@@ -50,18 +52,15 @@ def csv_scan(spark: SparkSession, path: str, schema: StructType | None = None,
     Without ``schema`` every column is text named by its header (a blank
     header cell becomes ``_c0``).  With ``schema`` its fields are bound to the
     header by *name*; columns the schema does not list are ignored and listed
-    fields missing from the file come back null.  ``infer=True`` asks Spark to
-    guess types, which damages codes such as ``0752`` and is off by default.
+    fields missing from the file come back null.  ``infer=True`` reads the files
+    once more to find types that lose nothing: codes such as ``0752`` stay text.
     Set ``multi_line=False`` for files whose values hold no line breaks: large
     files are then split over tasks.
     """
     reader = spark.read.options(**CSV_READ_OPTIONS).option("multiLine", multi_line)
-    if infer:
-        df = reader.option("inferSchema", "true").csv(path)
-    else:
-        df = reader.option("inferSchema", "false").csv(path)
+    df = reader.option("inferSchema", "false").csv(path)
     if schema is None:
-        return df
+        return with_narrowest_types(df, narrowest_types(df)) if infer else df
     present = set(df.columns)
     return df.select(*[
         (F.col(f"`{f.name}`") if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)
