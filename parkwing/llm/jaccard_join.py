@@ -113,8 +113,9 @@ def _suspects(docs: DataFrame, points: DataFrame, words: int, percent: int) -> D
         (F.col("point") == F.col("other")) & (place < _share(largest, percent) - 1e-9)).groupBy("point").agg(
         F.count("*").alias("own"))
     first = points.where("n > 0").groupBy("point").agg(F.min("key").alias("key"), F.first("n").alias("n"))
-    picked = first.join(own, "point", "left").where(
-        f"coalesce(own, 0) <= floor(n * {100 - percent} / 100)").select("key", "point")
+    # Written first, so that Spark knows its size before it decides how to fetch the texts.
+    picked = materialize(first.join(own, "point", "left").where(
+        f"coalesce(own, 0) <= floor(n * {100 - percent} / 100)").select("key", "point"), "shingle-suspects")
     texts = docs.join(picked, "key").select("point", "text")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
