@@ -48,6 +48,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     group = F.when(F.col("n_shingles") > 0, F.col("component_id"))
     kept = classes.join(rows.select("_row", "doc_id"), "_row").groupBy(group.alias("group")).agg(
         F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first")).select("first._row")
+    # Written first, so that Spark knows its size before it decides how to fetch the texts.
+    kept = materialize(kept, "kept-documents")
     return rows.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
