@@ -157,17 +157,23 @@ def preview_rows(df: DataFrame, order_by: Sequence[str | Column], n: int = 5) ->
 
 def replay_schedule(df: DataFrame, devices: DataFrame, key: str = "drone_id",
                     order_by: Sequence[str] = ("row_id",), interval_col: str = "send_interval_ms",
-                    start: str | None = None) -> DataFrame:
+                    start: str | None = None, begun: DataFrame | None = None) -> DataFrame:
     """When each listed device emits each of its rows: the first at once, then one per interval.
 
     Adds ``emit_offset_ms`` (and ``emit_at`` when ``start`` is given; give it
     with a zone offset, such as ``2024-03-01T00:00:00Z``, or it is read in the
     session time zone).  Rows of unlisted devices are dropped; feeds of
-    different devices are independent."""
+    different devices are independent.  ``begun`` (``drone_id, next_offset_ms``, a
+    row per device) lets schedules go on from there instead of from 0."""
     reg = devices.select(F.col("drone_id").alias("_dev"), F.col(interval_col).alias("_iv"))
+    if begun is not None:
+        reg = reg.join(begun.select(F.col("drone_id").alias("_dev"), F.col("next_offset_ms").alias("_from")), "_dev", "left")
+    else:
+        reg = reg.withColumn("_from", F.lit(0))
     listed = df.join(reg, F.col(key) == F.col("_dev"), "inner").drop("_dev")
     indexed = group_row_index(listed, [key], list(order_by), "_k")
-    out = indexed.withColumn("emit_offset_ms", (F.col("_k") * F.col("_iv")).cast("bigint")).drop("_k", "_iv")
+    out = indexed.withColumn("emit_offset_ms", (
+        F.coalesce("_from", F.lit(0)) + F.col("_k") * F.col("_iv")).cast("bigint")).drop("_k", "_iv", "_from")
     if start is not None:
         out = out.withColumn("emit_at", F.timestamp_millis(
             F.unix_millis(F.lit(start).cast("timestamp")) + F.col("emit_offset_ms")))

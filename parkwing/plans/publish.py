@@ -44,8 +44,12 @@ def feed_messages(valid: DataFrame, registry: DataFrame, key: str = "key",
 
 
 def _not_in(rows: DataFrame, written: DataFrame) -> DataFrame:
-    """Rows whose ``row_id`` is not among those written before."""
-    return rows.join(written.select("row_id").distinct(), "row_id", "left_anti").select(*rows.columns)
+    """Rows whose ``row_id`` is not among those written before; rows without one are told apart by all their values."""
+    content = F.when(F.col("row_id").isNull(), F.xxhash64(*rows.columns))
+    new = rows.withColumn("_content", content)
+    old = written.select(F.col("row_id").alias("_old_id"), content.alias("_old_content")).distinct()
+    same = F.col("row_id").eqNullSafe(F.col("_old_id")) & F.col("_content").eqNullSafe(F.col("_old_content"))
+    return new.join(old, same, "left_anti").select(*rows.columns)
 
 
 def publish_drone_feeds(spark: SparkSession, tables_dir: str, key: str = "key",

@@ -9,11 +9,12 @@ doubled rather than backslash-escaped, empty text distinct from null.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from parkwing.operators.columns import narrowest_types, with_narrowest_types
+from parkwing.operators.layout import materialize
 
 # Writer options that keep text byte-exact: no white-space trimming, quotes
 # doubled rather than backslash-escaped, empty text written as "" and null as
@@ -86,18 +87,32 @@ def text_scan(spark: SparkSession, path: str, recursive: bool = False) -> DataFr
 def text_lines(spark: SparkSession, path: str, recursive: bool = True) -> DataFrame:
     """Read text files as ``file_path, line_no, value`` with 1-based line numbers.
 
-    Lines are read as usual (large files are split across tasks).  Each line
-    is stamped with its file, the start of its split and its position in the
-    split, which together give the line's order in its file; the lines of
-    each file are then numbered with the skew-safe ``group_row_index``, so a
-    file of any size is numbered without being held in one task."""
-    from parkwing.operators.ordering import group_row_index
-    lines = spark.read.text(path, recursiveFileLookup=recursive, lineSep="\n")
-    stamped = lines.select(F.col("_metadata.file_path").alias("file_path"),
-                           F.col("_metadata.file_block_start").alias("_split"),
-                           F.monotonically_increasing_id().alias("_pos"), "value")
-    numbered = group_row_index(stamped, ["file_path"], ["_split", "_pos"], "_i")
-    return numbered.select("file_path", (F.col("_i") + 1).cast("bigint").alias("line_no"), "value")
+    Large files are split over tasks, and no task needs a whole file."""
+    return number_lines(with_splits(text_scan(spark, path, recursive)))
+
+
+def with_splits(lines: DataFrame) -> DataFrame:
+    """Lines of text files with their file and the start of the split they were read in."""
+    return lines.select(F.col("_metadata.file_path").alias("file_path"),
+                        F.col("_metadata.file_block_start").alias("_split"), "value")
+
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Number the lines of whole files (``with_splits``): ``file_path, line_no, value``.
+
+    A task reads the lines of a split in order, so a line's place in its split
+    and the number of lines in earlier splits of the file give its number.
+    Lines stay where they were read; only counts, one for each split, are
+    shuffled.  The stamped lines are written once, because another scan of the
+    files might split them differently."""
+    stamped = materialize(lines.withColumn("_at", F.monotonically_increasing_id()), "lines")
+    splits = stamped.groupBy("file_path", "_split").agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("file_path").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    shift = F.coalesce(F.sum("_n").over(earlier), F.lit(0)) + 1 - F.col("_first")
+    # Written first, the counts have a known size: Spark broadcasts them below its threshold.
+    shifts = materialize(splits.select("file_path", "_split", shift.alias("_shift")), "line-counts")
+    return stamped.join(shifts, ["file_path", "_split"]).select(
+        "file_path", (F.col("_at") + F.col("_shift")).cast("bigint").alias("line_no"), "value")
 
 
 def text_write(df: DataFrame, path: str, mode: str = "error", max_records: int | None = None) -> None:

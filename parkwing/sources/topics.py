@@ -16,13 +16,20 @@ from pyspark.sql import functions as F
 
 @dataclass
 class FileTopics:
-    """Topics as a Parquet folder partitioned by ``topic``."""
+    """Topics as a Parquet folder partitioned by ``topic``.
+
+    ``file_records`` is the most records a published file holds.  Subscribers
+    take whole files, so it is what lets them limit the records of a batch."""
 
     root: str
+    file_records: int | None = None
+
+    def _limited(self, writer):
+        return writer.option("maxRecordsPerFile", int(self.file_records)) if self.file_records else writer
 
     def publish(self, df: DataFrame, mode: str = "append") -> None:
         """Write messages (with a ``topic`` column) as a batch."""
-        df.write.mode(mode).partitionBy("topic").parquet(self.root)
+        self._limited(df.write.mode(mode).partitionBy("topic")).parquet(self.root)
 
     def publish_stream(self, df: DataFrame, checkpoint: str, trigger: dict | None = None,
                        query_name: str | None = None):
@@ -32,7 +39,7 @@ class FileTopics:
                   .trigger(**(trigger or {"availableNow": True})))
         if query_name:
             writer = writer.queryName(query_name)
-        return writer.start(self.root)
+        return self._limited(writer).start(self.root)
 
     def read(self, spark: SparkSession, topic: str | None = None, schema=None) -> DataFrame:
         """Batch read of the whole folder (through its commit log), optionally one topic."""
@@ -43,9 +50,18 @@ class FileTopics:
         return df.where(F.col("topic") == topic) if topic else df
 
     def subscribe(self, spark: SparkSession, topic: str, schema,
-                  max_files_per_trigger: int | None = None) -> DataFrame:
-        """Stream one topic.  The folder root is read so the sink's commit log is honoured."""
+                  max_files_per_trigger: int | None = None, max_offsets_per_trigger: int | None = None) -> DataFrame:
+        """Stream one topic.  The folder root is read so the sink's commit log is honoured.
+
+        ``max_offsets_per_trigger`` limits the records of a batch, also after a
+        restart.  It needs files of at most that many records (``file_records``)."""
         reader = spark.readStream.schema(schema)
+        if max_offsets_per_trigger:
+            if not self.file_records or self.file_records > max_offsets_per_trigger:
+                raise ValueError(f"files of this topic may hold more than {max_offsets_per_trigger} records; "
+                                 "publish with a smaller file_records")
+            fitting = int(max_offsets_per_trigger) // int(self.file_records)
+            max_files_per_trigger = min(fitting, max_files_per_trigger or fitting)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
         return reader.parquet(self.root).where(F.col("topic") == topic)

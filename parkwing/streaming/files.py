@@ -11,8 +11,7 @@ from parkwing import schema as S
 from parkwing.plans.archive import read_back
 from parkwing.plans.publish import message_key, publishable
 from parkwing.session import configure
-from parkwing.operators.ordering import group_row_index
-from parkwing.sources.files import CSV_READ_OPTIONS
+from parkwing.sources.files import CSV_READ_OPTIONS, number_lines, with_splits
 from parkwing.sources.topics import FileTopics
 from parkwing.streaming.common import RunOptions, query_name, run
 
@@ -22,18 +21,7 @@ def archive_line_stream(spark: SparkSession, archive_dir: str, max_files_per_tri
     reader = spark.readStream.format("text").option("recursiveFileLookup", "true").option("lineSep", "\n")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.load(archive_dir).select(F.col("_metadata.file_path").alias("file_path"),
-                                           F.col("_metadata.file_block_start").alias("_split"), "value")
-
-
-def number_lines(batch: DataFrame) -> DataFrame:
-    """``file_path, line_no, value`` for a batch of lines from whole files.
-
-    A line's position in its split and the split's start give its order in the
-    file; lines are numbered per file with the skew-safe ``group_row_index``."""
-    stamped = batch.withColumn("_pos", F.monotonically_increasing_id())
-    numbered = group_row_index(stamped, ["file_path"], ["_split", "_pos"], "_i")
-    return numbered.select("file_path", (F.col("_i") + 1).cast("bigint").alias("line_no"), "value")
+    return with_splits(reader.load(archive_dir))
 
 
 def write_readback_batch(batch: DataFrame, batch_id: int, table_path: str) -> None:

@@ -14,6 +14,7 @@ from parkwing.operators import messages as M
 from parkwing.session import configure, new_work_dir
 from parkwing.sources.tables import stream_table
 from parkwing.sources.topics import FileTopics
+from parkwing.streaming.audit import RoutingAudit
 from parkwing.streaming.common import RunOptions, query_name, run
 from parkwing.streaming.copies import new_records
 
@@ -36,11 +37,16 @@ def route_stream(stream: DataFrame) -> DataFrame:
 
 
 def start_router(spark: SparkSession, source: DataFrame, routes: FileTopics, checkpoint: str,
-                 options: RunOptions | None = None):
-    """Start the router: device records in, all routes out through one sink."""
+                 options: RunOptions | None = None, audit: RoutingAudit | None = None):
+    """Start the router: device records in, all routes out through one sink.
+
+    ``audit`` takes down how many records of each micro-batch went which way."""
     configure(spark)
     options = options or RunOptions()
-    return routes.publish_stream(route_stream(source), checkpoint, options.trigger(), query_name("router"))
+    routed, name = route_stream(source), query_name("router")
+    if audit is not None:
+        routed = audit.watch(routed, name)
+    return routes.publish_stream(routed, checkpoint, options.trigger(), name)
 
 
 def device_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -56,3 +62,15 @@ def route_drone_messages(spark: SparkSession, tables_dir: str, work_dir: str | N
     run(start_router(spark, device_stream(spark, tables_dir), routes, f"{work}/checkpoints/router"))
     return routes.read(spark, schema=routed_schema()).select(
         "partition", "offset", "topic", "key", "value", "reason")
+
+
+def routing_audit(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None,
+                  work_dir: str | None = None) -> DataFrame:
+    """Route the device topic and return, for each micro-batch, how many records were
+    stored, raised an alert or couldn't be read, as counted while they were routed."""
+    work = work_dir or new_work_dir(spark, "routing-audit")
+    audit = RoutingAudit(spark, f"{work}/audit")
+    run(start_router(spark, device_stream(spark, tables_dir, max_files_per_trigger), FileTopics(f"{work}/routes"),
+                     f"{work}/checkpoints/router", audit=audit))
+    audit.finish()
+    return audit.read()
