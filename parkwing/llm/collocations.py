@@ -5,7 +5,11 @@ words before all suffixes, in suffix order.  The occurrences of a phrase are an
 interval of that order.  Putting a word before the phrase gives a new interval,
 which lies inside that of the phrase without its last word; so each interval is
 reached from its left and its right part, and only phrases whose parts are both
-frequent over all shards are looked at.  Counts are summed across shards.
+frequent over all shards are looked at.
+
+Counts are summed across shards in buckets of phrases.  A shard sends each bucket
+one packed list, sorted so that a phrase takes a few bytes, and is told with one
+bit per pair of words which of them are frequent.
 
 Suffixes are ordered by as many words as a phrase may have.  Intervals need no
 more, and long repeats cost nothing.
@@ -21,10 +25,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from parkwing.llm.shingles import mix
 from parkwing.operators.layout import materialize
 
 SHARD_BYTES = 12 << 20
 """Text that one index covers; a single longer text is a shard of its own."""
+BUCKET_WORDS = 2_000_000
+"""Words of the corpus per bucket of phrases, whose counts one task sums up."""
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -62,19 +69,22 @@ def collocations(docs: DataFrame, least: int = 30, longest: int = 4, covered: in
     index = materialize(shards.select("shard", "tokens").join(known, "shard").mapInArrow(
         _indexer(longest), "shard long, ids array<long>, size long, bwt binary"), "phrase-index")
 
-    pairs = index.select("*", F.lit(None).cast(_INTERVALS).alias("alive")).mapInArrow(_extender(2), _FOUND)
-    # A pair has one row per shard, so its window stays small.
-    pairs = materialize(pairs.withColumn("a", F.sum("size").over(Window.partitionBy("words"))).where(F.col("a") >= least), "phrase-pairs")
-    counts = pairs.groupBy("words").agg(F.first("a").alias("a"))
+    buckets = 1 + (totals.agg(F.sum("n")).first()[0] or 0) // BUCKET_WORDS
+    pairs = index.select("*", F.lit(None).cast(_OFTEN).alias("often")).mapInArrow(_extender(2, buckets), _FOUND)
+    pairs = materialize(pairs.groupBy("length", "bucket").applyInArrow(_adder(least), _SUMMED), "phrase-pairs")
+    counts = pairs.where("words IS NOT NULL").select("words", "a")
     if longest > 2:
-        alive = pairs.groupBy("shard").agg(F.collect_list(F.struct("at", "size")).alias("alive"))
-        longer = index.join(alive, "shard").mapInArrow(_extender(longest), _FOUND)
-        counts = counts.union(longer.groupBy("words").agg(F.sum("size").alias("a")).where(F.col("a") >= least))
+        often = pairs.where("often IS NOT NULL").groupBy("shard").agg(F.collect_list(F.struct("bucket", "often")).alias("often"))
+        longer = index.join(often, "shard").mapInArrow(_extender(longest, buckets), _FOUND)
+        longer = longer.groupBy("length", "bucket").applyInArrow(_adder(least), _SUMMED)
+        counts = counts.union(longer.where("words IS NOT NULL").select("words", "a"))
     return _ranked(materialize(counts, "phrase-counts"), words, totals, covered, top)
 
 
-_INTERVALS = "array<struct<at:int,size:int>>"
-_FOUND = "shard long, at int, size int, words array<long>"
+_OFTEN = "array<struct<bucket:int,often:binary>>"
+_FOUND = "shard long, length int, bucket int, phrases binary"
+_SUMMED = "shard long, bucket int, often binary, words array<long>, a long"
+_SUMMED_TYPES = {"shard": pa.int64(), "bucket": pa.int32(), "often": pa.binary(), "words": pa.list_(pa.int64()), "a": pa.int64()}
 
 
 def _ranked(counts: DataFrame, words: DataFrame, totals: DataFrame, covered: int, top: int) -> DataFrame:
@@ -161,6 +171,7 @@ def _indexer(depth: int):
         for batch in batches:
             for k in range(len(batch)):
                 known = batch.column(2)[k].values
+                known = known.take(pc.sort_indices(known.field(1)))  # so phrases come in order of their word ids
                 tokens = _unpacked(batch.column(1)[k].as_py())
                 number = np.zeros(int(tokens.max()) + 1, np.int32)
                 number[known.field(0).to_numpy() + 1] = np.arange(1, len(known) + 1)
@@ -196,41 +207,94 @@ def burrows_wheeler(text: np.ndarray, depth: int) -> np.ndarray:
         ended = ended | np.concatenate([ended[width // 2:], np.ones(width // 2, bool)])
 
 
-def _extender(longest: int):
-    """Phrases found from each shard's index: where their interval begins, its size and their word ids.
+def _extender(longest: int, buckets: int):
+    """Each shard's phrases with their counts, packed by length and bucket.
 
-    Starts from pairs of words, or from the intervals of frequent pairs (``alive``)."""
+    Starts from pairs of words; if it is known which pairs are ``often`` found in
+    all shards, those are not listed again but lead on to longer phrases."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k in range(len(batch)):
                 shard, ids = batch.column(0)[k].as_py(), batch.column(1)[k].values.to_numpy()
-                bwt, alive = _unpacked(batch.column(3)[k].as_py()), batch.column(4)[k]
-                given = None if not alive.is_valid else [alive.values.field(f).to_numpy() for f in range(2)]
-                for at, size, words in extend_phrases(bwt, given, longest):
-                    for low in range(0, len(at), 100_000):
-                        here = slice(low, low + 100_000)
-                        part = ids[words[here] - 1]
-                        lists = pa.ListArray.from_arrays(pa.array(np.arange(len(part) + 1, dtype=np.int32) * part.shape[1]), pa.array(part.ravel()))
-                        yield pa.record_batch([pa.array(np.full(len(part), shard)), pa.array(at[here].astype(np.int32)),
-                                               pa.array(size[here].astype(np.int32)), lists], ["shard", "at", "size", "words"])
+                bwt, told = _unpacked(batch.column(3)[k].as_py()), batch.column(4)[k].as_py()
+
+                def often(words: np.ndarray) -> np.ndarray:
+                    kept = np.zeros(len(words), bool)
+                    rows = dict(_dealt(ids, words, buckets))
+                    for part in told:
+                        here = rows[part["bucket"]]
+                        kept[here] = np.unpackbits(np.frombuffer(part["often"], np.uint8), count=len(here))
+                    return kept
+
+                for size, words in extend_phrases(bwt, longest, often if told else None):
+                    parts = [(bucket, pack_phrases(ids[words[rows] - 1], size[rows])) for bucket, rows in _dealt(ids, words, buckets)]
+                    yield pa.record_batch([pa.array([shard] * len(parts), pa.int64()), pa.array([words.shape[1]] * len(parts), pa.int32()),
+                                           pa.array([bucket for bucket, _ in parts], pa.int32()), pa.array([data for _, data in parts], pa.binary())],
+                                          ["shard", "length", "bucket", "phrases"])
+    return run
+
+
+def _dealt(ids: np.ndarray, words: np.ndarray, buckets: int) -> Iterator[tuple[int, np.ndarray]]:
+    """The buckets that phrases of a shard fall into, by hash of their word ids, with the rows of each in order."""
+    key = np.zeros(len(words), np.uint64)
+    for column in words.T:
+        key = mix(key + ids[column - 1].view(np.uint64))
+    key = (key % np.uint64(buckets)).astype(np.int32)
+    rows = np.argsort(key, kind="stable")
+    starts = np.flatnonzero(np.diff(key[rows], prepend=-1))
+    return zip(key[rows[starts]].tolist(), np.split(rows, starts[1:])) if len(rows) else iter(())
+
+
+def pack_phrases(words: np.ndarray, size: np.ndarray) -> bytes:
+    """Phrases (a row of word ids each, in order) and their counts; bytes of one weight lie together."""
+    table = np.column_stack([np.diff(words[:, 0], prepend=0), words[:, 1:], size]).astype("<i8")
+    data = np.ascontiguousarray(table.T).view(np.uint8).reshape(-1, len(table), 8).transpose(0, 2, 1).tobytes()
+    return len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
+
+
+def unpack_phrases(data: bytes, length: int) -> np.ndarray:
+    """The table that was packed: ``length`` columns of word ids, then the counts."""
+    flat = np.frombuffer(pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd"), np.uint8)
+    table = np.ascontiguousarray(flat.reshape(length + 1, 8, -1).transpose(0, 2, 1)).view("<i8")[:, :, 0].T.copy()
+    np.cumsum(table[:, 0], out=table[:, 0])
+    return table
+
+
+def _adder(least: int):
+    """Sum up one bucket: its phrases with ``least`` occurrences, and for each shard which of its pairs are among them."""
+    def run(bucket: pa.Table) -> pa.Table:
+        length = bucket["length"][0].as_py()
+        lists = [unpack_phrases(data.as_py(), length) for data in bucket["phrases"]]
+        ends = np.cumsum([len(x) for x in lists])
+        table = np.concatenate(lists)
+        order = np.lexsort(table[:, length - 1::-1].T)
+        table = table[order]
+        new = np.flatnonzero(np.concatenate([[True], (table[1:, :length] != table[:-1, :length]).any(axis=1)]))
+        total = np.add.reduceat(table[:, length], new)
+        good = total >= least
+        words = table[new[good], :length]
+        found = pa.table({"words": pa.ListArray.from_arrays(pa.array(np.arange(len(words) + 1, dtype=np.int32) * length), pa.array(words.ravel())),
+                          "a": pa.array(total[good])})
+        if length == 2:
+            kept = np.empty(len(table), bool)
+            kept[order] = np.repeat(good, np.diff(new, append=len(table)))
+            told = pa.table({"shard": bucket["shard"], "bucket": bucket["bucket"],
+                             "often": pa.array([np.packbits(x).tobytes() for x in np.split(kept, ends[:-1])], pa.binary())})
+            found = pa.concat_tables([found, told], promote_options="default")
+        return pa.table([found[c] if c in found.column_names else pa.nulls(len(found), t) for c, t in _SUMMED_TYPES.items()],
+                        names=list(_SUMMED_TYPES))
     return run
 
 
-def extend_phrases(bwt: np.ndarray, pairs: list[np.ndarray] | None, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Intervals (begin, size) and words of all phrases longer than the given ones, length by length.
+def extend_phrases(bwt: np.ndarray, longest: int, often=None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Counts and words of all phrases of 2 to ``longest`` words, length by length, in order of their words.
 
-    ``pairs`` are the intervals of two-word phrases to go on from; without them
-    the search starts from single words."""
+    ``often`` tells which pairs of words to go on from; with it, pairs are not listed."""
     total = np.bincount(bwt) if len(bwt) else np.zeros(1, int)
     first = np.repeat(np.arange(len(total), dtype=np.int32), total)
     behind = np.argsort(bwt, kind="stable").astype(np.int32)  # row of the suffix without its first word
-    if pairs is None:
-        length, inside = 1, np.where(first > 0, first, np.int32(-1))
-    else:
-        order = np.argsort(pairs[0])
-        length, inside = 2, _labels(len(bwt), *(p[order] for p in pairs))
-    while length < longest:
-        length += 1
+    inside = np.where(first > 0, first, np.int32(-1))
+    for length in range(2, longest + 1):
         left = inside[behind]
         new = np.flatnonzero((np.diff(first, prepend=-1) != 0) | (np.diff(left, prepend=-2) != 0))
         size = np.diff(new, append=len(bwt))
@@ -240,7 +304,12 @@ def extend_phrases(bwt: np.ndarray, pairs: list[np.ndarray] | None, longest: int
         for _ in range(length):
             words.append(first[row])
             row = behind[row]
-        yield at, size, np.stack(words, axis=1)
+        words = np.stack(words, axis=1)
+        if length == 2 and often:
+            kept = often(words)
+            at, size = at[kept], size[kept]
+        else:
+            yield size, words
         inside = _labels(len(bwt), at, size)
 
 
