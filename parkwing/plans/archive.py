@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from parkwing import schema as S
 from parkwing.functions import json as J
+from parkwing.operators import columns as C
 from parkwing.operators import messages as M
 from parkwing.operators import notify as N
 from parkwing.operators.layout import materialize
@@ -20,7 +21,7 @@ from parkwing.plans.messages import NOTIFY_TEXT
 from parkwing.session import configure, new_work_dir, shuffle_partitions
 from parkwing.sources import files
 from parkwing.sources.tables import read_table
-from parkwing.sources.versions import committed_versions, next_version, version_path
+from parkwing.sources.versions import newest_parts, next_version, version_path
 
 ARCHIVE_COLUMNS = ["file_path", "line_no", *S.ARCHIVE_TEXT_FIELDS]
 
@@ -136,34 +137,42 @@ def latest_per_summons(lines: DataFrame) -> DataFrame:
                  *[J.as_typed(F.col(f"_x_{n}"), t, F.col(f"_t_x_{n}")).alias(n)
                    for n, _, t in MERGED_FIELDS]).alias("_r"),
     ).where(F.col("summons_number").isNotNull())
-    latest = rows.groupBy("summons_number").agg(F.max("_r").alias("_r"))
-    return latest.select("summons_number", *[F.col(f"_r.{c}") for c in MERGED_COLUMNS[1:]])
+    return C.flatten_struct(rows.groupBy("summons_number").agg(F.max("_r").alias("_r")), "_r", keep=["summons_number"])
+
+
+MERGE_PARTS = 4096
+"""Parts of a merged table; a merge rewrites those that it changes."""
+_PART = f"pmod(summons_number div 100000, {MERGE_PARTS})"  # numbers issued together lie together
 
 
 def read_merged(spark: SparkSession, table_path: str) -> DataFrame | None:
-    """The newest committed version of a merged table, or None if there is none."""
-    versions = committed_versions(spark, table_path)
-    if not versions:
-        return None
-    return spark.read.parquet(version_path(table_path, versions[-1]))
+    """The newest committed rows of a merged table, or None if there are none."""
+    parts = newest_parts(spark, table_path, "part")
+    return spark.read.parquet(*parts.values()).select(*MERGED_COLUMNS) if parts else None
 
 
 def merge_latest(spark: SparkSession, table_path: str, lines: DataFrame) -> DataFrame:
     """Merge archive lines into the ticket table at ``table_path``, keyed by summons.
 
     A key's row comes from its greatest (source_file, source_line) over the old
-    table and the new lines, so re-merging lines changes nothing.  Each merge
-    writes a new version folder; readers take the newest committed one."""
-    updates = latest_per_summons(lines)
-    current = read_merged(spark, table_path)
-    if current is not None:
-        combined = current.select(*MERGED_COLUMNS).unionByName(updates)
-        r = F.struct("source_file", "source_line", *[n for n, _, _ in MERGED_FIELDS])
-        updates = (combined.groupBy("summons_number").agg(F.max(r).alias("_r"))
-                   .select("summons_number", *[F.col(f"_r.{c}") for c in MERGED_COLUMNS[1:]]))
-    nxt = next_version(spark, table_path)
-    updates.select(*MERGED_COLUMNS).write.mode("error").parquet(version_path(table_path, nxt))
-    return read_merged(spark, table_path)
+    table and the new lines, so re-merging lines changes nothing.  The table is
+    cut into parts by runs of summons numbers.  Each merge writes the parts that
+    its lines belong to as a new version, so new tickets cost little however large
+    the table is; readers take the newest committed version of each part."""
+    updates = materialize(latest_per_summons(lines).withColumn("part", F.expr(_PART)), "ticket-updates")
+    current = newest_parts(spark, table_path, "part")
+    touched = [current[r.part] for r in updates.select("part").distinct().collect() if r.part in current]
+    if touched:
+        old = spark.read.parquet(*touched).withColumn("part", F.expr(_PART))
+        fields = [c for c in updates.columns if c not in ("summons_number", "part")]
+        # One shuffle serves both the grouping and the writing by part.
+        both = old.unionByName(updates).repartition("part").groupBy("part", "summons_number")
+        merged = C.flatten_struct(both.agg(F.max(F.struct(*fields)).alias("_r")), "_r", keep=["part", "summons_number"])
+    else:
+        merged = updates.repartition("part")
+    merged.write.mode("error").partitionBy("part").parquet(version_path(table_path, next_version(spark, table_path)))
+    table = read_merged(spark, table_path)
+    return updates.select(*MERGED_COLUMNS) if table is None else table
 
 
 def upsert_archive_into_ticket_table(spark: SparkSession, tables_dir: str,

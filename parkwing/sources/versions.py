@@ -29,3 +29,17 @@ def committed_versions(spark: SparkSession, table_path: str) -> list[int]:
 def next_version(spark: SparkSession, table_path: str) -> int:
     """A version number no earlier write used, finished or not."""
     return max(_versions(spark, table_path, committed=False), default=0) + 1
+
+
+def newest_parts(spark: SparkSession, table_path: str, column: str) -> dict[int, str]:
+    """The newest committed folder of each part, for versions that hold only some parts.
+
+    Versions are partitioned by the whole-number ``column``."""
+    jvm, parts = spark.sparkContext._jvm, {}
+    for version in committed_versions(spark, table_path):
+        hpath = jvm.org.apache.hadoop.fs.Path(version_path(table_path, version))
+        for status in hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(hpath):
+            name, _, value = status.getPath().getName().partition("=")
+            if name == column:
+                parts[int(value)] = status.getPath().toString()
+    return parts

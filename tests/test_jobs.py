@@ -13,6 +13,7 @@ from parkwing.operators import sampling as R
 from parkwing.operators.ordering import dense_row_index, group_order_statistic
 from parkwing.plans import archive, messages, publish, raw, tickets
 from parkwing.sources import files
+from parkwing.sources.versions import newest_parts
 from parkwing.streaming import archiver, flow, monitors, notifier
 from tests import brute
 from tests.compare import assert_same, rows_of
@@ -249,6 +250,27 @@ def test_upsert_archive(spark, odd_dir, work_dir):
     assert_same(rows_of(out), brute.upsert_archive(odd_dir), "upsert")
 
 
+def test_merge_rewrites_only_the_parts_it_changes(spark, work_dir):
+    # Made-up archive lines: (file, line number, summons number, drone).
+    def lines(*rows):
+        return spark.createDataFrame([(f, n, json.dumps({"Summons Number": s, "DroneID": d})) for f, n, s, d in rows],
+                                     "file_path string, line_no long, value string")
+
+    path = f"{work_dir}/merged-parts"
+    first = [("a", 1, 5, "D1"), ("a", 2, 250_000, "D1"), ("a", 3, 6, "D2")]
+    second = [("b", 1, 250_001, "D3"), ("b", 2, 250_000, "D4"), ("a", 1, 250_001, "D9")]
+    assert archive.merge_latest(spark, path, lines()).count() == 0
+    archive.merge_latest(spark, path, lines(*first))
+    before = newest_parts(spark, path, "part")
+    merged = archive.merge_latest(spark, path, lines(*second))
+    assert sorted((r.summons_number, r.drone_id, r.source_file) for r in merged.collect()) == [
+        (5, "D1", "a"), (6, "D2", "a"), (250_000, "D4", "b"), (250_001, "D3", "b")]
+    after = newest_parts(spark, path, "part")
+    assert before.keys() == after.keys() == {0, 2} and before[0] == after[0] and before[2] != after[2]
+    again = archive.merge_latest(spark, path, lines(*first))
+    assert sorted(again.collect()) == sorted(merged.collect())
+
+
 def test_recompact_archive(spark, odd_dir, work_dir):
     path = f"{work_dir}/compacted"
     out = archive.recompact_archive_files(spark, odd_dir, max_records=250, out_path=path)
