@@ -33,7 +33,6 @@ from parkwing.operators.layout import materialize
 REGION_ROWS = 1500
 """Documents per block of a region; a larger region is compared block by block."""
 _PIVOTS = 12
-_SMALL = 600
 
 
 def near_copies(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id",
@@ -195,28 +194,29 @@ def link_sets(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndar
     """Links between sets, each from a member to the first member of its group.
 
     Cuts the sets into Voronoi cells of pivot sets, with copies of the sets near
-    a border, as long as that makes cells clearly smaller; then compares."""
+    a border, as long as that halves the pairs to compare; then compares.  A cell
+    with no more sets than there are pivots is compared at once."""
     sizes = np.array([len(s) for s in sets])
-    owner, flat = np.repeat(np.arange(len(sets)), sizes), np.concatenate(sets)
-    ends = np.concatenate([[0], np.cumsum(sizes)])
     radius = 1 - percent / 100 + 1e-9
     found, todo = [], [np.arange(len(sets))]
     while todo:
         cell = todo.pop()
-        if len(cell) > _SMALL:
-            pivots = cell[np.linspace(0, len(cell) - 1, _PIVOTS).astype(int)]
-            far = np.ones((_PIVOTS, len(sets)))
-            for k, p in enumerate(pivots):
-                pivot = flat[ends[p]: ends[p + 1]]
+        if len(cell) > _PIVOTS:
+            n, flat = sizes[cell], np.concatenate([sets[i] for i in cell])
+            owner = np.repeat(np.arange(len(cell)), n)
+            far = np.ones((_PIVOTS, len(cell)))
+            for k, p in enumerate(np.linspace(0, len(cell) - 1, _PIVOTS).astype(int)):
+                pivot = sets[cell[p]]
                 at = np.minimum(np.searchsorted(pivot, flat), len(pivot) - 1)
-                common = np.bincount(owner[pivot[at] == flat], minlength=len(sets))
-                far[k] = 1 - common / (sizes + len(pivot) - common)
-            far = far[:, cell]
+                common = np.bincount(owner[pivot[at] == flat], minlength=len(cell))
+                far[k] = 1 - common / (n + len(pivot) - common)
             inside = far <= far.min(axis=0) + 2 * radius
-            if inside.sum(axis=1).max() <= 0.7 * len(cell):
+            if 2 * (inside.sum(axis=1) ** 2).sum() <= len(cell) ** 2:
                 todo += [cell[x] for x in inside if x.sum() > 1]
                 continue
         found.append(_compare(sets, sizes, cell, percent))
+    if not found:
+        return np.empty(0, int), np.empty(0, int)
     a, b = (np.concatenate(x) for x in zip(*found))
     root = local_roots(len(sets), a, b)
     moved = np.flatnonzero(root != np.arange(len(sets)))
