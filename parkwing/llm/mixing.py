@@ -40,10 +40,11 @@ def mix(docs: DataFrame, size: Column, weights: tuple[float, ...] = (5, 2, 1), m
 
     Every document gets the whole copies that its source's ratio of target to
     size holds.  The rest of the target is a sample without replacement: each
-    document has an inclusion probability (the ratio's fraction, times
-    ``appeal`` if given), documents are ranked by the odds of a uniform draw over
-    the odds of inclusion, and each in turn is taken if it fits into the size that
-    is still missing.  At last one document too many is taken where that brings
+    document has an inclusion probability in proportion to its ``appeal``, such that
+    the sizes expected of a source add up to what it misses.  Appeal is a positive
+    number, by default the logarithm of 1 + size, as long texts teach more context.
+    Documents are ranked by the odds of a uniform draw over the odds of inclusion,
+    and each in turn is taken if it fits into the size that is still missing.  At last one document too many is taken where that brings
     its source closer, so no document left out would.
 
     Returns one row per input row: the id column, ``size``, ``source``,
@@ -52,17 +53,20 @@ def mix(docs: DataFrame, size: Column, weights: tuple[float, ...] = (5, 2, 1), m
     source; null sizes count 0; reruns draw the same."""
     rows = docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"),
                        F.coalesce(size, F.lit(0)).cast("long").alias("size"),
-                       (F.lit(1.0) if appeal is None else appeal).cast("double").alias("appeal"),
+                       *([appeal.cast("double").alias("appeal")] if appeal is not None else []),
                        *([F.col(row_col).alias("row")] if row_col else []))
+    if appeal is None:
+        rows = rows.withColumn("appeal", F.log1p("size"))
     rows = materialize(rows if row_col else rows.withColumn("row", F.monotonically_increasing_id()), "sizes")
-    plan = source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")), weights, most)
+    plan = source_targets(rows.groupBy("source").agg(
+        F.sum("size").alias("source_size"), F.sum(F.col("size") * F.col("appeal")).alias("appealing")), weights, most)
     ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     plan = materialize(plan.withColumn("whole", F.floor(ratio + 1e-12)).withColumn(
         "missing", F.greatest(F.lit(0.0), F.col("target") - F.col("whole") * F.col("source_size"))), "targets")
     p = plan.withColumnRenamed("source", "_source")
     drawn = rows.join(p, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
-    chance = F.least(F.greatest(F.col("missing") / F.greatest("source_size", F.lit(1)) * F.col("appeal"), F.lit(1e-9)),
-                     F.lit(1 - 1e-9))
+    chance = F.when(F.col("appealing") > 0, F.col("missing") * F.col("appeal") / F.col("appealing"))
+    chance = F.least(F.greatest(chance, F.lit(1e-9)), F.lit(1 - 1e-9))
     u = F.greatest(uniform(seed, "mix", "id", "size", "source"), F.lit(1e-16))
     drawn = materialize(drawn.withColumn("rank", u / (1 - u) * (1 - chance) / chance), "ranked")
     ranked = _closer(materialize(drawn.join(_fitting(drawn), "row", "left").withColumn(

@@ -1,6 +1,7 @@
 """Document operators against plain Python versions, on rows made up for the tests."""
 
 import hashlib
+import math
 import os
 import random
 import re
@@ -13,6 +14,7 @@ from tokenizers import Tokenizer as Library
 
 import corpus_pipeline
 from parkwing.llm import bpe, jaccard_join, language, mixing, quality, queries, secrets, sharding, token_files
+from parkwing.llm.components import local_roots
 
 SPACE = "\x20\x09-\x0D"
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -65,7 +67,7 @@ def test_near_copies(spark, width, percent):
 
 def test_large_regions_are_joined_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "REGION_ROWS", 7)
-    monkeypatch.setattr(jaccard_join, "_SMALL", 5)
+    monkeypatch.setattr(jaccard_join, "_PIVOTS", 3)
     texts = near_texts(3)
     got = jaccard_join.near_copies(table(spark, texts), 3, 90).collect()
     assert sorted(map(tuple, got)) == classes(texts, list(range(len(texts))), 3, 90)
@@ -202,6 +204,30 @@ def test_mix_meets_targets_beside_a_long_document(spark, long):
     assert rows[0].target < long and abs(sum(r.size * r.copies for r in rows) - rows[0].target) <= 50
 
 
+def test_documents_enter_the_mix_as_often_as_their_appeal_says(spark):
+    # Source b misses 4/7 of its size: short and long documents share it by the logarithm of their sizes.
+    texts = [("a" if i % 4 < 2 else "b", "x" * (10 if i % 2 else 100), i) for i in range(16_000)]
+    docs = spark.createDataFrame(texts, "source string, text string, doc_id long")
+    taken = {r.size: r.share for r in mixing.mix(docs, F.length("text")).where("source = 'b'").groupBy("size").agg(
+        F.avg("copies").alias("share")).collect()}
+    unit = 110 * 4 / 7 / (10 * math.log(11) + 100 * math.log(101))
+    assert abs(taken[10] - unit * math.log(11)) < 0.03 and abs(taken[100] - unit * math.log(101)) < 0.03
+
+
+def test_pivots_lose_no_link_at_any_size():
+    rng = np.random.default_rng(4)
+    for groups, members in ((1, 13), (9, 5), (30, 20)):
+        sets = []
+        for _ in range(groups):
+            base = rng.integers(0, 2**63, 200, dtype=np.uint64)
+            sets += [np.unique(np.concatenate([base[rng.random(200) > 0.07], base[:150]])) for _ in range(members)]
+        plain = {(i, j) for i in range(len(sets)) for j in range(i) if
+                 100 * len(np.intersect1d(sets[i], sets[j])) >= 95 * len(np.union1d(sets[i], sets[j]))}
+        root = local_roots(len(sets), *np.array(sorted(plain)).T)
+        a, b = jaccard_join.link_sets(sets, 95)
+        assert (local_roots(len(sets), a, b) == root).all() and len(plain)
+
+
 def test_shards(spark):
     ids = [None, 7, 7, -3, *range(100, 3000)]
     rows = sharding.assign_shards(spark.createDataFrame([(i, "x") for i in ids], "doc_id long, shard string"), 9).collect()
