@@ -21,7 +21,7 @@ from parkwing.plans.messages import NOTIFY_TEXT
 from parkwing.session import configure, new_work_dir, shuffle_partitions
 from parkwing.sources import files
 from parkwing.sources.tables import read_table
-from parkwing.sources.versions import newest_parts, next_version, version_path
+from parkwing.sources.versions import committed_versions, newest_parts, next_version, version_path
 
 ARCHIVE_COLUMNS = ["file_path", "line_no", *S.ARCHIVE_TEXT_FIELDS]
 

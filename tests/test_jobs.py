@@ -245,6 +245,12 @@ def test_backfill_notifications(spark, odd_dir, work_dir):
         assert r["subject"] == subject and r["missing_fields"] == miss
 
 
+def test_backfill_twice_adds_nothing(spark, odd_dir, work_dir):
+    first, second = (sorted(r["summons_number"] for r in archive.backfill_notifications_from_archive(
+        spark, odd_dir, outbox_path=f"{work_dir}/backfill-twice").collect()) for _ in range(2))
+    assert first and first == second
+
+
 def test_upsert_archive(spark, odd_dir, work_dir):
     out = archive.upsert_archive_into_ticket_table(spark, odd_dir, table_path=f"{work_dir}/merged")
     assert_same(rows_of(out), brute.upsert_archive(odd_dir), "upsert")
