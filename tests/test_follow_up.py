@@ -83,6 +83,14 @@ def test_resend_undelivered_alerts(spark, tables, tmp_path):
         assert all(r.subject.startswith("Alert #") and r.html for r in queued)
 
 
+def test_resending_goes_on_from_an_outbox(spark, odd_dir, tmp_path):
+    outbox = str(tmp_path / "outbox")
+    follow_up.resend_undelivered_alerts(spark, odd_dir, outbox_path=outbox)
+    queued = read_outbox(spark, outbox).count()
+    follow_up.resend_undelivered_alerts(spark, odd_dir, outbox_path=outbox)
+    assert 0 < queued == read_outbox(spark, outbox).count() == read_outbox(spark, outbox).select("incident").distinct().count()
+
+
 def test_build_ticket_history(spark, tables, tmp_path):
     newest, copies = {}, Counter()
     live = [((1, r["timestamp"], r["partition"], r["offset"], r["topic"]), o) for r, o in objects(brute.records(tables))]
