@@ -1,13 +1,15 @@
 """A document quality score learned from preference pairs (Bradley-Terry).
 
-Every pair of a good and a bad labelled document is a won comparison; logistic
+A pair of a good and a bad labelled document is a won comparison; logistic
 loss on the difference of their features gives one weight per feature, and a
 document's score is the weighted sum of its features.  Documents under a
-quantile of the scores are rejected.
+quantile of the scores are rejected.  All labelled documents take part: they are
+dealt into blocks, and each is compared with all of the other label in its block.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,9 +19,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from parkwing.llm.shingles import texts_of, word_hashes
+from parkwing.operators.layout import materialize
+from parkwing.operators.ordering import running_total
 
-SAMPLE_ROWS = 10_000
-"""Labelled documents that a model is fitted on, at most."""
+BLOCK_ROWS = 500
+"""Documents of the other label that each labelled document is compared with, about."""
 
 FEATURES = 16
 
@@ -63,10 +67,13 @@ class Ranking:
     slope: float
     threshold: float
 
+    def raw(self, x: np.ndarray) -> np.ndarray:
+        """Weighted sums of features."""
+        return expand((x - self.mean) / self.scale) @ self.weights
+
     def scores(self, x: np.ndarray) -> np.ndarray:
         """Scores from 0 to 1; ``threshold`` where the raw score meets the cut."""
-        raw = expand((x - self.mean) / self.scale) @ self.weights
-        at = self.slope * (raw - self.cut) + np.log(self.threshold / (1 - self.threshold))
+        at = self.slope * (self.raw(x) - self.cut) + np.log(self.threshold / (1 - self.threshold))
         return 1 / (1 + np.exp(-np.clip(at, -500, 500)))
 
 
@@ -76,33 +83,75 @@ def expand(z: np.ndarray) -> np.ndarray:
     return np.hstack([z, np.maximum(z - 1, 0), np.maximum(-z - 1, 0), np.maximum(z - 3, 0), np.maximum(-z - 3, 0)])
 
 
-def fit(x: np.ndarray, good: np.ndarray, threshold: float = 0.3, pairs: int = 60_000, seed: int = 7) -> Ranking:
-    """Learn from labelled feature rows; with one label only, every
-    document gets that label; without any, all are good."""
-    if not len(x) or good.all() or not good.any():
-        width, cut = x.shape[1], 1.0 if len(x) and not good.any() else -1.0
-        return Ranking(np.zeros(width), np.ones(width), np.zeros(5 * width), cut, 1.0, threshold)
-    mean, scale = x.mean(axis=0), x.std(axis=0) + 1e-3
-    z = expand((x - mean) / scale)
-    rng = np.random.default_rng(seed)
-    diff = z[rng.choice(np.flatnonzero(good), pairs)] - z[rng.choice(np.flatnonzero(~good), pairs)]
-    w = np.zeros(z.shape[1])
+def _comparisons(mean: np.ndarray, scale: np.ndarray, w: np.ndarray):
+    """Sums over all pairs of a good and a bad document of the same block: their
+    number, and the gradient and Hessian of the logistic loss at weights ``w``."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs, grad, hess = 0, np.zeros(len(w)), np.zeros((len(w), len(w)))
+        for batch in batches:
+            for good, x in zip(batch.column(0), batch.column(1)):
+                good = good.values.to_numpy(zero_copy_only=False)
+                z = expand((x.values.to_numpy().reshape(-1, FEATURES) - mean) / scale)
+                a, b = z[good], z[~good]
+                p = 1 / (1 + np.exp(np.clip((a @ w)[:, None] - (b @ w), -500, 500)))
+                h = p * (1 - p)
+                across = a.T @ h @ b
+                pairs += p.size
+                grad += p.sum(axis=1) @ a - p.sum(axis=0) @ b
+                hess += (a.T * h.sum(axis=1)) @ a + (b.T * h.sum(axis=0)) @ b - across - across.T
+        yield pa.record_batch([pa.array([np.concatenate([[pairs], grad, hess.ravel()])], pa.list_(pa.float64()))], ["sums"])
+    return run
+
+
+def _blocks(known: DataFrame, good: int, bad: int) -> DataFrame:
+    """Labelled documents in blocks (good, x) in which they are compared.
+
+    Every document is in a block with about ``BLOCK_ROWS`` of the other label, or
+    with all of them if they are fewer; the rarer label is repeated for that."""
+    most = max(1, max(good, bad) // BLOCK_ROWS)
+    parts = F.when(F.col("good"), max(1, good // BLOCK_ROWS)).otherwise(max(1, bad // BLOCK_ROWS))
+    dealt = known.withColumn("block", F.explode(F.sequence(F.pmod(F.xxhash64("id"), parts), F.lit(most - 1).cast("long"), parts.cast("long"))))
+    rows = dealt.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("good", "id", "x"))).alias("rows"))
+    return materialize(rows.select("rows.good", F.flatten("rows.x").alias("x")), "labelled-blocks")
+
+
+def _cut(known: DataFrame, raw: Column, good: int, bad: int) -> float:
+    """The raw score that tells the labels apart best, both counting alike."""
+    weighed = known.select(raw.alias("raw"), F.when(F.col("good"), -bad).otherwise(good).cast("long").alias("gain"))
+    steps = materialize(weighed.groupBy("raw").agg(F.sum("gain").alias("gain")).withColumn("all", F.lit(True)), "raw-scores")
+    summed = running_total(steps, ["all"], ["raw"], "gain", "before")
+    at = summed.orderBy((F.col("before") + F.col("gain")).desc(), "raw").first()["raw"]
+    after = steps.where(F.col("raw") > at).agg(F.min("raw")).first()[0]
+    return at if after is None else (at + after) / 2
+
+
+def fit(known: DataFrame, threshold: float = 0.3) -> Ranking:
+    """Learn from all labelled documents (id, good, x: features); with one label only,
+    every document gets that label; without any, all are good."""
+    n = {r["good"]: r for r in known.groupBy("good").agg(F.count("*").alias("n")).collect()}
+    good, bad = (n[k]["n"] if k in n else 0 for k in (True, False))
+    if not good or not bad:
+        return Ranking(np.zeros(FEATURES), np.ones(FEATURES), np.zeros(5 * FEATURES), 1.0 if bad else -1.0, 1.0, threshold)
+    each = [F.col("x")[i] for i in range(FEATURES)]
+    mean, scale = np.array(known.agg(*map(F.avg, each), *map(F.stddev_pop, each)).first(), float).reshape(2, FEATURES)
+    scale = scale + 1e-3
+    blocks = _blocks(known, good, bad)
+    w = np.zeros(5 * FEATURES)
     for _ in range(25):  # Newton steps on the logistic loss with a small ridge
-        p = 1 / (1 + np.exp(np.clip(diff @ w, -500, 500)))
-        grad = diff.T @ p / pairs - 1e-3 * w
-        hess = (diff * (p * (1 - p))[:, None]).T @ diff / pairs + 1e-3 * np.eye(len(w))
-        step = np.linalg.solve(hess, grad)
+        parts = blocks.mapInArrow(_comparisons(mean, scale, w), "sums array<double>").toArrow()
+        sums = np.sum([row.values.to_numpy() for row in parts.column(0)], axis=0)
+        pairs, grad, hess = sums[0], sums[1: len(w) + 1], sums[len(w) + 1:].reshape(len(w), len(w))
+        step = np.linalg.solve(hess / pairs + 1e-3 * np.eye(len(w)), grad / pairs - 1e-3 * w)
         w += step * min(1.0, 5 / (np.abs(step).max() + 1e-9))
         if np.abs(step).max() < 1e-6:
             break
-    raw = z @ w
-    # The quantile of the scores that tells the labels apart best, both counting alike.
-    order = np.argsort(raw)
-    right = np.cumsum(~good[order]) / (~good).sum() + 1 - np.cumsum(good[order]) / good.sum()
-    best = np.flatnonzero(right >= right.max() - 1e-12)
-    at = int(best[len(best) // 2])
-    cut = (raw[order[at]] + raw[order[min(at + 1, len(raw) - 1)]]) / 2
-    return Ranking(mean, scale, w, float(cut), 1.0, threshold)
+    model = Ranking(mean, scale, w, 0.0, 1.0, threshold)
+
+    @F.arrow_udf(T.DoubleType())
+    def raw(x: pa.Array) -> pa.Array:
+        return pa.array(model.raw(x.flatten().to_numpy().reshape(-1, FEATURES)), pa.float64())
+    model.cut = _cut(known, raw(F.col("x")), good, bad)
+    return model
 
 
 def measured(text: Column) -> Column:
@@ -114,16 +163,15 @@ def measured(text: Column) -> Column:
 
 
 def learn_ranking(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                  label_col: str = "quality", threshold: float = 0.3, rows: int = SAMPLE_ROWS) -> Ranking:
-    """Fit a ranking on documents with a 0 or 1 label, ``rows`` of them at most.
-
-    The sample is the same on every run.  Labels that are null, or of documents
-    that don't exist, are ignored; a document labelled twice counts twice."""
-    picked = labels.where(f"{label_col} IN (0, 1) AND {id_col} IS NOT NULL").select(
-        F.col(id_col).alias("_id"), F.col(label_col).alias("_label")).orderBy(F.xxhash64("_id"), "_id", "_label").limit(rows)
-    known = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")).join(picked, "_id")
-    table = known.select("_label", measured(F.col("_text")).alias("x")).toArrow().to_pydict()
-    return fit(np.array(table["x"], float).reshape(-1, FEATURES), np.array(table["_label"]) == 1, threshold)
+                  label_col: str = "quality", threshold: float = 0.3) -> Ranking:
+    """Fit a ranking on all documents with a 0 or 1 label.
+
+    Labels that are null, or of documents that don't exist, are ignored; a
+    document labelled twice counts twice."""
+    given = labels.where(F.col(label_col).isin(0, 1)).select(F.col(id_col).alias("id"), (F.col(label_col) == 1).alias("good"))
+    # Features are taken before the join, so that it moves no texts.
+    known = docs.select(F.col(id_col).alias("id"), measured(F.col(text_col)).alias("x")).join(given, "id")
+    return fit(materialize(known, "labelled-features"), threshold)
 
 
 def quality_score(model: Ranking, text: Column) -> Column:

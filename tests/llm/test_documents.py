@@ -158,6 +158,17 @@ def test_quality_on_held_out_labels(spark, sf001):
         assert all(r.s >= model.threshold for r in scores)
 
 
+def test_quality_learns_from_all_labels(spark, monkeypatch):
+    texts = [f"word {'x' * (i % 7)} {i}" if i % 10 else f"# {i} ## {i}" for i in range(12_000)]
+    docs = table(spark, texts)
+    labels = docs.select("doc_id", (F.col("doc_id") % 10 != 0).cast("int").alias("quality"))
+    monkeypatch.setattr(quality, "BLOCK_ROWS", 2000)  # the rarer label is in every block
+    model = quality.learn_ranking(docs, labels)
+    x = np.array([quality.features(np.frombuffer(t.encode(), np.uint8)) for t in texts])
+    assert np.allclose(model.mean, x.mean(axis=0), rtol=1e-9, atol=1e-12)
+    assert ((model.scores(x) >= model.threshold) == (np.arange(12_000) % 10 != 0)).all()
+
+
 def test_language_on_held_out_documents(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "lang")
     rows = queries.document_language(spark, sf001).where("held_out").join(docs, "doc_id").collect()
