@@ -183,18 +183,20 @@ def dedupe_drone_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One record per integer summons number: the earliest delivered (timestamp,
     then partition, then offset), with the number of records carrying it.
 
-    Winners are chosen from narrow parsed rows; only then are the winning
-    records' bodies fetched, with one join on the record key (copies of a
-    record land in the same join partition, so dropping them needs no
-    further shuffle)."""
-    parsed = J.with_parsed(messages(spark, tables_dir))
-    narrow = (narrow_records(parsed, J.summons_of(F.col(J.PARSED)).alias("summons_number"), "timestamp")
-              .where(F.col("summons_number").isNotNull()))
+    Winners are chosen from narrow parsed rows, which also tell one row of the
+    copies of a record by its place in the files.  Only then are the winning
+    rows' bodies fetched, by a hash table of the winners: bodies are neither
+    sorted nor aggregated, so tasks hold none of them."""
+    place = F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("_place")
+    rows = messages(spark, tables_dir).select("*", place)
+    narrow = J.with_parsed(rows).select(
+        *M.RECORD_KEY, J.summons_of(F.col(J.PARSED)).alias("summons_number"), "timestamp", "_place").where(
+        F.col("summons_number").isNotNull()).groupBy(*M.RECORD_KEY, "summons_number", "timestamp").agg(F.min("_place").alias("_place"))
     winners = narrow.groupBy("summons_number").agg(
-        F.min(F.struct("timestamp", "partition", "offset", "topic")).alias("_w"),
+        F.min(F.struct("timestamp", "partition", "offset", "topic", "_place")).alias("_w"),
         F.count(F.lit(1)).alias("copies"),
-    ).select("summons_number", "_w.topic", "_w.partition", "_w.offset", "copies")
-    bodies = messages(spark, tables_dir).join(winners, M.RECORD_KEY).dropDuplicates(M.RECORD_KEY)
+    ).select("summons_number", "_w.topic", "_w.partition", "_w.offset", "_w._place", "copies")
+    bodies = rows.join(winners.hint("shuffle_hash"), [*M.RECORD_KEY, "_place"])
     return bodies.select("summons_number", "partition", "offset", "timestamp", "key", "value", "copies")
 
 

@@ -72,3 +72,9 @@ def test_streamed_sessions_are_closed_batch_sessions(spark, sf001, work_dir):
     streamed = rows_of(monitors.drone_sessions_stream(spark, sf001, work_dir=f"{work_dir}/sessions"))
     batch = {tuple(r) for r in brute.drone_flight_sessions(sf001)}
     assert streamed and all(tuple(r) in batch for r in streamed)
+
+
+def test_dedupe_holds_no_message_bodies(spark, sf001):
+    plan = messages.dedupe_drone_messages(spark, sf001)._jdf.queryExecution().sparkPlan().toString()
+    holding = [line for line in plan.splitlines() if "Aggregate" in line or "Sort" in line]
+    assert holding and not any("value#" in line for line in holding) and "ShuffledHashJoin" in plan
