@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from parkwing.llm import bpe, jaccard_join, mixing, quality, secrets
 from parkwing.llm.queries import word_count
-from parkwing.operators.layout import materialize
+from parkwing.operators.layout import materialize, numbered_in
 from parkwing.operators.ordering import dense_row_index
 from parkwing.session import new_work_dir
 from parkwing.sources.tables import read_table
@@ -48,9 +48,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     group = F.when(F.col("n_shingles") > 0, F.col("component_id"))
     kept = classes.join(rows.select("_row", "doc_id"), "_row").groupBy(group.alias("group")).agg(
         F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first")).select("first._row")
-    # Written first, so that Spark knows its size before it decides how to fetch the texts.
-    kept = materialize(kept, "kept-documents")
-    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
+    return numbered_in(rows, kept, F.col("_row")).select(*docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -11,8 +11,9 @@ share text with none.  So the regions that enter this join are made first,
 without losing a pair:
 
 1. Equal shingle sets become one point, so copies are never compared.
-2. A document with more shingles of its own than a partner may lack is alone.
-   This needs only a count per shingle, over a share of all hash values.
+2. Each set is cut into pieces by ranges of hash values, into more of them than
+   partners have differences.  So partners have some pieces in common, and a
+   document with fewer pieces that occur in other sets is alone.
 3. The rest, mostly true near copies, are put into one region when they share
    one of their rarest shingles; partners always do (prefix principle).
 """
@@ -28,11 +29,13 @@ from pyspark.sql import functions as F
 
 from parkwing.llm.components import connected_components, local_roots
 from parkwing.llm.shingles import mix, shingle_hashes, texts_of
-from parkwing.operators.layout import materialize
+from parkwing.operators.layout import materialize, numbered_in
 
 REGION_ROWS = 1500
 """Documents per block of a region; a larger region is compared block by block."""
 _PIVOTS = 12
+_LEVELS = np.unique((1.6 ** np.arange(60)).astype(np.int64))
+"""Set sizes; sets up to the same one are cut into equally many pieces."""
 
 
 def near_copies(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id",
@@ -49,8 +52,8 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     # Texts are fetched again by id, those without one by their hash.
     docs = docs.withColumn("key", F.coalesce("doc_id", F.xxhash64("text")))
-    points = materialize(docs.mapInArrow(_pointer(words, percent), "doc_id long, key long, point long, n int, counted array<long>"),
-                         "shingle-points")
+    points = materialize(docs.mapInArrow(_pointer(words, percent), "doc_id long, key long, point long, n int, sure boolean, "
+                                         "pieces array<long>, goals array<long>"), "shingle-points")
     sets = _suspects(docs, points, words, percent)
     links = _join_regions(sets, _regions(sets, percent), percent)
     roots = connected_components(links)
@@ -65,25 +68,51 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str
                       .alias("component_id"))
 
 
-def _share(n, percent: int):
-    """The share of all hash values in which shingles of a set of ``n`` are counted.
+def _pieces(hashes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, bool]:
+    """Marks of a set's pieces, and for each its goal: the level (upper 32 bits) and how
+    many pieces of that level a partner has in common at least.
 
-    Larger for small sets, of which a fixed share would hold too few to judge."""
-    return 1.4 * (1 - percent / 100) + 12 / n
+    Sets of similar size are cut alike; a set takes part in every level that the
+    larger of it and a partner may have.  True if pieces can't rule out a partner."""
+    n, marks, goals, sure = len(hashes), [], [], False
+    most = n * 100 // percent
+    scrambled = mix(hashes ^ np.uint64(0xA0761D6478BD642F))
+    for level in range(int(np.searchsorted(_LEVELS, n)), int(np.searchsorted(_LEVELS, most)) + 1):
+        size = int(_LEVELS[level])
+        count = _differences(2 * size, percent) * 7 // 6 + 1
+        piece = ((hashes >> np.uint64(32)) * np.uint64(count)) >> np.uint64(32)
+        starts = np.flatnonzero(np.diff(piece, prepend=~piece[:1]))
+        # Pieces that are empty in both sets are in common as well.
+        least = len(starts) - _differences(n + min(size, most), percent)
+        sure |= least <= 0
+        marks.append(mix(np.add.reduceat(scrambled, starts) + mix(piece[starts] + np.uint64(level << 40))))
+        goals.append(np.full(len(starts), (level << 32) + max(0, least), np.uint64))
+    return np.concatenate(marks), np.concatenate(goals), sure
+
+
+def _differences(total: int, percent: int) -> int:
+    """The most shingles that only one of two partners has, if their sizes add up to ``total``."""
+    return total * (100 - percent) // (100 + percent)
 
 
 def _pointer(words: int, percent: int):
-    """Per document: its set's fingerprint and size, and its hashes in the share that is counted."""
+    """Per document: its set's fingerprint and size, and its pieces unless the task met an equal set before."""
+    none = np.empty(0, np.uint64)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        met = set()
         for batch in batches:
-            points, sizes, counted = [], [], []
+            points, sizes, found = [], [], []
             for text in texts_of(batch.column(1)):
                 h = shingle_hashes(text, words)
                 points.append(fingerprint(h))
                 sizes.append(len(h))
-                counted.append(h[: np.searchsorted(h, np.uint64(min(1 - 2.0**-52, _share(max(1, len(h)), percent)) * 2.0**64))])
+                found.append(_pieces(h, percent) if len(h) and points[-1] not in met else (none, none, False))
+                met.add(points[-1])
+            pieces, goals, sure = zip(*found) if found else ((), (), ())
             yield pa.record_batch([batch.column(0), batch.column(2), pa.array(points, pa.int64()), pa.array(sizes, pa.int32()),
-                                   _lists(counted)], ["doc_id", "key", "point", "n", "counted"])
+                                   pa.array(sure, pa.bool_()), _lists(pieces), _lists(goals)],
+                                  ["doc_id", "key", "point", "n", "sure", "pieces", "goals"])
     return run
 
 
@@ -100,22 +129,17 @@ def fingerprint(hashes: np.ndarray) -> int:
 
 
 def _suspects(docs: DataFrame, points: DataFrame, words: int, percent: int) -> DataFrame:
-    """The shingle sets (point, n, hashes) that may have a partner.
-
-    A partner lacks at most (100 - percent) % of a set's shingles, so a set with
-    more shingles that occur in no other set has none.  Only hashes are judged
-    that the largest possible partner counts as well."""
-    seen = points.where("n > 0").select("point", "n", F.explode("counted").alias("shingle"))
-    place = F.shiftrightunsigned("shingle", 11) / float(1 << 53)
-    largest = F.col("n") * (100 / percent * (1 + 1e-9))
-    own = seen.groupBy("shingle").agg(F.min("point").alias("point"), F.max("point").alias("other"), F.min("n").alias("n")).where(
-        (F.col("point") == F.col("other")) & (place < _share(largest, percent) - 1e-9)).groupBy("point").agg(
-        F.count("*").alias("own"))
-    first = points.where("n > 0").groupBy("point").agg(F.min("key").alias("key"), F.first("n").alias("n"))
-    # Written first, so that Spark knows its size before it decides how to fetch the texts.
-    picked = materialize(first.join(own, "point", "left").where(
-        f"coalesce(own, 0) <= floor(n * {100 - percent} / 100)").select("key", "point"), "shingle-suspects")
-    texts = docs.join(picked, "key").select("point", "text")
+    """The shingle sets (point, n, hashes) that may have a partner, by their pieces."""
+    seen = points.select("point", F.explode(F.arrays_zip("pieces", "goals")).alias("p")).select("point", "p.pieces", "p.goals")
+    alike = Window.partitionBy("pieces")
+    shared = seen.withColumns({"least": F.min("point").over(alike), "most": F.max("point").over(alike)}).where("least < most")
+    near = shared.groupBy("point", "goals").agg(F.count_distinct("pieces").alias("common")).where(
+        F.col("common") >= F.col("goals").bitwiseAND(F.lit(2**32 - 1))).select("point")
+    near = materialize(near.union(points.where("sure").select("point")).distinct(), "shingle-suspects")
+    picked = materialize(points.join(near, "point").groupBy("point").agg(F.min("key").alias("key")), "shingle-suspects")
+    # Texts are looked up by the hashes of their keys first, so that the join moves few of them.
+    hashed = F.pmod(F.xxhash64("key"), F.lit(min(2**27, 16 * picked.count() + 2**15)))
+    texts = numbered_in(docs, picked, hashed).join(picked, "key").select("point", "text")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

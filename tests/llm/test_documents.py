@@ -65,6 +65,16 @@ def test_near_copies(spark, width, percent):
     assert sorted(map(tuple, got)) == classes(texts, ids, width, percent)
 
 
+def test_common_shingles_alone_make_no_suspects(spark):
+    rng = random.Random(4)
+    word = [f"w{i}" for i in range(12)]  # so few words that most shingles occur in several texts
+    texts = [" ".join(rng.choice(word) for _ in range(300)) for _ in range(60)]
+    docs = table(spark, texts + [texts[0] + " end"]).withColumn("key", F.col("doc_id"))
+    points = docs.select("doc_id", "text", "key").mapInArrow(jaccard_join._pointer(3, 90), (
+        "doc_id long, key long, point long, n int, sure boolean, pieces array<long>, goals array<long>"))
+    assert jaccard_join._suspects(docs, points, 3, 90).count() == 2
+
+
 def test_large_regions_are_joined_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "REGION_ROWS", 7)
     monkeypatch.setattr(jaccard_join, "_PIVOTS", 3)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from parkwing import schema as S
 from parkwing.operators import columns as C
 from parkwing.operators import messages as M
+from parkwing.operators.layout import numbered_in
 from parkwing.operators.ordering import positional_join, preview_rows, replay_schedule
 from parkwing.sources import files
 from parkwing.sources.topics import FileTopics
@@ -101,3 +102,10 @@ def test_file_topics_round_trip(spark, work_dir):
                                "topic string, key string, value string")
     topics.publish(df)
     assert [r["value"] for r in topics.read(spark, "alert_info").collect()] == ["v2"]
+
+
+def test_numbered_in_looks_up_exactly(spark):
+    some = [0, 7, 8, 32_767, 32_768, 32_769, 5 << 40, (5 << 40) + 9]
+    rows = spark.createDataFrame([(n + d,) for n in some for d in (0, 0, 1) if n + d >= 0] + [(None,)], "n long")
+    got = numbered_in(rows, spark.createDataFrame([(n,) for n in some], "n long"), F.col("n"))
+    assert sorted(r.n for r in got.collect()) == sorted(r.n for r in rows.collect() if r.n in some)
