@@ -11,7 +11,7 @@ from parkwing.operators import messages as M
 from parkwing.operators.layout import materialize
 from parkwing.operators.ordering import with_previous
 from parkwing.plans.archive import append_to_outbox
-from parkwing.plans.messages import archive_lines, messages, narrow_records, render_alert_messages
+from parkwing.plans.messages import archive_lines, messages, narrow_records, placed_messages, render_alert_messages
 from parkwing.plans.raw import raw
 from parkwing.session import new_work_dir
 from parkwing.sources.tables import read_table
@@ -119,7 +119,9 @@ def resend_undelivered_alerts(spark: SparkSession, tables_dir: str, sender: str
     Incidents that the outbox at ``outbox_path`` already holds aren't queued again."""
     waiting = materialize(undelivered_incidents(spark, tables_dir), "undelivered")
     first = waiting.select("incident", *M.RECORD_KEY)
-    bodies = messages(spark, tables_dir).join(first, M.RECORD_KEY).dropDuplicates(M.RECORD_KEY)
+    rows = placed_messages(spark, tables_dir)
+    chosen = rows.join(first, M.RECORD_KEY).groupBy("incident", *M.RECORD_KEY).agg(F.min("_place").alias("_place"))
+    bodies = rows.join(chosen.hint("shuffle_hash"), [*M.RECORD_KEY, "_place"])
     notes = render_alert_messages(bodies, sender, recipient, keep=("incident", "topic"))
     append_to_outbox(spark, outbox_path or new_work_dir(spark, "resend-outbox"), notes, key="incident")
     return waiting.drop("incident")

@@ -33,6 +33,11 @@ def messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "drone_messages", S.message_schema())
 
 
+def placed_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The device topic with ``_place``, which tells copies of a record apart by their place in the files."""
+    return messages(spark, tables_dir).select("*", F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("_place"))
+
+
 def archive_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The archive table."""
     configure(spark)
@@ -187,8 +192,7 @@ def dedupe_drone_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     copies of a record by its place in the files.  Only then are the winning
     rows' bodies fetched, by a hash table of the winners: bodies are neither
     sorted nor aggregated, so tasks hold none of them."""
-    place = F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("_place")
-    rows = messages(spark, tables_dir).select("*", place)
+    rows = placed_messages(spark, tables_dir)
     narrow = J.with_parsed(rows).select(
         *M.RECORD_KEY, J.summons_of(F.col(J.PARSED)).alias("summons_number"), "timestamp", "_place").where(
         F.col("summons_number").isNotNull()).groupBy(*M.RECORD_KEY, "summons_number", "timestamp").agg(F.min("_place").alias("_place"))
