@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parkwing import schema as S
@@ -50,12 +50,20 @@ def start_archiver(spark: SparkSession, routes: FileTopics, archive_path: str, c
     same, so every message is one line."""
     options = options or RunOptions()
     stored = routes.subscribe(spark, S.STORAGE_TOPIC, routed_schema(), max_files_per_trigger)
-    value = F.translate("value", "\n", " ").alias("value") if join_lines else "value"
+    value = in_one_line(F.col("value")).alias("value") if join_lines else "value"
     return (stored.select(value).writeStream.option("checkpointLocation", checkpoint)
             .foreachBatch(lambda df, bid: archive_batch(df, bid, archive_path, max_records, max_bytes))
             .trigger(**options.trigger()).queryName(query_name("archiver")).start())
 
 
+def in_one_line(message: Column) -> Column:
+    """A JSON message with spaces for its line feeds.
+
+    ``replace`` searches the bytes and leaves most messages as they are;
+    ``translate`` would look up each character."""
+    return F.replace(message, F.lit("\n"), F.lit(" "))
+
+
 def archive_batch(batch: DataFrame, batch_id: int, archive_path: str, max_records: int = MAX_RECORDS,
                   max_bytes: int = MAX_BYTES) -> None:
     """Add one micro-batch of messages (``value``) to the archive, unless it is there."""

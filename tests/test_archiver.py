@@ -5,9 +5,10 @@ import os
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from parkwing.streaming import archiver
-from parkwing.streaming.archiver import archive_batch, archived_lines, close_archive, waiting_messages
+from parkwing.streaming.archiver import archive_batch, archived_lines, close_archive, in_one_line, waiting_messages
 
 
 def files_of(path):
@@ -66,6 +67,14 @@ def test_an_archive_of_nothing(spark, work_dir):
     assert archived_lines(spark, f"{work_dir}/no-archive").count() == 0
 
 
+def test_messages_in_one_line(spark):
+    texts = [None, "", "\n", '{"Alert":1}', '{"Alert":1,\r\n"DroneID":"Dröne 😀",\n\n"n":2}\n']
+    got = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, value string").select("i", in_one_line(F.col("value")).alias("line"))
+    assert [r.line for r in got.orderBy("i").collect()] == [t and t.replace("\n", " ") for t in texts]
+    # No search character by character, which takes many times as long.
+    assert "translate(" not in got._jdf.queryExecution().toString()
+
+
 @pytest.mark.parametrize("offsets", [[5, 5, 40_000, 70_000, 5], [0, 32_767, 32_768, 32_767]])
 def test_routed_once_across_restarts(spark, work_dir, offsets):
     from parkwing import schema as S
