op4_near_copy_vectors: store each vector once, not once per cell

Symptom: the near-copy join of vectors reads and writes far more rows than there are vectors.
Evidence: every vector was written again for each cell it visits, 591,721 rows for 51,282 vectors, and that table was read three times.
Fix: the table keeps a vector's cells as a list; they are unfolded when the vectors are dealt to cells, and cells are counted without reading vectors.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 297 -> 307 s, shuffle 0.35 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.14 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 185 -> 109 MB; at 6 GB of input CPU 5424 -> 2825 s, shuffle 10.38 -> 5.84 GB, spill 52.25 -> 12.70 GB, read 2.52 -> 1.38 GB, longest task 211 -> 105 s, peak JVM execution memory of a task 1208 -> 1141 MB; with hot keys, at 0.6 GB of input CPU 391 -> 260 s, shuffle 0.25 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.12 GB, longest task 10 -> 3 s, peak JVM execution memory of a task 143 -> 70 MB.

@@ -84,15 +84,16 @@ def _compare(points: DataFrame, least: float) -> DataFrame:
             [np.flatnonzero(r).astype(np.int32) for r in reached], pa.list_(pa.int32()))], ["home", "visits"])
 
     placed = materialize(points.select("point", "copies", "vector", place("vector").alias("cell")).select(
-        "point", "copies", "vector", "cell.home", F.explode("cell.visits").alias("cell")), "vector-cells")
+        "point", "copies", "vector", "cell.*"), "vector-cells")
+    visits = placed.withColumn("cell", F.explode("visits"))
     # Rows of a cell are dealt to blocks; every home block meets every visiting block.
-    blocks = placed.groupBy("cell").agg(F.ceil(F.sum((F.col("home") == F.col("cell")).cast("int")) / BLOCK).cast("int").alias("homes"),
+    blocks = visits.groupBy("cell").agg(F.ceil(F.sum((F.col("home") == F.col("cell")).cast("int")) / BLOCK).cast("int").alias("homes"),
                                         F.ceil(F.count("*") / BLOCK).cast("int").alias("guests")).where("homes > 0")
-    dealt = placed.join(blocks, "cell").withColumn("deal", F.xxhash64("point", F.lit(1)))
+    deal = F.xxhash64("point", F.lit(1))
     row = ["cell", "i", "j", "point", "copies", "vector"]
-    home = dealt.where("home = cell").withColumn("i", F.expr("cast(pmod(deal, homes) as int)")).withColumn(
+    home = placed.withColumn("cell", F.col("home")).join(blocks, "cell").withColumn("i", F.pmod(deal, "homes").cast("int")).withColumn(
         "j", F.explode(F.sequence(F.lit(0), F.col("guests") - 1))).select(*row, F.lit(True).alias("at_home"))
-    guest = dealt.withColumn("j", F.expr("cast(pmod(deal, guests) as int)")).withColumn(
+    guest = visits.join(blocks, "cell").withColumn("j", F.pmod(deal, "guests").cast("int")).withColumn(
         "i", F.explode(F.sequence(F.lit(0), F.col("homes") - 1))).select(*row, F.lit(False).alias("at_home"))
 
     def join(table: pa.Table) -> pa.Table:

@@ -38,6 +38,21 @@ def test_near_vectors(spark, monkeypatch):
     assert vector_join.near_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def placed_cells(spark, monkeypatch):
+    """Where ``near_vectors`` puts vectors in many cells, and how many different ones there are."""
+    kept, write = {}, vector_join.materialize
+    monkeypatch.setattr(vector_join, "BLOCK", 37)
+    monkeypatch.setattr(vector_join, "materialize", lambda df, name: kept.setdefault(name, write(df, name)))
+    good, _ = rows()
+    vector_join.near_vectors(spark.createDataFrame(good, SCHEMA), 0.5)
+    return kept["vector-cells"].collect(), len({tuple(r[1]) for r in good})
+
+
+def test_vectors_are_stored_once(spark, monkeypatch):
+    placed, different = placed_cells(spark, monkeypatch)
+    assert len(placed) == different and sum(len(r.visits) for r in placed) > different
+
+
 def test_nearest_vectors(spark, monkeypatch):
     monkeypatch.setattr(hamming_index, "BLOCK", 150)
     good, bad = rows(2, 600, 16)
