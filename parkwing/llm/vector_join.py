op4_near_copy_vectors: compare each pair of vectors from two cells once

Symptom: the near-copy join of vectors takes much CPU time for its input, most of it where the vectors of a cell are compared.
Evidence: two vectors of different cells visited each other's cell, so they were copied, sorted and compared twice; that stage took 19 task seconds, the next one 2.
Fix: of two cells, the vectors of one visit the other, and a pair found there counts for both vectors. Which cell is visited alternates, so that visitors spread evenly.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 297 -> 307 s, shuffle 0.35 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.14 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 185 -> 109 MB; at 6 GB of input CPU 5424 -> 2825 s, shuffle 10.38 -> 5.84 GB, spill 52.25 -> 12.70 GB, read 2.52 -> 1.38 GB, longest task 211 -> 105 s, peak JVM execution memory of a task 1208 -> 1141 MB; with hot keys, at 0.6 GB of input CPU 391 -> 260 s, shuffle 0.25 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.12 GB, longest task 10 -> 3 s, peak JVM execution memory of a task 143 -> 70 MB.

@@ -1,10 +1,11 @@
 """Exact range join of vectors by cosine similarity.
 
 On the unit sphere a cosine bound is a distance bound.  Pivot vectors cut the
-sphere into cells; every vector has one home cell and visits each other cell that
-the search radius may reach (the triangle inequality, in its sharper form for
-the plane halfway between two pivots).  A vector finds all its partners in its
-home cell, so cells join on their own; large cells are joined block by block.
+sphere into cells; every vector has one home cell, and its search radius may reach
+others (the triangle inequality, in its sharper form for the plane halfway between
+two pivots).  Partners from two cells reach each other's, so it is enough that the
+vectors of one of the two cells visit the other: each pair of vectors from different
+cells is compared once.  Cells join on their own; large ones block by block.
 """
 
 from __future__ import annotations
@@ -70,6 +71,9 @@ def _compare(points: DataFrame, least: float) -> DataFrame:
     pivots = units(sample)[:used] if count else np.zeros((1, 1))
     radius = np.sqrt(max(0.0, 2 - 2 * least)) + 1e-6
     between = np.sqrt(np.maximum(0, 2 - 2 * pivots @ pivots.T))
+    # Which cells the vectors of a cell (row) may visit: their own, and about half of the others.
+    a, b = np.indices(between.shape)
+    allowed = (a == b) | ((a < b) ^ ((a + b) % 2 == 1))
 
     @F.arrow_udf("struct<home: int, visits: array<int>>")
     def place(column: pa.Array) -> pa.Array:
@@ -79,7 +83,7 @@ def _compare(points: DataFrame, least: float) -> DataFrame:
         home = near.argmax(axis=1)
         # Distance to the plane halfway between the home pivot and another one.
         gap = near[np.arange(len(near)), home][:, None] - near
-        reached = gap <= radius * between[home]
+        reached = (gap <= radius * between[home]) & allowed[home]
         return pa.StructArray.from_arrays([pa.array(home.astype(np.int32)), pa.array(
             [np.flatnonzero(r).astype(np.int32) for r in reached], pa.list_(pa.int32()))], ["home", "visits"])
 
@@ -90,7 +94,7 @@ def _compare(points: DataFrame, least: float) -> DataFrame:
     blocks = visits.groupBy("cell").agg(F.ceil(F.sum((F.col("home") == F.col("cell")).cast("int")) / BLOCK).cast("int").alias("homes"),
                                         F.ceil(F.count("*") / BLOCK).cast("int").alias("guests")).where("homes > 0")
     deal = F.xxhash64("point", F.lit(1))
-    row = ["cell", "i", "j", "point", "copies", "vector"]
+    row = ["cell", "i", "j", "point", "copies", "vector", (F.col("home") != F.col("cell")).alias("away")]
     home = placed.withColumn("cell", F.col("home")).join(blocks, "cell").withColumn("i", F.pmod(deal, "homes").cast("int")).withColumn(
         "j", F.explode(F.sequence(F.lit(0), F.col("guests") - 1))).select(*row, F.lit(True).alias("at_home"))
     guest = visits.join(blocks, "cell").withColumn("j", F.pmod(deal, "guests").cast("int")).withColumn(
@@ -98,12 +102,12 @@ def _compare(points: DataFrame, least: float) -> DataFrame:
 
     def join(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
-        at_home = table["at_home"].to_numpy(zero_copy_only=False)
+        at_home, away = (table[c].to_numpy(zero_copy_only=False) for c in ("at_home", "away"))
         point, copies = table["point"].to_numpy(), table["copies"].to_numpy()
         unit = units(table["vector"].chunk(0))
         rough = unit.astype(np.float32)
         homes, guests = np.flatnonzero(at_home), np.flatnonzero(~at_home)
-        n, root = np.zeros(len(homes), np.int64), np.arange(len(point))
+        n, root = np.zeros(len(point), np.int64), np.arange(len(point))
         same = dict(zip(point[guests].tolist(), guests.tolist()))
         a0 = np.array([h for h in homes.tolist() if point[h] in same], np.int64)
         pairs = [(a0, np.array([same[p] for p in point[a0].tolist()], np.int64))]
@@ -117,14 +121,16 @@ def _compare(points: DataFrame, least: float) -> DataFrame:
             i, j = i[keep], j[keep]
             other = point[part[i]] != point[guests[j]]
             i, j = i[other], j[other]
-            n[at: at + 512] = np.bincount(i, copies[guests[j]], len(part)).astype(np.int64)
+            n[part] = np.bincount(i, copies[guests[j]], len(part)).astype(np.int64)
+            # Guests from other cells meet these partners nowhere else.
+            n[guests] += np.bincount(j, copies[part[i]], len(guests)).astype(np.int64) * away[guests]
             # Only links that connect something new are remembered.
             step = local_roots(len(point), np.concatenate([part[i], np.arange(len(root))]), np.concatenate([guests[j], root]))
             root = step
         root = local_roots(len(point), np.concatenate([pairs[0][0], np.arange(len(root))]), np.concatenate([pairs[0][1], root]))
         linked = np.flatnonzero(point[root] != point)
         some = np.flatnonzero(n)
-        return pa.table({"point": np.concatenate([point[homes[some]], point[linked]]),
+        return pa.table({"point": np.concatenate([point[some], point[linked]]),
                          "n": np.concatenate([n[some], np.zeros(len(linked), np.int64)]),
                          "link": pa.concat_arrays([pa.nulls(len(some), pa.int64()), pa.array(point[root[linked]], pa.int64())])})
 

@@ -53,6 +53,11 @@ def test_vectors_are_stored_once(spark, monkeypatch):
     assert len(placed) == different and sum(len(r.visits) for r in placed) > different
 
 
+def test_each_pair_of_cells_meets_once(spark, monkeypatch):
+    trips = {(r.home, cell) for r in placed_cells(spark, monkeypatch)[0] for cell in r.visits if cell != r.home}
+    assert trips and not trips & {(cell, home) for home, cell in trips}
+
+
 def test_nearest_vectors(spark, monkeypatch):
     monkeypatch.setattr(hamming_index, "BLOCK", 150)
     good, bad = rows(2, 600, 16)
