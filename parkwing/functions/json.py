@@ -27,19 +27,20 @@ _PARSE_OPTIONS = {"maxStringLen": str(2**31 - 1), "maxNestingDepth": "4000",
 
 
 def parse(value: Column) -> Column:
-    """The message and a seal as a VARIANT array; see ``unsealed``.
+    """The message and a seal as an array of VARIANTs; see ``unsealed``.
 
     JSON parsers stop at the end of the first value.  A hash of the text,
-    written behind it, is read back only if nothing else follows the value."""
+    written behind it, is read back only if nothing else follows the value.
+    Each element is a VARIANT of its own, so the message needn't be copied out."""
     sealed = F.concat(F.lit("["), value, F.lit(","), F.xxhash64(value).cast("string"), F.lit("]"))
-    return F.from_json(sealed, "variant", _PARSE_OPTIONS)
+    return F.from_json(sealed, "array<variant>", _PARSE_OPTIONS)
 
 
 def unsealed(value: Column, parsed: Column) -> Column:
     """The parsed message, null when the text is not one whole JSON value."""
-    whole = (F.try_variant_get(parsed, "$[1]", "bigint") == F.xxhash64(value)) & \
-        F.try_variant_get(parsed, "$[2]", "variant").isNull()
-    return F.when(whole, F.try_variant_get(parsed, "$[0]", "variant"))
+    message, seal = F.get(parsed, F.lit(0)), F.get(parsed, F.lit(1))
+    whole = (F.size(parsed) == 2) & (F.try_variant_get(seal, "$", "bigint") == F.xxhash64(value))
+    return F.when(whole, message)
 
 
 def is_object(value: Column, parsed: Column) -> Column:
